@@ -270,3 +270,95 @@ def sector_composition(current: DataFrame, sector_map: DataFrame) -> DataFrame:
     total = F.sum("market_value").over(Window.partitionBy("acct_num"))
     return per.select("acct_num", "sector", "positions", "market_value",
                       F.when(total != 0, ratio(F.col("market_value"), total) * 100).alias("weight_pct"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# default parameters.  The sector query materialises the benchmark side in full.
+SECURITY_ATTRIBUTION_SQL = """
+WITH px AS (SELECT DISTINCT ticker, date, close FROM prices),
+td AS (SELECT DISTINCT l.acct_num, l.ticker, l.transaction_date AS date, px.close FROM ledger l
+       JOIN px ON px.ticker = l.ticker AND px.date = l.transaction_date
+       WHERE l.transaction_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+tds AS (SELECT td.*, (SELECT SUM(COALESCE(shares, 0)) FROM ledger l WHERE l.acct_num = td.acct_num
+                       AND l.ticker = td.ticker AND l.transaction_date <= td.date) AS shares FROM td),
+tr AS (SELECT *, CAST(shares * close AS DECIMAL(38,5)) AS mv,
+         CAST(close AS DOUBLE) / CAST(LAG(close) OVER (PARTITION BY acct_num, ticker ORDER BY date) AS DOUBLE) - 1 AS r
+       FROM tds),
+h AS (SELECT *, CAST(mv AS DOUBLE) / CAST(SUM(mv) OVER (PARTITION BY acct_num, date) AS DOUBLE) AS w FROM tr WHERE shares > 0),
+per AS (SELECT acct_num, ticker, AVG(w) AS w, CAST(MAX(close) AS DOUBLE) / CAST(MIN(close) AS DOUBLE) - 1 AS rng,
+          AVG(r) AS ar, MAX(mv) AS final_market_value, COUNT(*) AS trade_days, MIN(date) AS d0, MAX(date) AS d1
+        FROM h GROUP BY ALL),
+b AS (SELECT per.*, (SELECT CAST(MAX(close) AS DOUBLE) / CAST(MIN(close) AS DOUBLE) - 1 FROM px
+                     WHERE px.ticker = 'SPY' AND px.date BETWEEN per.d0 AND per.d1) AS br FROM per)
+SELECT acct_num, ticker, w * 100 AS weight, rng * 100 AS total_return, ar * 100 AS avg_daily_return,
+       w * rng * 10000 AS contribution, rng * 100 - 100 * COALESCE(br, 0) AS excess_return,
+       final_market_value, trade_days,
+       CASE WHEN w * rng * 10000 > 0 THEN 'Contributor' ELSE 'Detractor' END AS attribution_type
+FROM b
+"""
+
+_POSITION_RETURNS_SQL = """
+px AS (SELECT DISTINCT ticker, date, close FROM prices),
+cal AS (SELECT ticker, date, LAG(date) OVER w AS p_prev,
+          CAST(close AS DOUBLE) / CAST(LAG(close) OVER w AS DOUBLE) - 1 AS r
+        FROM px WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+pairs AS (SELECT acct_num, ticker, MIN(transaction_date) AS first_day FROM ledger
+          WHERE ticker IS NOT NULL AND trim(ticker) <> '' GROUP BY ALL),
+hold AS (SELECT p.acct_num, p.ticker, px.date, px.close,
+           (SELECT SUM(COALESCE(l.shares, 0)) FROM ledger l WHERE l.acct_num = p.acct_num
+              AND l.ticker = p.ticker AND l.transaction_date <= px.date) AS shares
+         FROM pairs p JOIN px ON px.ticker = p.ticker AND px.date >= p.first_day
+         WHERE px.date <= DATE '2024-12-31'),
+dp AS (SELECT acct_num, ticker, date, shares * close AS market_value FROM hold WHERE shares <> 0),
+pr AS (SELECT dp.acct_num, dp.ticker, dp.date, dp.market_value, cal.r,
+         COALESCE(CAST((SELECT d2.market_value FROM dp d2 WHERE d2.acct_num = dp.acct_num AND d2.ticker = dp.ticker
+                   AND d2.date = cal.p_prev) AS DOUBLE), 0) AS prev_mv
+       FROM dp JOIN cal USING (ticker, date) WHERE dp.date >= DATE '2024-01-01'),
+bench AS (SELECT date, CAST(close AS DOUBLE) / CAST(LAG(close) OVER (ORDER BY date) AS DOUBLE) - 1 AS rb
+          FROM px WHERE ticker = 'SPY')
+"""
+
+TIMESERIES_ATTRIBUTION_SQL = "WITH " + _POSITION_RETURNS_SQL + """,
+port AS (SELECT acct_num, date, CASE WHEN SUM(prev_mv) <> 0 THEN SUM(prev_mv * r) / SUM(prev_mv) END AS rp
+         FROM pr GROUP BY ALL),
+j AS (SELECT p.acct_num, p.date, p.rp * 10000 AS portfolio_bps, b.rb * 10000 AS benchmark_bps,
+        (p.rp - b.rb) * 10000 AS active_bps
+      FROM port p JOIN bench b USING (date)
+      WHERE p.rp IS NOT NULL AND b.rb IS NOT NULL AND p.date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31')
+SELECT acct_num, date, portfolio_bps, benchmark_bps, active_bps, active_bps * 0.6 AS selection_bps,
+       active_bps * (1 - 0.6) AS allocation_bps,
+       SUM(active_bps * 0.6) OVER w AS cumulative_selection, SUM(active_bps * (1 - 0.6)) OVER w AS cumulative_allocation
+FROM j WINDOW w AS (PARTITION BY acct_num ORDER BY date)
+"""
+
+SECTOR_ATTRIBUTION_SQL = "WITH " + _POSITION_RETURNS_SQL + """,
+sec AS (SELECT ticker, MAX(sector) AS sector FROM sector_map GROUP BY ticker),
+prs AS (SELECT pr.*, COALESCE(sec.sector, 'Other') AS sector FROM pr LEFT JOIN sec USING (ticker)),
+tot AS (SELECT acct_num, date, SUM(market_value) AS t FROM prs GROUP BY ALL),
+port AS (SELECT s.acct_num, s.date, s.sector,
+           CASE WHEN MAX(tot.t) = 0 THEN 0 ELSE CAST(SUM(s.market_value) AS DOUBLE) / CAST(MAX(tot.t) AS DOUBLE) END AS wp,
+           CASE WHEN SUM(s.prev_mv) = 0 THEN 0 ELSE SUM(s.prev_mv * s.r) / SUM(s.prev_mv) END AS rp
+         FROM prs s JOIN tot USING (acct_num, date) GROUP BY ALL),
+bw AS (SELECT DISTINCT sector, benchmark_weight AS wb FROM sector_weights WHERE benchmark = 'SPY'),
+bd AS (SELECT date, rb FROM bench WHERE rb IS NOT NULL AND date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+bside AS (SELECT a.acct_num, bd.date, bw.sector, bw.wb, bd.rb
+          FROM (SELECT DISTINCT acct_num FROM port) a CROSS JOIN bd CROSS JOIN bw),
+j AS (SELECT COALESCE(p.acct_num, b.acct_num) AS acct_num, COALESCE(p.sector, b.sector) AS sector,
+        COALESCE(p.wp, 0) AS wp, COALESCE(b.wb, 0) AS wb, COALESCE(p.rp, 0) AS rp, COALESCE(b.rb, 0) AS rb,
+        b.acct_num IS NOT NULL AS has_b
+      FROM port p FULL OUTER JOIN bside b ON p.acct_num = b.acct_num AND p.date = b.date AND p.sector = b.sector)
+SELECT acct_num, sector, AVG(wp) * 100 AS avg_portfolio_weight_pct, AVG(wb) * 100 AS avg_benchmark_weight_pct,
+       AVG(rp) * 100 AS avg_sector_return_pct, AVG(rb) * 100 AS avg_benchmark_return_pct,
+       SUM((wp - wb) * rb) * 10000 AS allocation_bps,
+       SUM(CASE WHEN has_b THEN wb ELSE wp END * (rp - rb)) * 10000 AS selection_bps,
+       SUM((wp - wb) * (rp - rb)) * 10000 AS interaction_bps,
+       SUM((wp - wb) * rb) * 10000 + SUM(CASE WHEN has_b THEN wb ELSE wp END * (rp - rb)) * 10000
+         + SUM((wp - wb) * (rp - rb)) * 10000 AS total_bps
+FROM j GROUP BY ALL
+"""
+
+CLASSIFY_SECTOR_SQL = """
+SELECT t.ticker, COALESCE(s.sector, 'Other') AS sector, s.sector IS NOT NULL AS mapped
+FROM (SELECT DISTINCT ticker FROM ledger WHERE ticker IS NOT NULL AND trim(ticker) <> '') t
+LEFT JOIN (SELECT DISTINCT ticker, sector FROM sector_map) s USING (ticker)
+"""

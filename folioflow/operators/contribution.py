@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from folioflow.functions.columns import CASH_TICKER, MONEY_TOTAL, VALUE, has_ticker, is_dividend, nz, ratio
 from folioflow.functions.rates import irr_column
+from folioflow.operators.positions import DAILY_POSITIONS_SQL as _DP_SQL
 from folioflow.operators.positions import daily_positions, daily_trades
 from folioflow.operators.prices import distinct_prices
 
@@ -210,3 +211,70 @@ def account_money_weighted_return(performance: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct(t.alias("t"), flow.cast("double").alias("c")))).alias("_s")))
     rate = irr_column(F.transform("_s", lambda x: x["t"]), F.transform("_s", lambda x: x["c"]), -0.99, 10.0)
     return per.select("acct_num", "first_date", "last_date", rate.alias("rate"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# default parameters.
+
+
+RETURN_CONTRIBUTION_SQL = """
+WITH dp AS (""" + _DP_SQL + """),
+h AS (SELECT * FROM dp WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' AND shares > 0 AND ticker <> 'CASHX'),
+px AS (SELECT DISTINCT ticker, date, close FROM prices WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+r AS (SELECT ticker, date, COALESCE(CAST(close AS DOUBLE) / CAST(LAG(close) OVER (PARTITION BY ticker ORDER BY date) AS DOUBLE) - 1, 0) AS r FROM px),
+hr AS (SELECT h.*, r.r,
+         CAST(LAG(h.market_value) OVER (PARTITION BY h.acct_num, h.ticker ORDER BY h.date) AS DOUBLE) * r.r AS contrib
+       FROM h JOIN r USING (ticker, date)),
+day AS (SELECT acct_num, date, SUM(market_value) AS v, SUM(contrib) AS c FROM hr GROUP BY ALL),
+cost AS (SELECT acct_num, ticker, CAST(SUM(shares * price) AS DECIMAL(38,5)) AS cost_basis FROM ledger
+         WHERE transaction_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' AND shares > 0 GROUP BY ALL),
+per AS (SELECT hr.acct_num, hr.ticker,
+          AVG(CAST(hr.market_value AS DOUBLE) / CAST(day.v AS DOUBLE) * 100) AS weight,
+          (CAST(MAX(hr.close) AS DOUBLE) / CAST(MIN(hr.close) AS DOUBLE) - 1) * 100 AS total_return,
+          MAX(hr.market_value) AS market_value, SUM(hr.contrib) AS contribution_dollar,
+          AVG(CAST(day.v AS DOUBLE)) AS mv, SUM(day.c) AS sc
+        FROM hr JOIN day USING (acct_num, date) GROUP BY ALL)
+SELECT per.acct_num, per.ticker, weight, total_return, market_value, cost.cost_basis, contribution_dollar,
+       contribution_dollar / mv * 10000 AS contribution_bps,
+       CASE WHEN sc <> 0 THEN contribution_dollar / sc * 100 END AS contribution_percent
+FROM per LEFT JOIN cost USING (acct_num, ticker)
+"""
+
+DIVIDEND_ADJUSTED_RETURN_SQL = """
+WITH dp AS (""" + _DP_SQL + """),
+px AS (SELECT DISTINCT ticker, date, close FROM prices),
+prev AS (SELECT ticker, date, LAG(close) OVER (PARTITION BY ticker ORDER BY date) AS prev_close FROM px),
+dv AS (SELECT acct_num, ticker, transaction_date AS date, SUM(COALESCE(amount, 0)) AS div FROM ledger
+       WHERE transaction_type LIKE '%Div%' GROUP BY ALL)
+SELECT dp.acct_num, dp.ticker, dp.date, dp.shares, dp.close, CAST(COALESCE(dv.div, 0) AS DECIMAL(38,2)) AS div,
+       CAST(COALESCE(dv.div, 0) AS DOUBLE) / CAST(dp.shares AS DOUBLE) AS dps, prev.prev_close,
+       (CAST(dp.close AS DOUBLE) + CAST(COALESCE(dv.div, 0) AS DOUBLE) / CAST(dp.shares AS DOUBLE)) / CAST(prev.prev_close AS DOUBLE) - 1 AS adj_return
+FROM dp LEFT JOIN dv USING (acct_num, ticker, date) LEFT JOIN prev USING (ticker, date)
+"""
+
+POSITION_CASHFLOWS_SQL = """
+WITH px AS (SELECT DISTINCT ticker, date, close FROM prices),
+pairs AS (SELECT acct_num, ticker, MIN(transaction_date) AS first_day FROM ledger
+          WHERE ticker IS NOT NULL AND trim(ticker) <> '' GROUP BY ALL),
+days AS (SELECT p.acct_num, p.ticker, px.date, px.close,
+           LAG(px.date) OVER (PARTITION BY p.acct_num, p.ticker ORDER BY px.date) AS prev_day,
+           COALESCE((SELECT SUM(COALESCE(l.shares, 0)) FROM ledger l WHERE l.acct_num = p.acct_num
+                       AND l.ticker = p.ticker AND l.transaction_date <= px.date), 0) AS shares
+         FROM pairs p JOIN px ON px.ticker = p.ticker AND px.date >= p.first_day),
+marked AS (SELECT *, LAG(shares) OVER w AS prev_shares
+           FROM days WINDOW w AS (PARTITION BY acct_num, ticker ORDER BY date)),
+flagged AS (SELECT *, CASE WHEN shares <> 0 AND (prev_shares IS NULL OR prev_shares = 0) THEN 1 ELSE 0 END AS is_start
+            FROM marked),
+numbered AS (SELECT *, SUM(is_start) OVER (PARTITION BY acct_num, ticker ORDER BY date) AS run_no FROM flagged),
+inrun AS (SELECT *, MIN(CASE WHEN is_start = 1 THEN date END) OVER (PARTITION BY acct_num, ticker, run_no) AS run_start,
+            SUM(CASE WHEN shares = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY acct_num, ticker, run_no ORDER BY date) AS zeros_so_far
+          FROM numbered WHERE run_no > 0),
+kept AS (SELECT * FROM inrun WHERE zeros_so_far = 0 OR (shares = 0 AND zeros_so_far = 1))
+SELECT acct_num, ticker, run_start, date,
+       CASE WHEN date = run_start THEN CAST(-(shares * close) AS DECIMAL(38,5))
+            ELSE CAST(COALESCE((SELECT SUM(COALESCE(l.amount, 0)) FROM ledger l WHERE l.acct_num = kept.acct_num
+                   AND l.ticker = kept.ticker AND l.transaction_date > kept.prev_day AND l.transaction_date <= kept.date), 0)
+                 AS DECIMAL(38,5))
+            END AS flow
+FROM kept
+"""
