@@ -81,9 +81,10 @@ def transaction_by_id(ledger: DataFrame, requested_ids: DataFrame) -> DataFrame:
 # Change requests
 
 
-def _classified_requests(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+def _classified_requests(ledger: DataFrame, changes: DataFrame, next_id: int | None = None) -> DataFrame:
     """Distinct requests with validity, the id they act on and, for valid
-    inserts, the id they create."""
+    inserts, the id they create (``next_id`` onwards, by default after the
+    largest ledger id)."""
     req = changes.distinct()
     op = F.col("op")
     incomplete = F.lit(False)
@@ -93,16 +94,16 @@ def _classified_requests(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     invalid = op.isin("I", "U") & incomplete
     req = req.withColumn("_invalid", invalid)
     inserts = req.where((op == "I") & ~F.col("_invalid"))
-    max_id = ledger.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = with_sequence(inserts.select("change_id"), ["change_id"], name="new_id", start=max_id + 1)
+    start = F.lit(next_id) if next_id is not None else ledger.select(F.coalesce(F.max("id"), F.lit(0))).scalar() + 1
+    numbered = with_sequence(inserts.select("change_id"), ["change_id"], name="new_id", start=start)
     req = req.join(numbered, "change_id", "left")
     target = F.when(op == "I", F.col("new_id")).otherwise(F.col("id"))
     return req.withColumn("_target", target)
 
 
-def _resolve(ledger: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def resolve_changes(ledger: DataFrame, changes: DataFrame, next_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Return (requests with outcome, final ledger)."""
-    req = _classified_requests(ledger, changes)
+    req = _classified_requests(ledger, changes, next_id)
     valid = req.where(~F.col("_invalid") & F.col("_target").isNotNull())
     # when each id comes into existence: ledger rows always existed, inserts at their change
     born = (valid.where(F.col("op") == "I").select(F.col("_target").alias("_id"), F.col("change_id").alias("_born"))
@@ -140,12 +141,12 @@ def _resolve(ledger: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFram
 def apply_ledger_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """The ledger after applying every insert, update and delete request in
     change_id order (replayed requests once)."""
-    return _resolve(ledger, changes)[1]
+    return resolve_changes(ledger, changes)[1]
 
 
 def ledger_change_outcomes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """Per change request: applied, invalid or not_found, and the id an insert got."""
-    return _resolve(ledger, changes)[0]
+    return resolve_changes(ledger, changes)[0]
 
 
 # ---------------------------------------------------------------------------

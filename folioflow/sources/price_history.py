@@ -33,8 +33,8 @@ def _money(c: str):
     return F.round(F.col(c).try_cast("decimal(38,10)"), 2).cast("decimal(18,2)")
 
 
-def load_price_history(history: DataFrame) -> DataFrame:
-    """Typed daily rows, the latest fetch winning per (ticker, date)."""
+def load_price_history_with_time(history: DataFrame) -> DataFrame:
+    """Every usable day record of every fetch, typed, with its fetch time."""
     days = (parse_bodies(history).where(F.col("_doc.data").isNotNull())
             .select("fetch_id", "ticker", "fetched_at", F.explode("_doc.data").alias("_r")))
     typed = days.select(
@@ -42,7 +42,12 @@ def load_price_history(history: DataFrame) -> DataFrame:
         F.try_to_date(F.col("_r.date"), "yyyy-MM-dd").alias("date"),
         *[_money(f"_r.{c}").alias(c) for c in ["open", "high", "low", "close"]],
         F.col("_r.volume").try_cast("decimal(38,10)").cast("long").alias("volume"))
-    typed = typed.where(F.col("date").isNotNull() & F.col("close").isNotNull())
+    return typed.where(F.col("date").isNotNull() & F.col("close").isNotNull())
+
+
+def load_price_history(history: DataFrame) -> DataFrame:
+    """Typed daily rows, the latest fetch winning per (ticker, date)."""
+    typed = load_price_history_with_time(history)
     rec = F.struct("open", "high", "low", "close", "volume", "fetch_id")
     best = typed.groupBy("ticker", "date").agg(F.max_by(rec, F.struct("fetched_at", "fetch_id")).alias("_b"))
     return best.select("ticker", "date", "_b.open", "_b.high", "_b.low", "_b.close", "_b.volume", "_b.fetch_id")
