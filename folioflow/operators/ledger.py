@@ -230,10 +230,12 @@ NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def mixed_sort_key(c: str | Column) -> list[Column]:
-    """Sort keys that order numeric texts by value, then other texts case-blind."""
+    """Sort keys that order numeric texts by value, then other texts case-blind,
+    then NULLs."""
     v = F.col(c) if isinstance(c, str) else c
     numeric = F.coalesce(v.rlike(NUMERIC_TEXT), F.lit(False))
-    return [F.when(numeric, 0).otherwise(1), F.when(numeric, v.try_cast("double")), F.lower(v), v]
+    kind = F.when(v.isNull(), 2).when(numeric, 0).otherwise(1)
+    return [kind, F.when(numeric, v.try_cast("double")), F.lower(v), v]
 
 
 def sort_mixed_values(df: DataFrame, column: str, tie_breakers: list[str]) -> DataFrame:
