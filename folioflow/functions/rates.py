@@ -10,12 +10,19 @@ overflow nor underflow.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
+# executors receive the solver with the UDF itself, so they need numpy and
+# pandas but not this package
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _signed_npv(log_growth: np.ndarray, times: np.ndarray, flows: np.ndarray) -> np.ndarray:
     """Sign-preserving rescaled present value at each ``log(1 + r)`` value."""
