@@ -227,10 +227,10 @@ def monthly_performance(ledger: DataFrame, prices: DataFrame, y0: int = 2023, y1
 # Contribution with one market-wide start and end price date
 
 
-def contribution_fixed_date(ledger: DataFrame, prices: DataFrame, start: dt.date | str = "2024-01-01",
-                            end: dt.date | str = "2024-06-30") -> DataFrame:
-    """Per (acct_num, ticker) gain and share of the account's beginning value, with
-    every ticker valued on the same start and end price dates."""
+def _fixed_date_values(ledger: DataFrame, prices: DataFrame, start: dt.date | str,
+                       end: dt.date | str) -> DataFrame:
+    """Per (acct_num, ticker): values at one market-wide start and end price date,
+    the period's net cash flow, gain and the account's total beginning value."""
     s, e = _d(start), _d(end)
     start_day = prices.where(F.col("date") < s).select(F.max("date")).scalar()
     end_day = prices.where(F.col("date") <= e).select(F.max("date")).scalar()
@@ -239,19 +239,40 @@ def contribution_fixed_date(ledger: DataFrame, prices: DataFrame, start: dt.date
         F.sum(F.when(date < s, nz("shares")).otherwise(0)).cast(QTY_TOTAL).alias("beg_shares"),
         qty_sum("shares").alias("end_shares"),
         F.sum(F.when(date >= s, nz("amount")).otherwise(0)).cast(MONEY_TOTAL).alias("net_cash_flow")))
-    px_s = distinct_prices(prices.where(F.col("date") == start_day)).select("ticker", F.col("close").alias("s_close"))
-    px_e = distinct_prices(prices.where(F.col("date") == end_day)).select("ticker", F.col("close").alias("e_close"))
+    px_s = distinct_prices(prices.where(F.col("date") == start_day)).select("ticker", F.col("close").alias("beg_price"))
+    px_e = distinct_prices(prices.where(F.col("date") == end_day)).select("ticker", F.col("close").alias("end_price"))
     zero = F.lit(0).cast(VALUE)
     out = (agg.join(px_s, "ticker", "left").join(px_e, "ticker", "left")
-           .withColumn("beg_value", F.coalesce(value("beg_shares", "s_close"), zero))
-           .withColumn("end_value", F.coalesce(value("end_shares", "e_close"), zero)))
+           .withColumn("beg_value", F.coalesce(value("beg_shares", "beg_price"), zero))
+           .withColumn("end_value", F.coalesce(value("end_shares", "end_price"), zero)))
     out = out.withColumn("gain_loss", (F.col("end_value") - F.col("beg_value") + F.col("net_cash_flow")).cast(VALUE))
-    acct = Window.partitionBy("acct_num")
-    out = out.withColumn("total_bmv", F.sum("beg_value").over(acct).cast(VALUE))
+    out = out.withColumn("total_bmv", F.sum("beg_value").over(Window.partitionBy("acct_num")).cast(VALUE))
     pct = F.when(F.col("total_bmv") == 0, F.lit(0.0)).otherwise(ratio(F.col("gain_loss"), F.col("total_bmv")) * 100)
+    return out.withColumn("contribution_pct", pct)
+
+
+FIXED_DATE_COLUMNS = ["acct_num", "ticker", "beg_value", "end_value", "net_cash_flow", "gain_loss", "total_bmv",
+                      "contribution_pct"]
+
+
+def contribution_fixed_date(ledger: DataFrame, prices: DataFrame, start: dt.date | str = "2024-01-01",
+                            end: dt.date | str = "2024-06-30") -> DataFrame:
+    """Per (acct_num, ticker) gain and share of the account's beginning value, with
+    every ticker valued on the same start and end price dates; rows where
+    nothing happened (all values and the flow 0) are left out."""
+    out = _fixed_date_values(ledger, prices, start, end)
     keep = (F.col("beg_value") != 0) | (F.col("end_value") != 0) | (F.col("net_cash_flow") != 0)
-    return out.where(keep).select("acct_num", "ticker", "beg_value", "end_value", "net_cash_flow", "gain_loss",
-                                  "total_bmv", pct.alias("contribution_pct"))
+    return out.where(keep).select(*FIXED_DATE_COLUMNS)
+
+
+def contribution_fixed_date_priced(ledger: DataFrame, prices: DataFrame, start: dt.date | str = "2024-01-01",
+                                   end: dt.date | str = "2024-06-30") -> DataFrame:
+    """The fixed-date report of positions held at the start: rows with a nonzero
+    beginning value and a non-blank ticker, with the start and end closes (the
+    account total still counts every position)."""
+    out = _fixed_date_values(ledger, prices, start, end)
+    keep = (F.col("beg_value") != 0) & F.coalesce(F.col("ticker") != "", F.lit(False))
+    return out.where(keep).select(*FIXED_DATE_COLUMNS, "beg_price", "end_price")
 
 
 # ---------------------------------------------------------------------------
@@ -507,3 +528,25 @@ SELECT acct_num, strftime(transaction_date, '%Y-%m') AS month,
 FROM ledger WHERE transaction_type LIKE '%Div%' OR transaction_type = 'Interest'
 GROUP BY ALL
 """
+
+CONTRIBUTION_FIXED_DATE_PRICED_SQL = """
+WITH s AS (SELECT MAX(date) AS d FROM prices WHERE date < DATE '2024-01-01'),
+e AS (SELECT MAX(date) AS d FROM prices WHERE date <= DATE '2024-06-30'),
+ps AS (SELECT DISTINCT ticker, close FROM prices WHERE date = (SELECT d FROM s)),
+pe AS (SELECT DISTINCT ticker, close FROM prices WHERE date = (SELECT d FROM e)),
+a AS (SELECT acct_num, ticker,
+        SUM(CASE WHEN transaction_date < DATE '2024-01-01' THEN COALESCE(shares, 0) ELSE 0 END) AS bs,
+        SUM(COALESCE(shares, 0)) AS es,
+        CAST(SUM(CASE WHEN transaction_date >= DATE '2024-01-01' THEN COALESCE(amount, 0) ELSE 0 END) AS DECIMAL(38,2)) AS net_cash_flow
+      FROM ledger WHERE transaction_date <= DATE '2024-06-30' GROUP BY ALL),
+b AS (SELECT a.acct_num, a.ticker, CAST(COALESCE(a.bs * ps.close, 0) AS DECIMAL(38,5)) AS beg_value,
+             CAST(COALESCE(a.es * pe.close, 0) AS DECIMAL(38,5)) AS end_value, a.net_cash_flow,
+             ps.close AS beg_price, pe.close AS end_price
+      FROM a LEFT JOIN ps ON ps.ticker = a.ticker LEFT JOIN pe ON pe.ticker = a.ticker),
+c AS (SELECT *, CAST(end_value - beg_value + net_cash_flow AS DECIMAL(38,5)) AS gain_loss,
+             CAST(SUM(beg_value) OVER (PARTITION BY acct_num) AS DECIMAL(38,5)) AS total_bmv FROM b)
+SELECT acct_num, ticker, beg_value, end_value, net_cash_flow, gain_loss, total_bmv,
+       CASE WHEN total_bmv = 0 THEN 0.0 ELSE CAST(gain_loss AS DOUBLE) / CAST(total_bmv AS DOUBLE) * 100 END AS contribution_pct,
+       beg_price, end_price
+FROM c WHERE beg_value <> 0 AND ticker <> ''
+"""

@@ -130,6 +130,11 @@ def contribution_fixed_date(spark: SparkSession, root: str, start: str = "2024-0
     return Q.contribution_fixed_date(_t(spark, root, "ledger"), _t(spark, root, "prices"), start, end)
 
 
+def contribution_fixed_date_priced(spark: SparkSession, root: str, start: str = "2024-01-01",
+                                   end: str = "2024-06-30") -> DataFrame:
+    return Q.contribution_fixed_date_priced(_t(spark, root, "ledger"), _t(spark, root, "prices"), start, end)
+
+
 def daily_cash_balance(spark: SparkSession, root: str) -> DataFrame:
     return Q.daily_cash_balance(_t(spark, root, "ledger"))
 

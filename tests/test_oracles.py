@@ -36,6 +36,8 @@ CASES = {
                            ["acct_num", "month_end", "ticker"]),
     "contribution_fixed_date": (lambda t: Q.contribution_fixed_date(t("ledger"), t("prices")),
                                 Q.CONTRIBUTION_FIXED_DATE_SQL, ["acct_num", "ticker"]),
+    "contribution_fixed_date_priced": (lambda t: Q.contribution_fixed_date_priced(t("ledger"), t("prices")),
+                                       Q.CONTRIBUTION_FIXED_DATE_PRICED_SQL, ["acct_num", "ticker"]),
     "sum_distinct_market_value": (lambda t: Q.sum_distinct_market_value(P.daily_positions(t("ledger"), t("prices"))),
                                   Q.SUM_DISTINCT_MARKET_VALUE_SQL, ["acct_num", "date"]),
     "daily_cash_balance": (lambda t: Q.daily_cash_balance(t("ledger")), Q.DAILY_CASH_BALANCE_SQL,
