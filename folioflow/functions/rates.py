@@ -14,7 +14,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
@@ -31,6 +31,21 @@ def _signed_npv(log_growth: np.ndarray, times: np.ndarray, flows: np.ndarray) ->
     return (np.exp(expo) * flows).sum(axis=1)
 
 
+def _refine(a: float, b: float, t: np.ndarray, c: np.ndarray, passes: int = 5) -> float:
+    """Narrow a sign-change bracket [a, b] by repeated 64-step sub-grids."""
+    for _ in range(passes):
+        xs = np.linspace(a, b, 65)
+        vals = _signed_npv(xs, t, c)
+        zero = np.nonzero(vals == 0)[0]
+        if len(zero):
+            return float(xs[zero[0]])
+        idx = np.nonzero(np.sign(vals[:-1]) * np.sign(vals[1:]) < 0)[0]
+        if not len(idx):
+            break
+        a, b = xs[idx[0]], xs[idx[0] + 1]
+    return 0.5 * (a + b)
+
+
 def solve_rate(times, flows, lo: float, hi: float) -> float | None:
     """Root of the present value in (lo, hi) nearest 0, or None."""
     t = np.asarray(times, dtype=float)
@@ -41,35 +56,35 @@ def solve_rate(times, flows, lo: float, hi: float) -> float | None:
         return None
     g_lo, g_hi = np.log1p(lo), np.log1p(hi)
     grid = np.unique(np.concatenate([
-        np.linspace(g_lo, g_hi, 4001)[1:-1],
-        np.linspace(max(g_lo, -0.05), min(g_hi, 0.05), 2001)[1:-1],
+        np.linspace(g_lo, g_hi, 2001)[1:-1],
+        np.linspace(max(g_lo, -0.05), min(g_hi, 0.05), 1001)[1:-1],
         [0.0],
     ]))
     vals = _signed_npv(grid, t, c)
-    roots = []
-    exact = np.nonzero(vals == 0)[0]
-    roots.extend(grid[exact].tolist())
+    exact = grid[vals == 0]
     change = np.nonzero(np.sign(vals[:-1]) * np.sign(vals[1:]) < 0)[0]
-    for i in change:
-        a, b = grid[i], grid[i + 1]
-        fa = vals[i]
-        for _ in range(80):
-            m = 0.5 * (a + b)
-            fm = _signed_npv(np.array([m]), t, c)[0]
-            if fm == 0:
-                a = b = m
-                break
-            if np.sign(fm) == np.sign(fa):
-                a, fa = m, fm
-            else:
-                b = m
-        roots.append(0.5 * (a + b))
-    if not roots:
+    if not len(exact) and not len(change):
         return None
-    rates = np.expm1(np.array(roots))
+    # the root nearest 0 lies in the nearest bracket below or above 0 (log1p keeps the order)
+    candidates = list(exact)
+    below = change[grid[change + 1] <= 0]
+    above = change[grid[change] >= 0]
+    for group, pick in ((below, -1), (above, 0)):
+        if len(group):
+            i = group[pick]
+            candidates.append(_refine(grid[i], grid[i + 1], t, c))
+    rates = np.expm1(np.array(candidates))
     return float(rates[np.argmin(np.abs(rates))])
 
 
+def spread_for_solving(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread the series rows over the session's shuffle partitions before
+    solving: the rows are few bytes but costly to solve, and a byte-sized
+    partition would put them all in one task."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def irr_column(times: Column, flows: Column, lo: float, hi: float) -> Column:
     """Column expression: rate of each row's (times, flows) series in (lo, hi)."""
 

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioflow.functions.columns import CASH_TICKER, MONEY_TOTAL, VALUE, has_ticker, is_dividend, nz, ratio
-from folioflow.functions.rates import irr_column
+from folioflow.functions.rates import irr_column, spread_for_solving
 from folioflow.operators.positions import DAILY_POSITIONS_SQL as _DP_SQL
-from folioflow.operators.positions import daily_positions, daily_trades
-from folioflow.operators.prices import distinct_prices
+from folioflow.operators.positions import daily_positions, daily_trades, position_intervals
+from folioflow.operators.prices import distinct_prices, latest_price_per_ticker, price_day_lookup
 
 
 def _d(x) -> Column:
@@ -125,72 +125,120 @@ def dividend_adjusted_return(ledger: DataFrame, prices: DataFrame, positions: Da
                       adj.alias("adj_return"))
 
 
-def _run_flows(ledger: DataFrame, prices: DataFrame, positions: DataFrame | None) -> DataFrame:
-    """Cash-flow rows of holding runs with a ``closing`` flag on each run's closing day."""
-    dp = positions if positions is not None else daily_positions(ledger, prices)
-    px = distinct_prices(prices)
-    tw = Window.partitionBy("ticker").orderBy("date")
-    cal = px.select("ticker", "date", F.lag("date").over(tw).alias("p_prev"), F.lead("date").over(tw).alias("p_next"))
-    pw = Window.partitionBy("acct_num", "ticker").orderBy("date")
-    held = (dp.join(cal, ["ticker", "date"])
-            .withColumn("_h_prev", F.lag("date").over(pw))
-            .withColumn("_h_next", F.lead("date").over(pw)))
-    starts = F.col("_h_prev").isNull() | (F.col("_h_prev") != F.col("p_prev"))
-    run_w = pw.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    held = held.withColumn("run_start", F.max(F.when(starts, F.col("date"))).over(run_w))
-    open_rows = held.select("acct_num", "ticker", "run_start", "date",
-                            F.when(starts, -(F.col("shares") * F.col("close"))).cast(VALUE).alias("_open"),
-                            F.lit(False).alias("closing"))
-    ends = F.col("_h_next").isNull() | (F.col("_h_next") != F.col("p_next"))
-    closes = (held.where(ends & F.col("p_next").isNotNull())
-              .select("acct_num", "ticker", "run_start", F.col("p_next").alias("date"),
-                      F.lit(None).cast(VALUE).alias("_open"), F.lit(True).alias("closing")))
-    rows = open_rows.unionByName(closes)
+def holding_runs(ledger: DataFrame, prices: DataFrame) -> DataFrame:
+    """Holding intervals annotated with their price days and run structure.
+
+    Shares change only at interval starts, so runs are found on intervals, never
+    on day rows.  Per interval: ``f``/``l`` its first and last price day (with
+    calendar positions), ``run_start`` for nonzero intervals with price days,
+    ``close_day`` when the run ends after this interval with the position back to
+    0 on the next price day, and ``in_flow``: the pair's amounts dated after the
+    previous price day and on or before ``f``.
+    """
+    iv = position_intervals(ledger)
+    first = price_day_lookup(iv.select("ticker", F.col("from_date").alias("k")), prices, "k", True, False, "f_")
+    last = price_day_lookup(iv.select("ticker", F.col("to_date").alias("k")), prices, "k", False, True, "l_")
+    ends = latest_price_per_ticker(prices).select("ticker", F.col("last_date").alias("_end"))
+    iv = (iv.join(first.withColumnRenamed("k", "from_date"), ["ticker", "from_date"], "left")
+          .join(last.withColumnRenamed("k", "to_date"), ["ticker", "to_date"], "left")
+          .join(ends, "ticker", "left"))
+    # an open interval runs to the ticker's last price day
+    last_ord = F.when(F.col("to_date").isNull(), F.lit(None)).otherwise(F.col("l_ord"))
+    iv = iv.withColumn("_l_ord", last_ord)
+    tail = price_day_lookup(iv.where(F.col("to_date").isNull()).select("ticker", F.col("_end").alias("k")),
+                            prices, "k", False, False, "t_")
+    iv = (iv.join(tail.withColumnRenamed("k", "_end"), ["ticker", "_end"], "left")
+          .withColumn("l_date", F.coalesce(F.when(F.col("to_date").isNotNull(), F.col("l_date")), F.col("t_date")))
+          .withColumn("l_ord", F.coalesce(F.col("_l_ord"), F.col("t_ord"))))
+    priced = F.col("f_ord").isNotNull() & F.col("l_ord").isNotNull() & (F.col("f_ord") <= F.col("l_ord"))
+    nonzero = F.col("shares") != 0
+    iv = iv.withColumn("_priced", priced).withColumn("_nz", nonzero)
+    w = Window.partitionBy("acct_num", "ticker").orderBy("from_date")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # "the next priced interval": a running frame over the reversed order
+    after = (Window.partitionBy("acct_num", "ticker").orderBy(F.col("from_date").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    prev_nz = F.last(F.when(F.col("_priced"), F.col("_nz")), ignorenulls=True).over(before)
+    starts = F.col("_priced") & F.col("_nz") & ~F.coalesce(prev_nz, F.lit(False))
+    iv = iv.withColumn("_start", starts)
+    iv = (iv.withColumn("run_start", F.last(F.when(F.col("_start"), F.col("f_date")), ignorenulls=True).over(upto))
+          .withColumn("run_ord", F.last(F.when(F.col("_start"), F.col("f_ord")), ignorenulls=True).over(upto))
+          .withColumn("_next_nz", F.last(F.when(F.col("_priced"), F.col("_nz")), ignorenulls=True).over(after))
+          .withColumn("_next_f", F.last(F.when(F.col("_priced"), F.col("f_date")), ignorenulls=True).over(after))
+          .withColumn("_next_ord", F.last(F.when(F.col("_priced"), F.col("f_ord")), ignorenulls=True).over(after)))
+    in_run = F.col("_priced") & F.col("_nz")
+    closes = in_run & (F.col("_next_nz") == F.lit(False))
+    iv = (iv.withColumn("run_start", F.when(in_run, F.col("run_start")))
+          .withColumn("close_day", F.when(closes, F.col("_next_f")))
+          .withColumn("close_ord", F.when(closes, F.col("_next_ord"))))
     # ledger amounts, each assigned to the first price day on or after its date
     t = daily_trades(ledger).select("acct_num", "ticker", "date", "day_amount")
-    k = t.select("ticker", F.col("date").alias("_probe")).distinct()
-    probe = (k.select("ticker", "_probe", F.lit(0).alias("_kind"), F.lit(None).cast("date").alias("_pd"))
-             .unionByName(px.select("ticker", F.col("date").alias("_probe"), F.lit(1).alias("_kind"),
-                                    F.col("date").alias("_pd"))))
-    fw = Window.partitionBy("ticker").orderBy("_probe", "_kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    bucket = (probe.select("ticker", "_probe", "_kind", F.first("_pd", ignorenulls=True).over(fw).alias("bucket"))
-              .where(F.col("_kind") == 0).select("ticker", F.col("_probe").alias("date"), "bucket"))
-    flows = (t.join(bucket, ["ticker", "date"]).where(F.col("bucket").isNotNull())
-             .groupBy("acct_num", "ticker", F.col("bucket").alias("date"))
-             .agg(F.sum("day_amount").alias("_amt")))
-    out = rows.join(flows, ["acct_num", "ticker", "date"], "left")
-    flow = F.coalesce(F.col("_open"), F.coalesce(F.col("_amt"), F.lit(0)).cast(VALUE)).cast(VALUE)
-    return out.select("acct_num", "ticker", "run_start", "date", flow.alias("flow"), "closing")
-
-
-def position_cashflows(ledger: DataFrame, prices: DataFrame, positions: DataFrame | None = None) -> DataFrame:
+    bucket = price_day_lookup(t.select("ticker", "date"), prices, "date", True, False, "b_")
+    flows = (t.join(bucket, ["ticker", "date"]).where(F.col("b_date").isNotNull())
+             .groupBy("acct_num", "ticker", F.col("b_date").alias("_day"))
+             .agg(F.sum("day_amount").cast(VALUE).alias("_amt")))
+    in_flow = flows.select("acct_num", "ticker", F.col("_day").alias("f_date"), F.col("_amt").alias("in_flow"))
+    out_flow = flows.select("acct_num", "ticker", F.col("_day").alias("close_day"), F.col("_amt").alias("close_flow"))
+    return (iv.join(in_flow, ["acct_num", "ticker", "f_date"], "left")
+            .join(out_flow, ["acct_num", "ticker", "close_day"], "left")
+            .select("acct_num", "ticker", "from_date", "to_date", "shares", "f_date", "f_close", "f_ord",
+                    "l_date", "l_ord", "run_start", "run_ord", "close_day", "close_ord",
+                    F.coalesce("in_flow", F.lit(0).cast(VALUE)).alias("in_flow"),
+                    F.coalesce("close_flow", F.lit(0).cast(VALUE)).alias("close_flow")))
+
+
+def position_cashflows(ledger: DataFrame, prices: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Cash-flow series of every holding run: opening value as an outflow, then
     each price day's ledger amounts, ending with the closing day (shares back to 0).
 
     A run is a maximal stretch of consecutive price days with nonzero shares; the
     closing day is the ticker's next price day after the run, when one exists.
+    Day rows come from expanding the run's intervals to their price days; flows
+    other than the opening value fall only on an interval's first price day.
     """
-    return _run_flows(ledger, prices, positions).drop("closing")
-
-
-def money_weighted_return(ledger: DataFrame, prices: DataFrame, positions: DataFrame | None = None) -> DataFrame:
+    r = runs if runs is not None else holding_runs(ledger, prices)
+    held = r.where(F.col("run_start").isNotNull())
+    days = daily_positions(ledger, prices, intervals=held,
+                           carry=["run_start", "f_date", "in_flow"])
+    flow = (F.when(F.col("date") == F.col("run_start"), -(F.col("shares") * F.col("close")))
+            .when(F.col("date") == F.col("f_date"), F.col("in_flow"))
+            .otherwise(F.lit(0))).cast(VALUE)
+    day_rows = days.select("acct_num", "ticker", "run_start", "date", flow.alias("flow"))
+    close_rows = r.where(F.col("close_day").isNotNull()).select(
+        "acct_num", "ticker", "run_start", F.col("close_day").alias("date"), F.col("close_flow").alias("flow"))
+    return day_rows.unionByName(close_rows)
+
+
+def money_weighted_return(ledger: DataFrame, prices: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Daily and annualised IRR of every closed holding run.
 
-    Each run's flows are gathered into one date-sorted array; a run spans at most
-    the price days of its ticker, so the array is bounded by the calendar.
+    Periods count price days from the run start (calendar positions), so each
+    run is reduced to its nonzero flows: the opening value, the amounts on
+    interval starts and the closing amount.  The arrays hold one entry per trade
+    of the run, never one per day.
     """
-    rows = _run_flows(ledger, prices, positions)
-    runs = rows.groupBy("acct_num", "ticker", "run_start").agg(
-        F.array_sort(F.collect_list(F.struct("date", "flow"))).alias("_s"),
-        F.max("date").alias("end_date"),
-        F.max(F.col("closing").cast("int")).alias("_closed"))
-    closed = runs.where(F.col("_closed") == 1)
-    n = F.size("_s")
-    times = F.sequence(F.lit(0), n - 1)
-    flows = F.transform("_s", lambda x: x["flow"])
-    irr = irr_column(times, flows, -0.99, 1.0)
-    out = closed.select("acct_num", "ticker", "run_start", "end_date", (n - 1).cast("int").alias("periods"),
-                        irr.alias("irr_daily"))
+    r = runs if runs is not None else holding_runs(ledger, prices)
+    held = r.where(F.col("run_start").isNotNull())
+    opening = held.where(F.col("f_date") == F.col("run_start")).select(
+        "acct_num", "ticker", "run_start", F.lit(0).alias("k"),
+        (-(F.col("shares") * F.col("f_close"))).cast("double").alias("c"))
+    inner = held.where((F.col("f_date") != F.col("run_start")) & (F.col("in_flow") != 0)).select(
+        "acct_num", "ticker", "run_start", (F.col("f_ord") - F.col("run_ord")).alias("k"),
+        F.col("in_flow").cast("double").alias("c"))
+    closing = held.where(F.col("close_day").isNotNull()).select(
+        "acct_num", "ticker", "run_start", (F.col("close_ord") - F.col("run_ord")).alias("k"),
+        F.col("close_flow").cast("double").alias("c"))
+    ends = held.where(F.col("close_day").isNotNull()).select(
+        "acct_num", "ticker", "run_start", F.col("close_day").alias("end_date"),
+        (F.col("close_ord") - F.col("run_ord")).cast("int").alias("periods"))
+    series = (opening.unionByName(inner).unionByName(closing)
+              .groupBy("acct_num", "ticker", "run_start")
+              .agg(F.array_sort(F.collect_list(F.struct("k", "c"))).alias("_s")))
+    irr = irr_column(F.transform("_s", lambda x: x["k"]), F.transform("_s", lambda x: x["c"]), -0.99, 1.0)
+    keys = ["acct_num", "ticker", "run_start"]
+    out = spread_for_solving(ends.join(series, keys), keys).select(
+        "acct_num", "ticker", "run_start", "end_date", "periods", irr.alias("irr_daily"))
     return out.withColumn("irr_annual", F.pow(1 + F.col("irr_daily"), 252) - 1)
 
 
@@ -210,7 +258,7 @@ def account_money_weighted_return(performance: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.array_sort(F.collect_list(F.struct(t.alias("t"), flow.cast("double").alias("c")))).alias("_s")))
     rate = irr_column(F.transform("_s", lambda x: x["t"]), F.transform("_s", lambda x: x["c"]), -0.99, 10.0)
-    return per.select("acct_num", "first_date", "last_date", rate.alias("rate"))
+    return spread_for_solving(per, ["acct_num"]).select("acct_num", "first_date", "last_date", rate.alias("rate"))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) for the

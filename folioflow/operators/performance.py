@@ -73,11 +73,11 @@ def daily_cash_flows(ledger: DataFrame) -> DataFrame:
     )
 
 
-def daily_performance(ledger: DataFrame, prices: DataFrame, start: dt.date | str = "2024-01-01",
-                      end: dt.date | str = "2024-06-30", benchmark: str = "SPY",
-                      positions: DataFrame | None = None) -> DataFrame:
-    """Daily held value, cash balance, flows and time-weighted return per account,
-    beside the benchmark's daily return."""
+def performance_base(ledger: DataFrame, prices: DataFrame, start: dt.date | str = "2024-01-01",
+                     end: dt.date | str = "2024-06-30", positions: DataFrame | None = None) -> DataFrame:
+    """Per (acct_num, date) in [start, end] with a held position: held value, the
+    day's total and external cash flow, and the running cash balance.  It does not
+    depend on the benchmark, so several benchmark views can share it."""
     lo, hi = _d(start), _d(end)
     dp = positions if positions is not None else daily_positions(ledger, prices, start, end)
     held = (dp.where(_in("date", lo, hi)).groupBy("acct_num", "date")
@@ -96,20 +96,34 @@ def daily_performance(ledger: DataFrame, prices: DataFrame, start: dt.date | str
                      F.max("external_cf").alias("external_cf")))
     w = Window.partitionBy("acct_num").orderBy("date")
     running = F.sum(nz("total_cf")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    with_cash = (timeline.withColumn("cash_balance", running.cast(MONEY_TOTAL))
-                 .where(F.col("dailyval").isNotNull()))
-    bench = (benchmark_daily_returns(prices, [benchmark])
-             .where(_in("date", lo, hi)).select("date", F.col("daily_return").alias("bench_return")))
-    # the benchmark series holds at most one row per calendar day of the period
-    joined = with_cash.join(F.broadcast(bench), "date")
-    total_value = (F.col("dailyval") + F.col("cash_balance")).cast(VALUE)
-    joined = joined.withColumn("total_value", total_value).withColumn("external_cf", nz("external_cf").cast(MONEY_TOTAL))
+    return (timeline.withColumn("cash_balance", running.cast(MONEY_TOTAL))
+            .where(F.col("dailyval").isNotNull())
+            .select("acct_num", "date", "dailyval", "total_cf", "cash_balance",
+                    nz("external_cf").cast(MONEY_TOTAL).alias("external_cf")))
+
+
+def with_benchmark(base: DataFrame, prices: DataFrame, benchmark: str = "SPY") -> DataFrame:
+    """Daily performance rows of the days the benchmark has a return, with the
+    time-weighted return from the previous such row of the account."""
+    bench = benchmark_daily_returns(prices, [benchmark]).select("date", F.col("daily_return").alias("bench_return"))
+    # the benchmark series holds at most one row per calendar day
+    joined = base.join(F.broadcast(bench), "date")
+    joined = joined.withColumn("total_value", (F.col("dailyval") + F.col("cash_balance")).cast(VALUE))
+    w = Window.partitionBy("acct_num").orderBy("date")
     prev_total = F.lag("total_value").over(w)
     pct = ratio(F.col("total_value"), prev_total + F.col("external_cf")) - 1
     return joined.select("acct_num", "date", "dailyval", "total_cf", "cash_balance", "total_value",
                          "external_cf", pct.alias("pct_return"), "bench_return")
 
 
+def daily_performance(ledger: DataFrame, prices: DataFrame, start: dt.date | str = "2024-01-01",
+                      end: dt.date | str = "2024-06-30", benchmark: str = "SPY",
+                      positions: DataFrame | None = None) -> DataFrame:
+    """Daily held value, cash balance, flows and time-weighted return per account,
+    beside the benchmark's daily return."""
+    return with_benchmark(performance_base(ledger, prices, start, end, positions), prices, benchmark)
+
+
 # ---------------------------------------------------------------------------
 # Period gain/loss per asset
 

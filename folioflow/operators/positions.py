@@ -68,9 +68,11 @@ def held_shares_on(ledger: DataFrame, as_of: dt.date | str | Column,
 
 def daily_positions(ledger: DataFrame, prices: DataFrame,
                     start: dt.date | str | None = None, end: dt.date | str | None = None,
-                    intervals: DataFrame | None = None) -> DataFrame:
+                    intervals: DataFrame | None = None, carry: list[str] | None = None) -> DataFrame:
     """Every priced day with a nonzero holding: (acct_num, ticker, date, shares,
-    close, market_value).  ``start``/``end`` restrict the days inside the join."""
+    close, market_value).  ``start``/``end`` restrict the days inside the join;
+    ``carry`` names interval columns passed through to each day."""
+    carry = list(carry or [])
     iv = (intervals if intervals is not None else position_intervals(ledger)).where(F.col("shares") != 0)
     px = distinct_prices(prices)
     lo_bound, hi_bound = _date(start), _date(end)
@@ -85,7 +87,7 @@ def daily_positions(ledger: DataFrame, prices: DataFrame,
         lo = F.greatest(lo, lo_bound)
     if hi_bound is not None:
         hi = F.least(hi, hi_bound)
-    spans = (iv.select("acct_num", "ticker", "shares", lo.alias("lo"), hi.alias("hi"))
+    spans = (iv.select("acct_num", "ticker", "shares", lo.alias("lo"), hi.alias("hi"), *carry)
              .where(F.col("lo") <= F.col("hi")))
     spans = spans.withColumn(
         "bucket", F.explode(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"),
@@ -93,7 +95,7 @@ def daily_positions(ledger: DataFrame, prices: DataFrame,
     px = px.withColumn("bucket", F.trunc("date", "month"))
     joined = spans.join(px, ["ticker", "bucket"]).where(F.col("date").between(F.col("lo"), F.col("hi")))
     return joined.select("acct_num", "ticker", "date", "shares", "close",
-                         value("shares", "close").alias("market_value"))
+                         value("shares", "close").alias("market_value"), *carry)
 
 
 def account_day_values(positions: DataFrame) -> DataFrame:

@@ -62,6 +62,35 @@ def asof_close(keys: DataFrame, prices: DataFrame, strict: bool = False,
         "ticker", F.col("_key").alias(key_col), f"{prefix}price_date", f"{prefix}close")
 
 
+def price_day_lookup(keys: DataFrame, prices: DataFrame, key_col: str, forward: bool, strict: bool,
+                     prefix: str) -> DataFrame:
+    """For each distinct (ticker, key) the nearest price day of the ticker: the
+    first on or after the key (``forward``) or the last on or before it, strictly
+    when ``strict``.  Returns ``<prefix>date``, ``<prefix>close`` and
+    ``<prefix>ord`` (1-based position of that day in the ticker's calendar)."""
+    px = distinct_prices(prices)
+    cal = px.select("ticker", "date", "close", F.row_number().over(Window.partitionBy("ticker").orderBy("date"))
+                    .alias("_ord"))
+    k = keys.select("ticker", F.col(key_col).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    # price rows sort before keys on the same day when that day counts, after when it does not
+    key_kind = 1 if (forward == strict) else -1
+    rows = (k.select("ticker", F.col("_key").alias("_at"), F.col("_key"), F.lit(key_kind).alias("_kind"),
+                     F.lit(None).cast("date").alias("_pd"), F.lit(None).cast("decimal(18,2)").alias("_pc"),
+                     F.lit(None).cast("int").alias("_po"))
+            .unionByName(cal.select("ticker", F.col("date").alias("_at"), F.lit(None).cast("date").alias("_key"),
+                                    F.lit(0).alias("_kind"), F.col("date").alias("_pd"), F.col("close").alias("_pc"),
+                                    F.col("_ord").alias("_po"))))
+    # a forward lookup runs the same running frame over the reversed order, which
+    # Spark evaluates incrementally (a frame ending at unbounded following is not)
+    order = [F.col("_at").desc(), F.col("_kind").desc()] if forward else [F.col("_at"), F.col("_kind")]
+    frame = Window.partitionBy("ticker").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = rows.select("ticker", "_key", "_kind", *[F.last(c, ignorenulls=True).over(frame).alias(c) for c in
+                                                   ["_pd", "_pc", "_po"]])
+    return out.where(F.col("_kind") != 0).select(
+        "ticker", F.col("_key").alias(key_col), F.col("_pd").alias(f"{prefix}date"),
+        F.col("_pc").alias(f"{prefix}close"), F.col("_po").alias(f"{prefix}ord"))
+
+
 def close_on_or_before(prices: DataFrame, as_of: dt.date | str | Column) -> DataFrame:
     """Per ticker, latest price date on or before one fixed date and its close."""
     bound = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
@@ -132,10 +161,12 @@ def unpriced_trades(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     keys = unpriced.select("ticker", F.col("transaction_date").alias("_key")).distinct()
     k = keys.select("ticker", "_key", F.lit(None).cast("date").alias("_pdate"))
     p = px.select("ticker", F.col("date").alias("_key"), F.col("date").alias("_pdate"))
-    # keys are never price dates of their ticker, so key and price dates never tie
+    # keys are never price dates of their ticker, so key and price dates never tie;
+    # the next price date is a running frame over the reversed order
     w = Window.partitionBy("ticker").orderBy("_key")
+    rw = Window.partitionBy("ticker").orderBy(F.col("_key").desc())
     before = F.last("_pdate", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    after = F.first("_pdate", ignorenulls=True).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    after = F.last("_pdate", ignorenulls=True).over(rw.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     near = (k.unionByName(p)
             .select("ticker", "_key", "_pdate", before.alias("prev_price_date"), after.alias("next_price_date"))
             .where(F.col("_pdate").isNull())

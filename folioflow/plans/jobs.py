@@ -21,7 +21,10 @@ from folioflow.operators import performance as Q
 from folioflow.operators import positions as P
 from folioflow.operators import prices as X
 from folioflow.operators import risk as R
-from folioflow.plans.storage import has_data, keyed_path, work_path, write_by_account, write_table
+from folioflow.plans.storage import (
+    has_data, input_fingerprint, keyed_path, work_path, write_by_account, write_table,
+)
+from folioflow.session import stable_path
 from folioflow.sources import exports as EX
 from folioflow.sources import price_history as PH
 from folioflow.sources import uploads as U
@@ -102,6 +105,18 @@ def sum_distinct_market_value(spark: SparkSession, root: str) -> DataFrame:
 # Performance
 
 
+def performance_base_table(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
+    """The benchmark-independent part of daily performance for one period, kept as
+    a table per input version: reports on the same inputs and period read it
+    instead of recomputing positions."""
+    key = input_fingerprint(spark, root, ["ledger", "prices"])
+    path = f"{stable_path(spark, 'performance_base')}/{key}/start={start}/end={end}"
+    if not has_data(spark, path):
+        base = Q.performance_base(_t(spark, root, "ledger"), _t(spark, root, "prices"), start, end)
+        base.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def performance_table(spark: SparkSession, root: str, start: str, end: str, benchmark: str) -> DataFrame:
     """Daily performance, written as a table partitioned by account."""
     perf = Q.daily_performance(_t(spark, root, "ledger"), _t(spark, root, "prices"), start, end, benchmark)
@@ -177,8 +192,7 @@ def money_weighted_return(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_money_weighted_return(spark: SparkSession, root: str) -> DataFrame:
-    perf = performance_table(spark, root, RISK_START, RISK_END, RISK_BENCHMARK)
-    return C.account_money_weighted_return(perf)
+    return C.account_money_weighted_return(_risk_perf(spark, root))
 
 
 # ---------------------------------------------------------------------------
@@ -228,7 +242,8 @@ def sector_composition(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _risk_perf(spark: SparkSession, root: str, benchmark: str = RISK_BENCHMARK) -> DataFrame:
-    return performance_table(spark, root, RISK_START, RISK_END, benchmark)
+    base = performance_base_table(spark, root, RISK_START, RISK_END)
+    return Q.with_benchmark(base, _t(spark, root, "prices"), benchmark)
 
 
 def total_return_vs_benchmark(spark: SparkSession, root: str) -> DataFrame:
@@ -373,10 +388,11 @@ def ingest_ledger_upload(spark: SparkSession, root: str) -> DataFrame:
     if not pending.isEmpty():
         prior = spark.read.parquet(appended).select(F.col("new_id").alias("id")) if has_data(spark, appended) else None
         id_floor = ledger.select("id") if prior is None else ledger.select("id").unionByName(prior)
-        rows = U.ingest_ledger_upload(pending, id_floor)
-        rows.write.mode("append").parquet(appended)
-        U.upload_rejects(pending).write.mode("append").parquet(rejects)
-        U.upload_report(pending).write.mode("append").parquet(reports)
+        # each line is parsed and checked once; the three outputs read the checked lines
+        lines = write_table(U.validate_upload_lines(pending).drop("_f"), "ledger_upload_checked")
+        U.ingest_ledger_upload(pending, id_floor, lines).write.mode("append").parquet(appended)
+        U.upload_rejects(pending, lines).write.mode("append").parquet(rejects)
+        U.upload_report(pending, lines).write.mode("append").parquet(reports)
     mine = upload.select("upload_id").distinct()
     return spark.read.parquet(appended).join(mine, "upload_id")
 

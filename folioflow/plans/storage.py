@@ -3,7 +3,9 @@ account-hashed layouts, and input-keyed folders for idempotent appends."""
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +34,40 @@ def write_by_account(df: DataFrame, name: str, buckets: int = ACCOUNT_BUCKETS,
     return spark.read.schema(schema).parquet(path).select(*df.columns)
 
 
+@functools.lru_cache(maxsize=1)
+def code_version() -> str:
+    """Hash of the package source, so tables written by other code are never reused."""
+    h = hashlib.sha1(__version__.encode())
+    pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    for dirpath, _, files in sorted(os.walk(pkg)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                with open(os.path.join(dirpath, f), "rb") as fh:
+                    h.update(f.encode() + fh.read())
+    return h.hexdigest()[:16]
+
+
 def dataset_key(root: str) -> str:
-    """Folder key of an input dataset and the code version writing for it."""
-    return hashlib.sha1(f"{root.rstrip('/')}|{__version__}".encode()).hexdigest()[:16]
+    """Folder key of an input folder and the code writing for it."""
+    return hashlib.sha1(f"{root.rstrip('/')}|{code_version()}".encode()).hexdigest()[:16]
+
+
+def input_fingerprint(spark: SparkSession, root: str, tables: list[str]) -> str:
+    """Key of the current files of some input tables (paths, sizes, times)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [dataset_key(root)]
+    for t in tables:
+        p = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{t}.parquet")
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            parts.append(f"{t}:missing")
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
 def keyed_path(spark: SparkSession, name: str, root: str) -> str:

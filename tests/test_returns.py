@@ -75,3 +75,30 @@ def test_sequence_is_dense_and_ordered(spark):
     df = spark.range(0, 5000).selectExpr("id", "(id * 7919) % 5000 as k").repartition(13)
     out = with_sequence(df, ["k"], name="n", start=10).toPandas().sort_values("k")
     assert out.n.tolist() == list(range(10, 5010))
+
+
+def test_run_irr_equals_day_level_series(spark, small):
+    ledger, prices = read_table(spark, small, "ledger"), read_table(spark, small, "prices")
+    flows = C.position_cashflows(ledger, prices).toPandas()
+    got = {(r["acct_num"], r["ticker"], r["run_start"]): r for r in C.money_weighted_return(ledger, prices).collect()}
+    px = prices.toPandas().drop_duplicates(["ticker", "date"])
+    closing_days = set()
+    for (acct, ticker, start), g in flows.groupby(["acct_num", "ticker", "run_start"]):
+        g = g.sort_values("date")
+        last = g.date.iloc[-1]
+        # a run is closed when the position is 0 on its last day
+        held = ledger.where((ledger.acct_num == int(acct)) & (ledger.ticker == ticker)
+                            & (ledger.transaction_date <= last)).toPandas().shares.fillna(0).sum()
+        if held != 0:
+            assert (acct, ticker, start) not in got
+            continue
+        closing_days.add((acct, ticker, start))
+        r = got[(acct, ticker, start)]
+        assert r["periods"] == len(g) - 1 and r["end_date"] == last
+        want = solve_rate(range(len(g)), g.flow.astype(float).tolist(), -0.99, 1)
+        if want is None:
+            assert r["irr_daily"] is None
+        else:
+            assert abs(r["irr_daily"] - want) < 1e-9
+    assert set(got) == closing_days
+    assert len(px) > 0
