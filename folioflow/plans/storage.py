@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 from folioflow import __version__
 from folioflow.session import local_path, stable_path, work_path, write_table
 
-# Number of hash buckets of account-partitioned tables; one folder per bucket
-# keeps the file count fixed however many accounts there are.
-ACCOUNT_BUCKETS = 64
-
-
-def write_by_account(df: DataFrame, name: str, buckets: int = ACCOUNT_BUCKETS,
+def write_by_account(df: DataFrame, name: str, buckets: int | None = None,
                      order: list[str] | None = None) -> DataFrame:
     """Write ``df`` partitioned by account: rows are hash-partitioned on acct_num
-    into ``buckets`` folders and sorted by account inside each file, so a reader
-    of one account touches one folder and skips row groups by min/max."""
+    into ``buckets`` folders (default: the session's shuffle partitions, which
+    are sized to the data) and sorted by account inside each file, so a reader of
+    one account touches one folder and skips row groups by min/max; the file
+    count does not grow with the number of accounts."""
     spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = work_path(spark, name)
     bucket = F.pmod(F.xxhash64("acct_num"), F.lit(buckets)).cast("int")
     laid = (df.withColumn("acct_bucket", bucket)

@@ -47,7 +47,11 @@ def load_price_history_with_time(history: DataFrame) -> DataFrame:
 
 def load_price_history(history: DataFrame) -> DataFrame:
     """Typed daily rows, the latest fetch winning per (ticker, date)."""
-    typed = load_price_history_with_time(history)
+    return newest_records(load_price_history_with_time(history))
+
+
+def newest_records(typed: DataFrame) -> DataFrame:
+    """Per (ticker, date) the record of the latest fetch (ties: larger fetch_id)."""
     rec = F.struct("open", "high", "low", "close", "volume", "fetch_id")
     best = typed.groupBy("ticker", "date").agg(F.max_by(rec, F.struct("fetched_at", "fetch_id")).alias("_b"))
     return best.select("ticker", "date", "_b.open", "_b.high", "_b.low", "_b.close", "_b.volume", "_b.fetch_id")
