@@ -39,16 +39,18 @@ def security_attribution(ledger: DataFrame, prices: DataFrame, start: dt.date |
     price-range return, average daily return, contribution and excess return."""
     s, e = _d(start), _d(end)
     px = distinct_prices(prices.where(F.col("date").between(s, e)))
-    # a position interval starts on every trade day, holding the shares after it
-    iv = position_intervals(ledger).where(F.col("from_date").between(s, e))
+    # a position interval starts on every trade day, holding the shares after it;
+    # rows after the period cannot change those shares
+    iv = (position_intervals(ledger.where(F.col("transaction_date") <= e))
+          .where(F.col("from_date").between(s, e)))
     td = iv.join(px, (iv.ticker == px.ticker) & (iv.from_date == px.date)).select(
         iv.acct_num, iv.ticker, px.date, iv.shares, px.close)
     pw = Window.partitionBy("acct_num", "ticker").orderBy("date")
     td = (td.withColumn("mv", (F.col("shares") * F.col("close")).cast(VALUE))
           .withColumn("r", ratio(F.col("close"), F.lag("close").over(pw)) - 1))
-    held = td.where(F.col("shares") > 0)
-    day = held.groupBy("acct_num", "date").agg(F.sum("mv").alias("V"))
-    per = (held.join(day, ["acct_num", "date"]).groupBy("acct_num", "ticker").agg(
+    # the account's total on each day, over the positions held that day
+    held = td.where(F.col("shares") > 0).withColumn("V", F.sum("mv").over(Window.partitionBy("acct_num", "date")))
+    per = (held.groupBy("acct_num", "ticker").agg(
         F.avg(ratio(F.col("mv"), F.col("V"))).alias("_w"),
         (ratio(F.max("close"), F.min("close")) - 1).alias("_range"),
         F.avg("r").alias("_avg_r"),
@@ -161,12 +163,11 @@ def sector_attribution(ledger: DataFrame, prices: DataFrame, sector_map: DataFra
     """Brinson allocation, selection and interaction effects per (acct_num, sector)."""
     s, e = _d(start), _d(end)
     pr = with_sector(position_returns(ledger, prices, start, end), sector_map)
-    total = pr.groupBy("acct_num", "date").agg(F.sum("market_value").alias("_T"))
     sec = pr.groupBy("acct_num", "date", "sector").agg(
         F.sum("market_value").alias("_mv"),
         F.sum(F.col("prev_mv") * F.col("r")).alias("_num"),
         F.sum("prev_mv").alias("_den"))
-    port = sec.join(total, ["acct_num", "date"]).select(
+    port = sec.withColumn("_T", F.sum("_mv").over(Window.partitionBy("acct_num", "date"))).select(
         "acct_num", "date", "sector",
         F.coalesce(ratio(F.col("_mv"), F.col("_T")), F.lit(0.0)).alias("wp"),
         F.when(F.col("_den") != 0, F.try_divide(F.col("_num"), F.col("_den"))).otherwise(F.lit(0.0)).alias("rp"))

@@ -60,8 +60,8 @@ def return_contribution(ledger: DataFrame, prices: DataFrame, start: dt.date | s
     pw = Window.partitionBy("acct_num", "ticker").orderBy("date")
     h = (h.join(rets, ["ticker", "date"])
          .withColumn("contrib", F.lag("market_value").over(pw).cast("double") * F.col("r")))
-    day = h.groupBy("acct_num", "date").agg(F.sum("market_value").alias("V"), F.sum("contrib").alias("C"))
-    hd = h.join(day, ["acct_num", "date"])
+    day = Window.partitionBy("acct_num", "date")
+    hd = h.withColumn("V", F.sum("market_value").over(day)).withColumn("C", F.sum("contrib").over(day))
     per = hd.groupBy("acct_num", "ticker").agg(
         F.avg(ratio(F.col("market_value"), F.col("V")) * 100).alias("weight"),
         ((ratio(F.max("close"), F.min("close")) - 1) * 100).alias("total_return"),

@@ -50,18 +50,18 @@ def search_transactions(ledger: DataFrame, account: int | None = 39990592, ticke
     """
     page = max(1, int(page)) if page is not None else 1
     size = min(100, max(10, int(page_size))) if page_size is not None else 50
-    cond = F.lit(True)
+    # plain conjuncts (a NULL comparison drops the row) so each reaches the Parquet scan
+    matches = ledger
     if not _blank(account):
-        cond = cond & (F.col("acct_num") == int(account))
+        matches = matches.where(F.col("acct_num") == int(account))
     if not _blank(ticker):
-        cond = cond & F.lower(F.col("ticker")).contains(str(ticker).lower())
+        matches = matches.where(F.lower(F.col("ticker")).contains(str(ticker).lower()))
     if not _blank(type_):
-        cond = cond & (F.col("transaction_type") == type_)
+        matches = matches.where(F.col("transaction_type") == type_)
     if not _blank(date_from):
-        cond = cond & (F.col("transaction_date") >= F.lit(str(date_from)).cast("date"))
+        matches = matches.where(F.col("transaction_date") >= F.lit(str(date_from)).cast("date"))
     if not _blank(date_to):
-        cond = cond & (F.col("transaction_date") <= F.lit(str(date_to)).cast("date"))
-    matches = ledger.where(F.coalesce(cond, F.lit(False)))
+        matches = matches.where(F.col("transaction_date") <= F.lit(str(date_to)).cast("date"))
     total = matches.select(F.count(F.lit(1))).scalar()
     rows = (matches.orderBy(F.col("transaction_date").desc(), F.col("id").desc())
             .offset((page - 1) * size).limit(size))

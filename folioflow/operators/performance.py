@@ -195,7 +195,8 @@ def month_end_holdings(ledger: DataFrame, prices: DataFrame, y0: int = 2023, y1:
     """Non-cash holdings of every account at each month end of y0..y1 with the
     latest close on or before the month end."""
     ends = month_ends(y0, y1)
-    held = month_end_positions(position_intervals(ledger), ends[0], ends[-1]).where(F.col("ticker") != CASH_TICKER)
+    rows = ledger.where(F.col("transaction_date") <= _d(ends[-1]))
+    held = month_end_positions(position_intervals(rows), ends[0], ends[-1]).where(F.col("ticker") != CASH_TICKER)
     px = asof_close(held.select("ticker", "month_end"), prices, key_col="month_end")
     return held.join(px, ["ticker", "month_end"], "left").select(
         "acct_num", "month_end", "ticker", "shares", F.col("close").alias("price"),
@@ -207,7 +208,7 @@ def monthly_performance(ledger: DataFrame, prices: DataFrame, y0: int = 2023, y1
     if not (2020 <= y0 <= y1 <= 2030):
         raise ValueError("years must satisfy 2020 <= y0 <= y1 <= 2030")
     ends = month_ends(y0 - 1, y1)[11:]  # the month end before y0-01, then each month of the range
-    iv = position_intervals(ledger)
+    iv = position_intervals(ledger.where(F.col("transaction_date") <= _d(ends[-1])))
     held = month_end_positions(iv, ends[0], ends[-1])
     px = asof_close(held.select("ticker", "month_end"), prices, key_col="month_end")
     vals = (held.join(px, ["ticker", "month_end"])

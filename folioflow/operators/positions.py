@@ -73,9 +73,13 @@ def daily_positions(ledger: DataFrame, prices: DataFrame,
     close, market_value).  ``start``/``end`` restrict the days inside the join;
     ``carry`` names interval columns passed through to each day."""
     carry = list(carry or [])
-    iv = (intervals if intervals is not None else position_intervals(ledger)).where(F.col("shares") != 0)
-    px = distinct_prices(prices)
     lo_bound, hi_bound = _date(start), _date(end)
+    if intervals is None:
+        # rows after the last day cannot change holdings up to it
+        rows = ledger if hi_bound is None else ledger.where(F.col("transaction_date") <= hi_bound)
+        intervals = position_intervals(rows)
+    iv = intervals.where(F.col("shares") != 0)
+    px = distinct_prices(prices)
     if lo_bound is not None:
         px = px.where(F.col("date") >= lo_bound)
     if hi_bound is not None:
