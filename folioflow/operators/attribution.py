@@ -97,7 +97,8 @@ def attribution_summary(security: DataFrame, start: dt.date | str = "2024-01-01"
 # Position returns shared by sector and time-series attribution
 
 
-def position_returns(ledger: DataFrame, prices: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+def position_returns(ledger: DataFrame, prices: DataFrame, start: dt.date | str, end: dt.date | str,
+                     intervals: DataFrame | None = None) -> DataFrame:
     """Daily positions in [start, end] with the ticker's return from its previous
     price date (r) and the position's value on that date (prev_mv, 0 if not held)."""
     s = _d(start)
@@ -109,7 +110,7 @@ def position_returns(ledger: DataFrame, prices: DataFrame, start: dt.date | str,
     tw = Window.partitionBy("ticker").orderBy("date")
     cal = px.select("ticker", "date", F.lag("date").over(tw).alias("p_prev"),
                     (ratio(F.col("close"), F.lag("close").over(tw)) - 1).alias("r"))
-    dp = daily_positions(ledger, prices, None, end).where(F.col("date") >= lo)
+    dp = daily_positions(ledger, prices, None, end, intervals=intervals).where(F.col("date") >= lo)
     pw = Window.partitionBy("acct_num", "ticker").orderBy("date")
     rows = (dp.join(cal, ["ticker", "date"])
             .withColumn("_h_prev", F.lag("date").over(pw))
@@ -121,11 +122,11 @@ def position_returns(ledger: DataFrame, prices: DataFrame, start: dt.date | str,
 
 def timeseries_attribution(ledger: DataFrame, prices: DataFrame, start: dt.date | str = "2024-01-01",
                            end: dt.date | str = "2024-12-31", benchmark: str = "SPY",
-                           selection_share: float = 0.6) -> DataFrame:
+                           selection_share: float = 0.6, intervals: DataFrame | None = None) -> DataFrame:
     """Per (acct_num, date): portfolio vs benchmark return in bps, split into
     selection and allocation with running totals."""
     s, e = _d(start), _d(end)
-    pr = position_returns(ledger, prices, start, end)
+    pr = position_returns(ledger, prices, start, end, intervals)
     port = pr.groupBy("acct_num", "date").agg(
         F.try_divide(F.sum(F.col("prev_mv") * F.col("r")), F.sum("prev_mv")).alias("_rp"),
         F.sum("prev_mv").alias("_den"))
@@ -159,10 +160,10 @@ def _benchmark_weights(sector_weights: DataFrame, benchmark: str) -> list[tuple[
 
 def sector_attribution(ledger: DataFrame, prices: DataFrame, sector_map: DataFrame, sector_weights: DataFrame,
                        start: dt.date | str = "2024-01-01", end: dt.date | str = "2024-12-31",
-                       benchmark: str = "SPY") -> DataFrame:
+                       benchmark: str = "SPY", intervals: DataFrame | None = None) -> DataFrame:
     """Brinson allocation, selection and interaction effects per (acct_num, sector)."""
     s, e = _d(start), _d(end)
-    pr = with_sector(position_returns(ledger, prices, start, end), sector_map)
+    pr = with_sector(position_returns(ledger, prices, start, end, intervals), sector_map)
     sec = pr.groupBy("acct_num", "date", "sector").agg(
         F.sum("market_value").alias("_mv"),
         F.sum(F.col("prev_mv") * F.col("r")).alias("_num"),

@@ -47,11 +47,11 @@ def worst_by(value: str, label: str = "ticker") -> Column:
 
 
 def return_contribution(ledger: DataFrame, prices: DataFrame, start: dt.date | str = "2024-01-01",
-                        end: dt.date | str = "2024-12-31") -> DataFrame:
+                        end: dt.date | str = "2024-12-31", intervals: DataFrame | None = None) -> DataFrame:
     """Per (acct_num, ticker): average weight, price range return, cost basis and
     contribution in dollars, basis points and percent of the account's total."""
     s, e = _d(start), _d(end)
-    h = (daily_positions(ledger, prices, start, end)
+    h = (daily_positions(ledger, prices, start, end, intervals=intervals)
          .where((F.col("shares") > 0) & (F.col("ticker") != CASH_TICKER)))
     px = distinct_prices(prices.where(F.col("date").between(s, e)))
     tw = Window.partitionBy("ticker").orderBy("date")
@@ -125,7 +125,7 @@ def dividend_adjusted_return(ledger: DataFrame, prices: DataFrame, positions: Da
                       adj.alias("adj_return"))
 
 
-def holding_runs(ledger: DataFrame, prices: DataFrame) -> DataFrame:
+def holding_runs(ledger: DataFrame, prices: DataFrame, intervals: DataFrame | None = None) -> DataFrame:
     """Holding intervals annotated with their price days and run structure.
 
     Shares change only at interval starts, so runs are found on intervals, never
@@ -135,7 +135,7 @@ def holding_runs(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     0 on the next price day, and ``in_flow``: the pair's amounts dated after the
     previous price day and on or before ``f``.
     """
-    iv = position_intervals(ledger)
+    iv = intervals if intervals is not None else position_intervals(ledger)
     first = price_day_lookup(iv.select("ticker", F.col("from_date").alias("k")), prices, "k", True, False, "f_")
     last = price_day_lookup(iv.select("ticker", F.col("to_date").alias("k")), prices, "k", False, True, "l_")
     ends = latest_price_per_ticker(prices).select("ticker", F.col("last_date").alias("_end"))
@@ -199,8 +199,9 @@ def position_cashflows(ledger: DataFrame, prices: DataFrame, runs: DataFrame | N
     """
     r = runs if runs is not None else holding_runs(ledger, prices)
     held = r.where(F.col("run_start").isNotNull())
-    days = daily_positions(ledger, prices, intervals=held,
-                           carry=["run_start", "f_date", "in_flow"])
+    days = daily_positions(ledger, prices, intervals=held.select(
+        "acct_num", "ticker", "from_date", "to_date", "shares", "run_start", "f_date", "in_flow"),
+        carry=["run_start", "f_date", "in_flow"])
     flow = (F.when(F.col("date") == F.col("run_start"), -(F.col("shares") * F.col("close")))
             .when(F.col("date") == F.col("f_date"), F.col("in_flow"))
             .otherwise(F.lit(0))).cast(VALUE)

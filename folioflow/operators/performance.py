@@ -191,24 +191,28 @@ def month_end_positions(intervals: DataFrame, first_end: dt.date, last_end: dt.d
             .select("acct_num", "ticker", "month_end", "shares"))
 
 
-def month_end_holdings(ledger: DataFrame, prices: DataFrame, y0: int = 2023, y1: int = 2024) -> DataFrame:
+def month_end_holdings(ledger: DataFrame, prices: DataFrame, y0: int = 2023, y1: int = 2024,
+                       intervals: DataFrame | None = None) -> DataFrame:
     """Non-cash holdings of every account at each month end of y0..y1 with the
     latest close on or before the month end."""
     ends = month_ends(y0, y1)
-    rows = ledger.where(F.col("transaction_date") <= _d(ends[-1]))
-    held = month_end_positions(position_intervals(rows), ends[0], ends[-1]).where(F.col("ticker") != CASH_TICKER)
+    if intervals is None:
+        intervals = position_intervals(ledger.where(F.col("transaction_date") <= _d(ends[-1])))
+    held = month_end_positions(intervals, ends[0], ends[-1]).where(F.col("ticker") != CASH_TICKER)
     px = asof_close(held.select("ticker", "month_end"), prices, key_col="month_end")
     return held.join(px, ["ticker", "month_end"], "left").select(
         "acct_num", "month_end", "ticker", "shares", F.col("close").alias("price"),
         value("shares", "close").alias("market_value"))
 
 
-def monthly_performance(ledger: DataFrame, prices: DataFrame, y0: int = 2023, y1: int = 2024) -> DataFrame:
+def monthly_performance(ledger: DataFrame, prices: DataFrame, y0: int = 2023, y1: int = 2024,
+                        intervals: DataFrame | None = None) -> DataFrame:
     """Month-by-month value, net cash flow and gain of every account over y0..y1."""
     if not (2020 <= y0 <= y1 <= 2030):
         raise ValueError("years must satisfy 2020 <= y0 <= y1 <= 2030")
     ends = month_ends(y0 - 1, y1)[11:]  # the month end before y0-01, then each month of the range
-    iv = position_intervals(ledger.where(F.col("transaction_date") <= _d(ends[-1])))
+    iv = intervals if intervals is not None else position_intervals(
+        ledger.where(F.col("transaction_date") <= _d(ends[-1])))
     held = month_end_positions(iv, ends[0], ends[-1])
     px = asof_close(held.select("ticker", "month_end"), prices, key_col="month_end")
     vals = (held.join(px, ["ticker", "month_end"])
@@ -295,11 +299,11 @@ def contribution_fixed_date_priced(ledger: DataFrame, prices: DataFrame, start:
 
 
 def holdings_analysis(ledger: DataFrame, prices: DataFrame, start: dt.date | str = "2023-01-01",
-                      end: dt.date | str = "2023-12-31") -> DataFrame:
+                      end: dt.date | str = "2023-12-31", intervals: DataFrame | None = None) -> DataFrame:
     """Per (acct_num, ticker): first and last held day in the period, value and
     price change, trading activity and total return."""
     s, e = _d(start), _d(end)
-    h = (daily_positions(ledger, prices, start, end)
+    h = (daily_positions(ledger, prices, start, end, intervals=intervals)
          .where((F.col("shares") > 0) & (F.col("ticker") != CASH_TICKER)))
     held = h.groupBy("acct_num", "ticker").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),

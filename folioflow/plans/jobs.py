@@ -21,10 +21,7 @@ from folioflow.operators import performance as Q
 from folioflow.operators import positions as P
 from folioflow.operators import prices as X
 from folioflow.operators import risk as R
-from folioflow.plans.storage import (
-    has_data, input_fingerprint, keyed_path, work_path, write_by_account, write_table,
-)
-from folioflow.session import stable_path
+from folioflow.plans.storage import has_data, keyed_path, shared_table, work_path, write_by_account, write_table
 from folioflow.sources import exports as EX
 from folioflow.sources import price_history as PH
 from folioflow.sources import uploads as U
@@ -50,14 +47,26 @@ def inception_date(spark: SparkSession, root: str) -> DataFrame:
     return L.inception_date(_t(spark, root, "ledger"))
 
 
+def positions_table(spark: SparkSession, root: str) -> DataFrame:
+    """The positions table (holding intervals of every account and ticker),
+    written partitioned by account once per ledger version and shared by every
+    report that needs held shares."""
+    return shared_table(spark, "positions", root, ["ledger"],
+                        lambda: P.position_intervals(_t(spark, root, "ledger")),
+                        by_account=True, order=["ticker", "from_date"])
+
+
 def position_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """Holding intervals, written as the positions table partitioned by account."""
-    iv = P.position_intervals(_t(spark, root, "ledger"))
-    return write_by_account(iv, "positions", order=["ticker", "from_date"])
+    return positions_table(spark, root)
 
 
 def daily_positions(spark: SparkSession, root: str) -> DataFrame:
-    return P.daily_positions(_t(spark, root, "ledger"), _t(spark, root, "prices"))
+    return P.daily_positions(_t(spark, root, "ledger"), _t(spark, root, "prices"),
+                             intervals=positions_table(spark, root))
+
+
+def _ledger_prices(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return _t(spark, root, "ledger"), _t(spark, root, "prices"), positions_table(spark, root)
 
 
 def current_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +78,8 @@ def holdings_as_of(spark: SparkSession, root: str, as_of: str = "2023-06-30") ->
 
 
 def holdings_analysis(spark: SparkSession, root: str, start: str = "2023-01-01", end: str = "2023-12-31") -> DataFrame:
-    return Q.holdings_analysis(_t(spark, root, "ledger"), _t(spark, root, "prices"), start, end)
+    ledger, prices, iv = _ledger_prices(spark, root)
+    return Q.holdings_analysis(ledger, prices, start, end, intervals=iv)
 
 
 def latest_price_per_ticker(spark: SparkSession, root: str) -> DataFrame:
@@ -93,33 +103,38 @@ def price_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def month_end_holdings(spark: SparkSession, root: str, y0: int = 2023, y1: int = 2024) -> DataFrame:
-    return Q.month_end_holdings(_t(spark, root, "ledger"), _t(spark, root, "prices"), y0, y1)
+    ledger, prices, iv = _ledger_prices(spark, root)
+    return Q.month_end_holdings(ledger, prices, y0, y1, intervals=iv)
 
 
 def sum_distinct_market_value(spark: SparkSession, root: str) -> DataFrame:
-    dp = P.daily_positions(_t(spark, root, "ledger"), _t(spark, root, "prices"))
-    return Q.sum_distinct_market_value(dp)
+    return Q.sum_distinct_market_value(daily_positions(spark, root))
 
 
 # ---------------------------------------------------------------------------
 # Performance
 
 
+def _positions_in(spark: SparkSession, root: str, start: str | None, end: str | None) -> DataFrame:
+    ledger, prices, iv = _ledger_prices(spark, root)
+    return P.daily_positions(ledger, prices, start, end, intervals=iv)
+
+
 def performance_base_table(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
     """The benchmark-independent part of daily performance for one period, kept as
     a table per input version: reports on the same inputs and period read it
     instead of recomputing positions."""
-    key = input_fingerprint(spark, root, ["ledger", "prices"])
-    path = f"{stable_path(spark, 'performance_base')}/{key}/start={start}/end={end}"
-    if not has_data(spark, path):
-        base = Q.performance_base(_t(spark, root, "ledger"), _t(spark, root, "prices"), start, end)
-        base.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    def build():
+        return Q.performance_base(_t(spark, root, "ledger"), _t(spark, root, "prices"), start, end,
+                                  positions=_positions_in(spark, root, start, end))
+    return shared_table(spark, "performance_base", root, ["ledger", "prices"], build,
+                        params=f"start={start}/end={end}")
 
 
 def performance_table(spark: SparkSession, root: str, start: str, end: str, benchmark: str) -> DataFrame:
     """Daily performance, written as a table partitioned by account."""
-    perf = Q.daily_performance(_t(spark, root, "ledger"), _t(spark, root, "prices"), start, end, benchmark)
+    perf = Q.daily_performance(_t(spark, root, "ledger"), _t(spark, root, "prices"), start, end, benchmark,
+                               positions=_positions_in(spark, root, start, end))
     return write_by_account(perf, "daily_performance", order=["date"])
 
 
@@ -137,7 +152,8 @@ def month_detail(spark: SparkSession, root: str, month: str = "2024-03") -> Data
 
 
 def monthly_performance(spark: SparkSession, root: str, y0: int = 2023, y1: int = 2024) -> DataFrame:
-    return Q.monthly_performance(_t(spark, root, "ledger"), _t(spark, root, "prices"), y0, y1)
+    ledger, prices, iv = _ledger_prices(spark, root)
+    return Q.monthly_performance(ledger, prices, y0, y1, intervals=iv)
 
 
 def contribution_fixed_date(spark: SparkSession, root: str, start: str = "2024-01-01",
@@ -164,7 +180,8 @@ def dividend_income_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def return_contribution(spark: SparkSession, root: str, start: str = "2024-01-01",
                         end: str = "2024-12-31") -> DataFrame:
-    return C.return_contribution(_t(spark, root, "ledger"), _t(spark, root, "prices"), start, end)
+    ledger, prices, iv = _ledger_prices(spark, root)
+    return C.return_contribution(ledger, prices, start, end, intervals=iv)
 
 
 def contribution_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -180,15 +197,27 @@ def contribution_by_sector(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dividend_adjusted_return(spark: SparkSession, root: str) -> DataFrame:
-    return C.dividend_adjusted_return(_t(spark, root, "ledger"), _t(spark, root, "prices"))
+    return C.dividend_adjusted_return(_t(spark, root, "ledger"), _t(spark, root, "prices"),
+                                      positions=daily_positions(spark, root))
+
+
+def holding_runs_table(spark: SparkSession, root: str) -> DataFrame:
+    """Holding intervals with their runs and flows, kept once per input version
+    for the cash-flow and return-rate reports."""
+    def build():
+        ledger, prices, iv = _ledger_prices(spark, root)
+        return C.holding_runs(ledger, prices, intervals=iv)
+    return shared_table(spark, "holding_runs", root, ["ledger", "prices"], build)
 
 
 def position_cashflows(spark: SparkSession, root: str) -> DataFrame:
-    return C.position_cashflows(_t(spark, root, "ledger"), _t(spark, root, "prices"))
+    return C.position_cashflows(_t(spark, root, "ledger"), _t(spark, root, "prices"),
+                                runs=holding_runs_table(spark, root))
 
 
 def money_weighted_return(spark: SparkSession, root: str) -> DataFrame:
-    return C.money_weighted_return(_t(spark, root, "ledger"), _t(spark, root, "prices"))
+    return C.money_weighted_return(_t(spark, root, "ledger"), _t(spark, root, "prices"),
+                                   runs=holding_runs_table(spark, root))
 
 
 def account_money_weighted_return(spark: SparkSession, root: str) -> DataFrame:
@@ -211,8 +240,9 @@ def attribution_summary(spark: SparkSession, root: str, start: str = "2024-01-01
 
 def sector_attribution(spark: SparkSession, root: str, start: str = "2024-01-01", end: str = "2024-12-31",
                        benchmark: str = "SPY") -> DataFrame:
-    return A.sector_attribution(_t(spark, root, "ledger"), _t(spark, root, "prices"), _t(spark, root, "sector_map"),
-                                _t(spark, root, "sector_weights"), start, end, benchmark)
+    ledger, prices, iv = _ledger_prices(spark, root)
+    return A.sector_attribution(ledger, prices, _t(spark, root, "sector_map"), _t(spark, root, "sector_weights"),
+                                start, end, benchmark, intervals=iv)
 
 
 def effect_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -221,8 +251,8 @@ def effect_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def timeseries_attribution(spark: SparkSession, root: str, start: str = "2024-01-01", end: str = "2024-12-31",
                            benchmark: str = "SPY", selection_share: float = 0.6) -> DataFrame:
-    return A.timeseries_attribution(_t(spark, root, "ledger"), _t(spark, root, "prices"), start, end, benchmark,
-                                    selection_share)
+    ledger, prices, iv = _ledger_prices(spark, root)
+    return A.timeseries_attribution(ledger, prices, start, end, benchmark, selection_share, intervals=iv)
 
 
 def classify_sector(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,15 @@ from pyspark.sql import functions as F
 from folioflow import __version__
 from folioflow.session import local_path, stable_path, work_path, write_table
 
+def _account_layout(df: DataFrame, buckets: int | None, order: list[str] | None) -> DataFrame:
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("acct_num"), F.lit(buckets)).cast("int")
+    return (df.withColumn("acct_bucket", bucket)
+            .repartition(buckets, "acct_bucket")
+            .sortWithinPartitions("acct_num", *(order or [])))
+
+
 def write_by_account(df: DataFrame, name: str, buckets: int | None = None,
                      order: list[str] | None = None) -> DataFrame:
     """Write ``df`` partitioned by account: rows are hash-partitioned on acct_num
@@ -21,12 +31,8 @@ def write_by_account(df: DataFrame, name: str, buckets: int | None = None,
     one account touches one folder and skips row groups by min/max; the file
     count does not grow with the number of accounts."""
     spark = df.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = work_path(spark, name)
-    bucket = F.pmod(F.xxhash64("acct_num"), F.lit(buckets)).cast("int")
-    laid = (df.withColumn("acct_bucket", bucket)
-            .repartition(buckets, "acct_bucket")
-            .sortWithinPartitions("acct_num", *(order or [])))
+    laid = _account_layout(df, buckets, order)
     laid.write.mode("errorifexists").partitionBy("acct_bucket").parquet(path)
     schema = laid.schema
     return spark.read.schema(schema).parquet(path).select(*df.columns)
@@ -88,3 +94,32 @@ def has_data(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = ["write_by_account", "write_table", "keyed_path", "has_data", "local_path", "work_path"]
+
+
+def shared_table(spark: SparkSession, name: str, root: str, inputs: list[str], build, params: str = "",
+                 by_account: bool = False, order: list[str] | None = None) -> DataFrame:
+    """A derived table kept once per version of its input tables.
+
+    The first job that needs it builds and writes it to a private folder, then
+    renames that folder into place (atomic on HDFS-like stores); a job that loses
+    the race reads the winner's table.  Later jobs on the same inputs read it.
+    """
+    key = input_fingerprint(spark, root, inputs)
+    path = f"{stable_path(spark, name)}/{key}{('/' + params) if params else ''}"
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(conf)
+    if not fs.exists(target):
+        df = build()
+        tmp = f"{path}.tmp-{uuid.uuid4().hex}"
+        if by_account:
+            _account_layout(df, None, order).write.partitionBy("acct_bucket").parquet(tmp)
+        else:
+            df.write.parquet(tmp)
+        fs.mkdirs(target.getParent())
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(tmp), target) and not fs.exists(target):
+            raise RuntimeError(f"could not publish {path}")
+    # Parquet keeps the column types; only the bucket folder column is inferred
+    out = spark.read.parquet(path)
+    return out.drop("acct_bucket") if by_account else out
