@@ -60,13 +60,21 @@ def position_intervals(spark: SparkSession, root: str) -> DataFrame:
     return positions_table(spark, root)
 
 
+def clustered_positions(spark: SparkSession, root: str) -> DataFrame:
+    """The positions table hash-clustered on (account, ticker): expanding
+    intervals to days costs more for long holdings, and hashing the pairs spreads
+    that work evenly; later per-position windows reuse the clustering."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return positions_table(spark, root).repartition(n, "acct_num", "ticker")
+
+
 def daily_positions(spark: SparkSession, root: str) -> DataFrame:
     return P.daily_positions(_t(spark, root, "ledger"), _t(spark, root, "prices"),
-                             intervals=positions_table(spark, root))
+                             intervals=clustered_positions(spark, root))
 
 
 def _ledger_prices(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return _t(spark, root, "ledger"), _t(spark, root, "prices"), positions_table(spark, root)
+    return _t(spark, root, "ledger"), _t(spark, root, "prices"), clustered_positions(spark, root)
 
 
 def current_positions(spark: SparkSession, root: str) -> DataFrame:

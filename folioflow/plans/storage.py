@@ -15,21 +15,27 @@ from folioflow import __version__
 from folioflow.session import local_path, stable_path, work_path, write_table
 
 def _account_layout(df: DataFrame, buckets: int | None, order: list[str] | None) -> DataFrame:
+    """Rows with their account bucket, range-partitioned on (bucket, account,
+    order keys): the sampled ranges split a hot account over many writer tasks
+    (and files), while each task covers only one or a few buckets."""
     spark = df.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or n
     bucket = F.pmod(F.xxhash64("acct_num"), F.lit(buckets)).cast("int")
+    keys = ["acct_bucket", "acct_num", *(order or [])]
     return (df.withColumn("acct_bucket", bucket)
-            .repartition(buckets, "acct_bucket")
-            .sortWithinPartitions("acct_num", *(order or [])))
+            .repartitionByRange(n, *keys)
+            .sortWithinPartitions(*keys))
 
 
 def write_by_account(df: DataFrame, name: str, buckets: int | None = None,
                      order: list[str] | None = None) -> DataFrame:
-    """Write ``df`` partitioned by account: rows are hash-partitioned on acct_num
-    into ``buckets`` folders (default: the session's shuffle partitions, which
-    are sized to the data) and sorted by account inside each file, so a reader of
-    one account touches one folder and skips row groups by min/max; the file
-    count does not grow with the number of accounts."""
+    """Write ``df`` partitioned by account: rows go to ``buckets`` folders by a
+    hash of acct_num (default: the session's shuffle partitions, which are sized
+    to the data) and are sorted by account inside each file, so a reader of one
+    account touches one folder and skips row groups by min/max; the folder count
+    does not grow with the number of accounts, and a hot account is spread over
+    several files."""
     spark = df.sparkSession
     path = work_path(spark, name)
     laid = _account_layout(df, buckets, order)
