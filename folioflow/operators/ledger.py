@@ -245,3 +245,33 @@ def sort_mixed_values(df: DataFrame, column: str, tie_breakers: list[str]) -> Da
     order = [f"_k{i}" for i in range(4)] + tie_breakers
     out = with_sequence(keyed, order, name="position")
     return out.drop(*[f"_k{i}" for i in range(4)]).orderBy("position")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+LEDGER_QUALITY_REPORT_SQL = """
+WITH px AS (SELECT DISTINCT ticker, date FROM prices),
+unp AS (SELECT l.acct_num, COUNT(*) AS n FROM ledger l
+        WHERE l.ticker IS NOT NULL AND trim(l.ticker) <> '' AND l.shares IS NOT NULL AND l.shares <> 0
+          AND NOT EXISTS (SELECT 1 FROM px WHERE px.ticker = l.ticker AND px.date = l.transaction_date)
+        GROUP BY ALL),
+grp AS (SELECT acct_num, COUNT(*) AS g FROM (SELECT DISTINCT acct_num, transaction_date, ticker, transaction_type,
+        shares, price, amount FROM ledger) GROUP BY ALL),
+sh AS (SELECT acct_num, COUNT(*) FILTER (WHERE s < 0) AS short_positions FROM
+       (SELECT acct_num, ticker, SUM(COALESCE(shares, 0)) AS s FROM ledger
+        WHERE ticker IS NOT NULL AND trim(ticker) <> '' GROUP BY ALL) GROUP BY ALL),
+base AS (SELECT acct_num, COUNT(*) AS rows,
+        COUNT(*) FILTER (WHERE transaction_type NOT IN ('Buy', 'Sell', 'Dividend', 'Cash Dividend', 'Qualified Dividend',
+                          'Reinvest Dividend', 'Interest', 'MoneyLink Transfer')) AS odd_types,
+        COUNT(*) FILTER (WHERE (ticker IS NULL OR trim(ticker) = '') AND transaction_type <> 'MoneyLink Transfer') AS blank_ticker,
+        COUNT(*) FILTER (WHERE shares IS NULL OR amount IS NULL OR (transaction_type IN ('Buy', 'Sell') AND price IS NULL)) AS null_values
+      FROM ledger GROUP BY ALL)
+SELECT base.acct_num, rows, rows - grp.g AS extra_copies, odd_types, blank_ticker, null_values,
+       COALESCE(unp.n, 0) AS unpriced, COALESCE(sh.short_positions, 0) AS short_positions
+FROM base JOIN grp USING (acct_num) LEFT JOIN unp USING (acct_num) LEFT JOIN sh USING (acct_num)
+"""
+
+TRANSACTION_BY_ID_SQL = """
+SELECT r.id AS requested_id, l.id IS NOT NULL AS found, l.acct_num, l.transaction_date, l.ticker,
+       l.transaction_type, l.shares, l.price, l.amount
+FROM (SELECT DISTINCT id FROM ledger_changes WHERE id IS NOT NULL) r LEFT JOIN ledger l ON l.id = r.id
+"""

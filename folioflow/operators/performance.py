@@ -569,3 +569,39 @@ SELECT acct_num, ticker, beg_value, end_value, net_cash_flow, gain_loss, total_b
        beg_price, end_price
 FROM c WHERE beg_value <> 0 AND ticker <> ''
 """
+
+HOLDINGS_ANALYSIS_SQL = """
+WITH dp AS (""" + DAILY_POSITIONS_SQL + """),
+h AS (SELECT * FROM dp WHERE date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31' AND shares > 0 AND ticker <> 'CASHX'),
+f AS (SELECT acct_num, ticker, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(DISTINCT date) AS days_held
+      FROM h GROUP BY ALL),
+s AS (SELECT f.*, a.shares AS start_shares, a.close AS start_price, a.market_value AS start_value,
+             b.shares AS end_shares, b.close AS end_price, b.market_value AS end_value
+      FROM f JOIN h a ON a.acct_num = f.acct_num AND a.ticker = f.ticker AND a.date = f.first_date
+             JOIN h b ON b.acct_num = f.acct_num AND b.ticker = f.ticker AND b.date = f.last_date),
+t AS (SELECT acct_num, ticker, COUNT(*) AS trades,
+        SUM(CASE WHEN shares > 0 THEN shares ELSE 0 END) AS bought,
+        SUM(CASE WHEN shares < 0 THEN -shares ELSE 0 END) AS sold,
+        SUM(CASE WHEN shares > 0 THEN ABS(COALESCE(amount, 0)) ELSE 0 END) AS invested,
+        SUM(CASE WHEN shares < 0 THEN ABS(COALESCE(amount, 0)) ELSE 0 END) AS received,
+        AVG(CASE WHEN shares > 0 THEN price END) AS avg_buy_price,
+        AVG(CASE WHEN shares < 0 THEN price END) AS avg_sell_price
+      FROM ledger WHERE transaction_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31' AND ticker IS NOT NULL
+      GROUP BY ALL)
+SELECT s.acct_num, s.ticker, first_date, last_date, days_held, start_shares, start_price, start_value,
+       end_shares, end_price, end_value,
+       CAST(end_shares - start_shares AS DECIMAL(38,3)) AS shares_change,
+       CAST(end_value - start_value AS DECIMAL(38,5)) AS value_change,
+       CASE WHEN start_value > 0 THEN CAST(end_value - start_value AS DOUBLE) / CAST(start_value AS DOUBLE) * 100 ELSE 0 END AS value_change_pct,
+       CAST(end_price - start_price AS DECIMAL(18,2)) AS price_change,
+       CASE WHEN start_price > 0 THEN CAST(end_price - start_price AS DOUBLE) / CAST(start_price AS DOUBLE) * 100 ELSE 0 END AS price_change_pct,
+       COALESCE(trades, 0) AS trades, CAST(COALESCE(bought, 0) AS DECIMAL(38,3)) AS bought,
+       CAST(COALESCE(sold, 0) AS DECIMAL(38,3)) AS sold, CAST(COALESCE(invested, 0) AS DECIMAL(38,2)) AS invested,
+       CAST(COALESCE(received, 0) AS DECIMAL(38,2)) AS received,
+       COALESCE(CAST(avg_buy_price AS DOUBLE), 0) AS avg_buy_price, COALESCE(CAST(avg_sell_price AS DOUBLE), 0) AS avg_sell_price,
+       CAST(COALESCE(received, 0) - COALESCE(invested, 0) AS DECIMAL(38,2)) AS net_cash_flow,
+       CAST(end_value - start_value + COALESCE(received, 0) - COALESCE(invested, 0) AS DECIMAL(38,5)) AS total_return,
+       CASE WHEN start_value > 0 THEN CAST(end_value - start_value + COALESCE(received, 0) - COALESCE(invested, 0) AS DOUBLE)
+            / CAST(start_value AS DOUBLE) * 100 ELSE 0 END AS total_return_pct
+FROM s LEFT JOIN t USING (acct_num, ticker)
+"""

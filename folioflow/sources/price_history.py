@@ -63,3 +63,23 @@ def merge_price_history(prices: DataFrame, loaded: DataFrame) -> DataFrame:
     new = loaded.select("ticker", "date", F.col("close").alias("_new"))
     return (base.join(new, ["ticker", "date"], "full_outer")
             .select("ticker", "date", F.coalesce("_new", "close").alias("close")))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+LOAD_PRICE_HISTORY_SQL = """
+WITH parsed AS (SELECT fetch_id, ticker, fetched_at, TRY(json(body)) AS doc FROM price_history),
+usable AS (SELECT * FROM parsed WHERE doc IS NOT NULL AND json_type(doc, '$.data') = 'ARRAY'),
+days AS (SELECT fetch_id, ticker, fetched_at, unnest(json_extract(doc, '$.data[*]')) AS r FROM usable),
+typed AS (SELECT fetch_id, ticker, fetched_at,
+            TRY_STRPTIME(json_extract_string(r, '$.date'), '%Y-%m-%d')::DATE AS date,
+            ROUND(TRY_CAST(json_extract_string(r, '$.open') AS DECIMAL(38,10)), 2)::DECIMAL(18,2) AS open,
+            ROUND(TRY_CAST(json_extract_string(r, '$.high') AS DECIMAL(38,10)), 2)::DECIMAL(18,2) AS high,
+            ROUND(TRY_CAST(json_extract_string(r, '$.low') AS DECIMAL(38,10)), 2)::DECIMAL(18,2) AS low,
+            ROUND(TRY_CAST(json_extract_string(r, '$.close') AS DECIMAL(38,10)), 2)::DECIMAL(18,2) AS close,
+            TRY_CAST(TRY_CAST(json_extract_string(r, '$.volume') AS DECIMAL(38,10)) AS BIGINT) AS volume
+          FROM days)
+SELECT ticker, date, arg_max(open, (fetched_at, fetch_id)) AS open, arg_max(high, (fetched_at, fetch_id)) AS high,
+       arg_max(low, (fetched_at, fetch_id)) AS low, arg_max(close, (fetched_at, fetch_id)) AS close,
+       arg_max(volume, (fetched_at, fetch_id)) AS volume, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id
+FROM typed WHERE date IS NOT NULL AND close IS NOT NULL GROUP BY ticker, date
+"""

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["ledger", "prices", "sector_map", "sector_weights", "ledger_upload", "ledger_changes",
@@ -28,7 +29,7 @@ def run_sql(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -36,8 +37,10 @@ def _norm(v):
         return float(v)
     if isinstance(v, pd.Timestamp):
         return v.date() if v.hour == 0 and v.minute == 0 and v.second == 0 else v.to_pydatetime()
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(v.tolist())
+    if isinstance(v, np.generic):
+        return v.item()
     if isinstance(v, list):
         return tuple(v)
     return v

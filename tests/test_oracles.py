@@ -7,6 +7,8 @@ from folioflow.operators import contribution as C
 from folioflow.operators import performance as Q
 from folioflow.operators import positions as P
 from folioflow.operators import prices as X
+from folioflow.operators import ledger as L
+from folioflow.sources import price_history as PH
 from folioflow.sources.tables import read_table
 from tests.oracle import assert_same
 
@@ -57,6 +59,14 @@ CASES = {
     "sector_attribution": (lambda t: A.sector_attribution(t("ledger"), t("prices"), t("sector_map"),
                                                           t("sector_weights")),
                            A.SECTOR_ATTRIBUTION_SQL, ["acct_num", "sector"]),
+    "holdings_analysis": (lambda t: Q.holdings_analysis(t("ledger"), t("prices")), Q.HOLDINGS_ANALYSIS_SQL,
+                          ["acct_num", "ticker"]),
+    "ledger_quality_report": (lambda t: L.ledger_quality_report(t("ledger"), X.unpriced_trades(t("ledger"), t("prices"))),
+                              L.LEDGER_QUALITY_REPORT_SQL, ["acct_num"]),
+    "transaction_by_id": (lambda t: L.transaction_by_id(t("ledger"), t("ledger_changes")), L.TRANSACTION_BY_ID_SQL,
+                          ["requested_id"]),
+    "load_price_history": (lambda t: PH.load_price_history(t("price_history")), PH.LOAD_PRICE_HISTORY_SQL,
+                           ["ticker", "date"]),
     "classify_sector": (lambda t: A.classify_sector(t("ledger"), t("sector_map")), A.CLASSIFY_SECTOR_SQL, ["ticker"]),
 }
 
