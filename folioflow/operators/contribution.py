@@ -251,13 +251,16 @@ def account_money_weighted_return(performance: DataFrame) -> DataFrame:
             .withColumn("_d0", F.min("date").over(w)).withColumn("_dn", F.max("date").over(w))
             .withColumn("_n", F.count(F.lit(1)).over(w))
             .where(F.col("_n") >= 2))
-    flow = (F.when(F.col("date") == F.col("_d0"), -F.col("total_value"))
-            .when(F.col("date") == F.col("_dn"), F.col("total_value") - F.col("external_cf"))
-            .otherwise(-F.col("external_cf")))
+    # branches in double: a CASE over DECIMAL(38,5) and DECIMAL(38,2) would be
+    # coerced to a common 38-digit type with scale 2 and round the values
+    total, ext = F.col("total_value").cast("double"), F.col("external_cf").cast("double")
+    flow = (F.when(F.col("date") == F.col("_d0"), -total)
+            .when(F.col("date") == F.col("_dn"), total - ext)
+            .otherwise(-ext))
     t = F.datediff("date", "_d0") / 365.0
     per = (perf.groupBy("acct_num").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-        F.array_sort(F.collect_list(F.struct(t.alias("t"), flow.cast("double").alias("c")))).alias("_s")))
+        F.array_sort(F.collect_list(F.struct(t.alias("t"), flow.alias("c")))).alias("_s")))
     rate = irr_column(F.transform("_s", lambda x: x["t"]), F.transform("_s", lambda x: x["c"]), -0.99, 10.0)
     return spread_for_solving(per, ["acct_num"]).select("acct_num", "first_date", "last_date", rate.alias("rate"))
 

@@ -106,8 +106,11 @@ def resolve_changes(ledger: DataFrame, changes: DataFrame, next_id: int | None =
     req = _classified_requests(ledger, changes, next_id)
     valid = req.where(~F.col("_invalid") & F.col("_target").isNotNull())
     # when each id comes into existence: ledger rows always existed, inserts at their change
+    # only ids that updates and deletes name need an existence check
+    named = valid.where(F.col("op").isin("U", "D")).select(F.col("_target").alias("id")).distinct()
+    existing = ledger.select("id").join(named, "id", "left_semi")
     born = (valid.where(F.col("op") == "I").select(F.col("_target").alias("_id"), F.col("change_id").alias("_born"))
-            .unionByName(ledger.select(F.col("id").alias("_id"), F.lit(None).cast("long").alias("_born"))))
+            .unionByName(existing.select(F.col("id").alias("_id"), F.lit(None).cast("long").alias("_born"))))
     born = (born.groupBy("_id").agg(F.min(F.coalesce("_born", F.lit(-(2 ** 62)))).alias("_born"))
             .withColumnRenamed("_id", "_target"))
     acts = valid.where(F.col("op").isin("U", "D")).join(born, "_target", "left")
