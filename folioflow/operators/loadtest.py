@@ -19,10 +19,11 @@ BUCKET_SECONDS = 0.001
 
 
 def event_time(c: str = "timestamp") -> Column:
-    """Parse 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DDTHH:MM:SSZ' as UTC."""
+    """Parse 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DDTHH:MM:SSZ' as UTC, whatever the
+    session time zone (the zone is part of the parsed text)."""
     v = F.col(c)
-    return F.coalesce(F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss")),
-                      F.try_to_timestamp(v, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")))
+    return F.coalesce(F.try_to_timestamp(F.concat(v, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
+                      F.try_to_timestamp(v, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
 
 
 def value_at_rank(df: DataFrame, keys: list[str], value: str, rank: str) -> DataFrame:
