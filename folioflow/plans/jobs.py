@@ -325,9 +325,12 @@ def growth_of_value(spark: SparkSession, root: str, amount: float = 10000.0) ->
 
 
 def account_risk_dashboard(spark: SparkSession, root: str, risk_free: float = 0.0) -> DataFrame:
+    """One row per account; the daily performance view feeds six metrics, so it
+    is written once for the job instead of being derived in each of them."""
     ledger = _t(spark, root, "ledger")
+    perf = write_table(_risk_perf(spark, root), "risk_performance")
     return R.account_risk_dashboard(L.account_list(ledger), L.inception_date(ledger),
-                                    current_positions(spark, root), _risk_perf(spark, root), risk_free)
+                                    current_positions(spark, root), perf, risk_free)
 
 
 # ---------------------------------------------------------------------------
