@@ -1,5 +1,7 @@
 """Every query with reference SQL equals it on the small data set."""
 
+import os
+
 import pytest
 
 from folioflow.operators import attribution as A
@@ -76,3 +78,18 @@ def test_matches_reference_sql(spark, small, name):
     build, sql, key = CASES[name]
     n = assert_same(build(lambda t: read_table(spark, small, t)), sql, small, key)
     assert n >= 0
+
+
+# queries whose reference SQL stays quick on the larger table copy with nulls,
+# repeated rows and repeated keys
+ODD = ["position_intervals", "trade_price_asof", "latest_price_per_ticker", "benchmark_daily_returns", "price_gaps",
+       "unpriced_trades", "current_positions", "holdings_as_of", "asset_performance", "contribution_fixed_date",
+       "contribution_fixed_date_priced", "daily_cash_balance", "dividend_income_by_month", "classify_sector",
+       "ledger_quality_report", "transaction_by_id", "load_price_history", "month_end_holdings"]
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_matches_reference_sql_on_odd_rows(spark, name):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    build, sql, key = CASES[name]
+    assert_same(build(lambda t: read_table(spark, odd, t)), sql, odd, key)
