@@ -129,63 +129,59 @@ def holding_runs(ledger: DataFrame, prices: DataFrame, intervals: DataFrame | No
     """Holding intervals annotated with their price days and run structure.
 
     Shares change only at interval starts, so runs are found on intervals, never
-    on day rows.  Per interval: ``f``/``l`` its first and last price day (with
-    calendar positions), ``run_start`` for nonzero intervals with price days,
-    ``close_day`` when the run ends after this interval with the position back to
-    0 on the next price day, and ``in_flow``: the pair's amounts dated after the
-    previous price day and on or before ``f``.
+    on day rows.  Per interval: ``f_*`` its first price day (date, close,
+    calendar position) and ``l_ord`` its last; ``run_start`` for nonzero
+    intervals with price days; ``close_day`` when the run ends after this
+    interval with the position back to 0 on the next price day; ``in_flow``, the
+    pair's amounts dated after the previous price day and on or before ``f``,
+    and ``close_flow``, those of the closing day.
+
+    Intervals tile time, so an interval's last price day is the one before the
+    next interval's first, and every ledger day's amount lands on the first
+    price day of its own interval or of the next interval that has one: one
+    as-of lookup and windows per position cover everything.
     """
-    iv = intervals if intervals is not None else position_intervals(ledger)
+    iv = intervals if intervals is not None else position_intervals(ledger, with_amounts=True)
+    if "day_amount" not in iv.columns:
+        iv = position_intervals(ledger, with_amounts=True)
     first = price_day_lookup(iv.select("ticker", F.col("from_date").alias("k")), prices, "k", True, False, "f_")
-    last = price_day_lookup(iv.select("ticker", F.col("to_date").alias("k")), prices, "k", False, True, "l_")
-    ends = latest_price_per_ticker(prices).select("ticker", F.col("last_date").alias("_end"))
+    days = latest_price_per_ticker(prices).select("ticker", "price_days")
     iv = (iv.join(first.withColumnRenamed("k", "from_date"), ["ticker", "from_date"], "left")
-          .join(last.withColumnRenamed("k", "to_date"), ["ticker", "to_date"], "left")
-          .join(ends, "ticker", "left"))
-    # an open interval runs to the ticker's last price day
-    last_ord = F.when(F.col("to_date").isNull(), F.lit(None)).otherwise(F.col("l_ord"))
-    iv = iv.withColumn("_l_ord", last_ord)
-    tail = price_day_lookup(iv.where(F.col("to_date").isNull()).select("ticker", F.col("_end").alias("k")),
-                            prices, "k", False, False, "t_")
-    iv = (iv.join(tail.withColumnRenamed("k", "_end"), ["ticker", "_end"], "left")
-          .withColumn("l_date", F.coalesce(F.when(F.col("to_date").isNotNull(), F.col("l_date")), F.col("t_date")))
-          .withColumn("l_ord", F.coalesce(F.col("_l_ord"), F.col("t_ord"))))
-    priced = F.col("f_ord").isNotNull() & F.col("l_ord").isNotNull() & (F.col("f_ord") <= F.col("l_ord"))
-    nonzero = F.col("shares") != 0
-    iv = iv.withColumn("_priced", priced).withColumn("_nz", nonzero)
+          .join(days, "ticker", "left"))
     w = Window.partitionBy("acct_num", "ticker").orderBy("from_date")
+    next_first = F.lead("f_ord").over(w)
+    l_ord = F.when(F.col("to_date").isNull(), F.col("price_days")).otherwise(
+        F.coalesce(next_first - 1, F.col("price_days")))
+    iv = iv.withColumn("l_ord", l_ord.cast("int"))
+    priced = F.col("f_ord").isNotNull() & (F.col("f_ord") <= F.col("l_ord"))
+    bucket = Window.partitionBy("acct_num", "ticker", "f_date")
+    iv = (iv.withColumn("_priced", F.coalesce(priced, F.lit(False)))
+          .withColumn("_nz", F.col("shares") != 0)
+          .withColumn("in_flow", F.when(F.col("f_date").isNotNull(),
+                                        F.sum("day_amount").over(bucket)).cast(VALUE)))
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # "the next priced interval": a running frame over the reversed order
     after = (Window.partitionBy("acct_num", "ticker").orderBy(F.col("from_date").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
-    prev_nz = F.last(F.when(F.col("_priced"), F.col("_nz")), ignorenulls=True).over(before)
-    starts = F.col("_priced") & F.col("_nz") & ~F.coalesce(prev_nz, F.lit(False))
-    iv = iv.withColumn("_start", starts)
+    on_priced = lambda c: F.when(F.col("_priced"), F.col(c))
+    prev_nz = F.last(on_priced("_nz"), ignorenulls=True).over(before)
+    iv = iv.withColumn("_start", F.col("_priced") & F.col("_nz") & ~F.coalesce(prev_nz, F.lit(False)))
     iv = (iv.withColumn("run_start", F.last(F.when(F.col("_start"), F.col("f_date")), ignorenulls=True).over(upto))
           .withColumn("run_ord", F.last(F.when(F.col("_start"), F.col("f_ord")), ignorenulls=True).over(upto))
-          .withColumn("_next_nz", F.last(F.when(F.col("_priced"), F.col("_nz")), ignorenulls=True).over(after))
-          .withColumn("_next_f", F.last(F.when(F.col("_priced"), F.col("f_date")), ignorenulls=True).over(after))
-          .withColumn("_next_ord", F.last(F.when(F.col("_priced"), F.col("f_ord")), ignorenulls=True).over(after)))
+          .withColumn("_next_nz", F.last(on_priced("_nz"), ignorenulls=True).over(after))
+          .withColumn("_next_f", F.last(on_priced("f_date"), ignorenulls=True).over(after))
+          .withColumn("_next_ord", F.last(on_priced("f_ord"), ignorenulls=True).over(after))
+          .withColumn("_next_in", F.last(on_priced("in_flow"), ignorenulls=True).over(after)))
     in_run = F.col("_priced") & F.col("_nz")
     closes = in_run & (F.col("_next_nz") == F.lit(False))
-    iv = (iv.withColumn("run_start", F.when(in_run, F.col("run_start")))
-          .withColumn("close_day", F.when(closes, F.col("_next_f")))
-          .withColumn("close_ord", F.when(closes, F.col("_next_ord"))))
-    # ledger amounts, each assigned to the first price day on or after its date
-    t = daily_trades(ledger).select("acct_num", "ticker", "date", "day_amount")
-    bucket = price_day_lookup(t.select("ticker", "date"), prices, "date", True, False, "b_")
-    flows = (t.join(bucket, ["ticker", "date"]).where(F.col("b_date").isNotNull())
-             .groupBy("acct_num", "ticker", F.col("b_date").alias("_day"))
-             .agg(F.sum("day_amount").cast(VALUE).alias("_amt")))
-    in_flow = flows.select("acct_num", "ticker", F.col("_day").alias("f_date"), F.col("_amt").alias("in_flow"))
-    out_flow = flows.select("acct_num", "ticker", F.col("_day").alias("close_day"), F.col("_amt").alias("close_flow"))
-    return (iv.join(in_flow, ["acct_num", "ticker", "f_date"], "left")
-            .join(out_flow, ["acct_num", "ticker", "close_day"], "left")
-            .select("acct_num", "ticker", "from_date", "to_date", "shares", "f_date", "f_close", "f_ord",
-                    "l_date", "l_ord", "run_start", "run_ord", "close_day", "close_ord",
-                    F.coalesce("in_flow", F.lit(0).cast(VALUE)).alias("in_flow"),
-                    F.coalesce("close_flow", F.lit(0).cast(VALUE)).alias("close_flow")))
+    zero = F.lit(0).cast(VALUE)
+    return iv.select(
+        "acct_num", "ticker", "from_date", "to_date", "shares", "f_date", "f_close", "f_ord", "l_ord",
+        F.when(in_run, F.col("run_start")).alias("run_start"), F.when(in_run, F.col("run_ord")).alias("run_ord"),
+        F.when(closes, F.col("_next_f")).alias("close_day"), F.when(closes, F.col("_next_ord")).alias("close_ord"),
+        F.coalesce(F.col("in_flow"), zero).alias("in_flow"),
+        F.when(closes, F.coalesce(F.col("_next_in"), zero)).otherwise(zero).alias("close_flow"))
 
 
 def position_cashflows(ledger: DataFrame, prices: DataFrame, runs: DataFrame | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioflow.functions.columns import QTY_TOTAL, has_ticker, money_sum, nz, qty_sum, value
+from folioflow.functions.columns import MONEY_TOTAL, QTY_TOTAL, has_ticker, money_sum, nz, qty_sum, value
 from folioflow.operators.prices import distinct_prices
 
 
@@ -44,17 +44,20 @@ def daily_trades(ledger: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("day_rows")))
 
 
-def position_intervals(ledger: DataFrame) -> DataFrame:
+def position_intervals(ledger: DataFrame, with_amounts: bool = False) -> DataFrame:
     """One row per (acct_num, ticker, from_date) where the position changes:
-    shares held from ``from_date`` until the day before ``to_date`` (open when NULL)."""
+    shares held from ``from_date`` until the day before ``to_date`` (open when NULL).
+    ``with_amounts`` adds ``day_amount``, the cash amount of that day's rows."""
     t = daily_trades(ledger)
     w = Window.partitionBy("acct_num", "ticker").orderBy("date")
     running = F.sum("day_shares").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    extra = [F.col("day_amount").cast(MONEY_TOTAL).alias("day_amount")] if with_amounts else []
     return t.select(
         "acct_num", "ticker",
         F.col("date").alias("from_date"),
         F.lead("date").over(w).alias("to_date"),
         running.cast(QTY_TOTAL).alias("shares"),
+        *extra,
     )
 
 

@@ -52,12 +52,12 @@ def positions_table(spark: SparkSession, root: str) -> DataFrame:
     written partitioned by account once per ledger version and shared by every
     report that needs held shares."""
     return shared_table(spark, "positions", root, ["ledger"],
-                        lambda: P.position_intervals(_t(spark, root, "ledger")),
+                        lambda: P.position_intervals(_t(spark, root, "ledger"), with_amounts=True),
                         by_account=True, order=["ticker", "from_date"])
 
 
 def position_intervals(spark: SparkSession, root: str) -> DataFrame:
-    return positions_table(spark, root)
+    return positions_table(spark, root).select("acct_num", "ticker", "from_date", "to_date", "shares")
 
 
 def clustered_positions(spark: SparkSession, root: str) -> DataFrame:
