@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from folioflow.functions.columns import VALUE, has_ticker, ratio
 from folioflow.operators.contribution import best_by, sector_of, with_sector, worst_by
 from folioflow.operators.positions import daily_positions, position_intervals
-from folioflow.operators.prices import benchmark_daily_returns, distinct_prices
+from folioflow.operators.prices import benchmark_daily_returns, distinct_prices, price_day_lookup
 
 MAX_WEIGHT_ROWS = 10_000
 
@@ -100,24 +100,32 @@ def attribution_summary(security: DataFrame, start: dt.date | str = "2024-01-01"
 def position_returns(ledger: DataFrame, prices: DataFrame, start: dt.date | str, end: dt.date | str,
                      intervals: DataFrame | None = None) -> DataFrame:
     """Daily positions in [start, end] with the ticker's return from its previous
-    price date (r) and the position's value on that date (prev_mv, 0 if not held)."""
-    s = _d(start)
-    # the earliest previous price date any ticker can need
-    lead_in = (prices.where(F.col("date") < s).groupBy("ticker").agg(F.max("date").alias("d"))
-               .select(F.min("d")).scalar())
-    lo = F.coalesce(lead_in, s)
-    px = distinct_prices(prices)
+    price date (r) and the position's value on that date (prev_mv, 0 if not held).
+
+    The previous close and the return ride on the price side of the expansion
+    join.  The shares held on the previous price day are the day's own shares,
+    except on an interval's first price day, where they come from the latest
+    earlier interval that has price days (0 when it holds nothing) - found per
+    interval, not per day.
+    """
+    e = _d(end)
+    iv = intervals if intervals is not None else position_intervals(ledger.where(F.col("transaction_date") <= e))
+    iv = iv.select("acct_num", "ticker", "from_date", "to_date", "shares")
+    first = price_day_lookup(iv.select("ticker", F.col("from_date").alias("k")), prices, "k", True, False, "f_")
+    iv = iv.join(first.withColumnRenamed("k", "from_date").select("ticker", "from_date", "f_date"),
+                 ["ticker", "from_date"], "left")
+    priced = F.col("f_date").isNotNull() & (F.col("to_date").isNull() | (F.col("f_date") < F.col("to_date")))
+    w = Window.partitionBy("acct_num", "ticker").orderBy("from_date").rowsBetween(Window.unboundedPreceding, -1)
+    iv = iv.withColumn("_prev_shares", F.last(F.when(priced, F.col("shares")), ignorenulls=True).over(w))
     tw = Window.partitionBy("ticker").orderBy("date")
-    cal = px.select("ticker", "date", F.lag("date").over(tw).alias("p_prev"),
-                    (ratio(F.col("close"), F.lag("close").over(tw)) - 1).alias("r"))
-    dp = daily_positions(ledger, prices, None, end, intervals=intervals).where(F.col("date") >= lo)
-    pw = Window.partitionBy("acct_num", "ticker").orderBy("date")
-    rows = (dp.join(cal, ["ticker", "date"])
-            .withColumn("_h_prev", F.lag("date").over(pw))
-            .withColumn("_mv_prev", F.lag("market_value").over(pw)))
-    prev_mv = F.when(F.col("_h_prev") == F.col("p_prev"), F.col("_mv_prev")).otherwise(F.lit(0).cast(VALUE))
-    return (rows.where(F.col("date") >= s)
-            .select("acct_num", "ticker", "date", "market_value", prev_mv.cast("double").alias("prev_mv"), "r"))
+    cal = distinct_prices(prices).select(
+        "ticker", "date", "close", F.lag("close").over(tw).alias("_prev_close"),
+        (ratio(F.col("close"), F.lag("close").over(tw)) - 1).alias("r"))
+    dp = daily_positions(ledger, prices, start, end, intervals=iv, carry=["f_date", "_prev_shares"], calendar=cal)
+    held_before = F.when(F.col("date") == F.col("f_date"), F.coalesce(F.col("_prev_shares"), F.lit(0))) \
+        .otherwise(F.col("shares"))
+    prev_mv = F.coalesce((held_before * F.col("_prev_close")).cast("double"), F.lit(0.0))
+    return dp.select("acct_num", "ticker", "date", "market_value", prev_mv.alias("prev_mv"), "r")
 
 
 def timeseries_attribution(ledger: DataFrame, prices: DataFrame, start: dt.date | str = "2024-01-01",

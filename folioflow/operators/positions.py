@@ -71,10 +71,13 @@ def held_shares_on(ledger: DataFrame, as_of: dt.date | str | Column,
 
 def daily_positions(ledger: DataFrame, prices: DataFrame,
                     start: dt.date | str | None = None, end: dt.date | str | None = None,
-                    intervals: DataFrame | None = None, carry: list[str] | None = None) -> DataFrame:
+                    intervals: DataFrame | None = None, carry: list[str] | None = None,
+                    calendar: DataFrame | None = None) -> DataFrame:
     """Every priced day with a nonzero holding: (acct_num, ticker, date, shares,
     close, market_value).  ``start``/``end`` restrict the days inside the join;
-    ``carry`` names interval columns passed through to each day."""
+    ``carry`` names interval columns passed through to each day; ``calendar``
+    replaces the de-duplicated prices (ticker, date, close, ...) so that extra
+    per-day price columns reach each row without another join."""
     carry = list(carry or [])
     lo_bound, hi_bound = _date(start), _date(end)
     if intervals is None:
@@ -82,7 +85,8 @@ def daily_positions(ledger: DataFrame, prices: DataFrame,
         rows = ledger if hi_bound is None else ledger.where(F.col("transaction_date") <= hi_bound)
         intervals = position_intervals(rows)
     iv = intervals.where(F.col("shares") != 0)
-    px = distinct_prices(prices)
+    px = calendar if calendar is not None else distinct_prices(prices)
+    extra = [c for c in px.columns if c not in ("ticker", "date", "close")]
     if lo_bound is not None:
         px = px.where(F.col("date") >= lo_bound)
     if hi_bound is not None:
@@ -102,7 +106,7 @@ def daily_positions(ledger: DataFrame, prices: DataFrame,
     px = px.withColumn("bucket", F.trunc("date", "month"))
     joined = spans.join(px, ["ticker", "bucket"]).where(F.col("date").between(F.col("lo"), F.col("hi")))
     return joined.select("acct_num", "ticker", "date", "shares", "close",
-                         value("shares", "close").alias("market_value"), *carry)
+                         value("shares", "close").alias("market_value"), *carry, *extra)
 
 
 def account_day_values(positions: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ import datetime as dt
 import re
 from decimal import Decimal as D
 
-import pandas as pd
 
 from folioflow.operators import extract as E
 from folioflow.sources.tables import SCHEMAS, read_table
