@@ -124,7 +124,12 @@ def shared_table(spark: SparkSession, name: str, root: str, inputs: list[str], b
         else:
             df.write.parquet(tmp)
         fs.mkdirs(target.getParent())
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(tmp), target) and not fs.exists(target):
+        tmp_path = jvm.org.apache.hadoop.fs.Path(tmp)
+        if fs.exists(target):
+            # another job published first; renaming onto an existing folder would
+            # nest this copy inside it, so drop the copy this job just wrote
+            fs.delete(tmp_path, True)
+        elif not fs.rename(tmp_path, target) and not fs.exists(target):
             raise RuntimeError(f"could not publish {path}")
     # Parquet keeps the column types; only the bucket folder column is inferred
     out = spark.read.parquet(path)
