@@ -94,8 +94,8 @@ def test_changes_on_inserted_and_deleted_rows(spark):
 def test_search_page_and_totals(spark, medium):
     ledger = read_table(spark, medium, "ledger")
     pdf = ledger.toPandas()
-    m = pdf[(pdf.acct_num == 39990592) & pdf.ticker.fillna("").str.lower().str.contains("kz")]
-    m = m[pdf.ticker.notna()].sort_values(["transaction_date", "id"], ascending=False)
+    m = pdf[(pdf.acct_num == 39990592) & pdf.ticker.notna() & pdf.ticker.fillna("").str.lower().str.contains("kz")]
+    m = m.sort_values(["transaction_date", "id"], ascending=False)
     want = list(m.id.iloc[50:75])
     got = L.search_transactions(ledger, 39990592, "kz", page=3, page_size=25).collect()
     assert [r["id"] for r in got] == want
