@@ -155,3 +155,19 @@ def account_risk_dashboard(accounts: DataFrame, inception: DataFrame, current: D
     return out.select("acct_num", "inception_date",
                       F.coalesce(F.col("_cv"), F.lit(0).cast("decimal(38,2)")).alias("current_value"),
                       "total_return", "bench_return", "annualised", "volatility", "sharpe", "max_drawdown", "beta")
+
+
+def monthly_time_weighted_return(perf: DataFrame) -> DataFrame:
+    """Per account and calendar month of a daily performance table: closing
+    value (last day's total value), external flows, and the portfolio's and the
+    benchmark's compounded daily returns over the month's return days."""
+    month = F.date_format("date", "yyyy-MM")
+    r = F.col("pct_return")
+    out = perf.groupBy("acct_num", month.alias("month")).agg(
+        F.max("date").alias("last_date"),
+        F.max_by("total_value", "date").alias("closing_value"),
+        F.sum("external_cf").cast("decimal(38,2)").alias("external_flows"),
+        F.count(r).alias("return_days"),
+        (F.product(F.when(r.isNotNull(), 1 + r)) - 1).alias("twr"),
+        (F.product(F.when(r.isNotNull(), 1 + F.col("bench_return"))) - 1).alias("bench_twr"))
+    return out.withColumn("active", F.col("twr") - F.col("bench_twr"))

@@ -324,6 +324,10 @@ def growth_of_value(spark: SparkSession, root: str, amount: float = 10000.0) ->
     return R.growth_of_value(_risk_perf(spark, root), amount)
 
 
+def monthly_time_weighted_return(spark: SparkSession, root: str) -> DataFrame:
+    return R.monthly_time_weighted_return(_risk_perf(spark, root))
+
+
 def account_risk_dashboard(spark: SparkSession, root: str, risk_free: float = 0.0) -> DataFrame:
     """One row per account; the daily performance view feeds six metrics, so it
     is written once for the job instead of being derived in each of them."""

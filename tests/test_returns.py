@@ -101,3 +101,24 @@ def test_run_irr_equals_day_level_series(spark, small):
             assert abs(r["irr_daily"] - want) < 1e-9
     assert set(got) == closing_days
     assert len(px) > 0
+
+
+def test_monthly_time_weighted_return(spark, small):
+    ledger, prices = read_table(spark, small, "ledger"), read_table(spark, small, "prices")
+    perf = Q.daily_performance(ledger, prices, "2024-01-01", "2024-12-31").persist()
+    pdf = perf.toPandas().sort_values(["acct_num", "date"])
+    pdf["month"] = [d.strftime("%Y-%m") for d in pdf.date]
+    got = {(r["acct_num"], r["month"]): r for r in R.monthly_time_weighted_return(perf).collect()}
+    assert len(got) == pdf.groupby(["acct_num", "month"]).ngroups
+    for (acct, month), g in pdf.groupby(["acct_num", "month"]):
+        r = got[(acct, month)]
+        days = g[g.pct_return.notna()]
+        assert r["return_days"] == len(days) and r["last_date"] == g.date.iloc[-1]
+        assert float(r["closing_value"]) == float(g.total_value.iloc[-1])
+        if len(days):
+            assert math.isclose(r["twr"], np.prod(1 + days.pct_return.to_numpy()) - 1, rel_tol=1e-9, abs_tol=1e-12)
+            assert math.isclose(r["bench_twr"], np.prod(1 + days.bench_return.to_numpy()) - 1, rel_tol=1e-9,
+                                abs_tol=1e-12)
+        else:
+            assert r["twr"] is None
+    perf.unpersist()
