@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioflow.llm import decontamination, language_id, mixing, secret_scan, simhash
+from folioflow.llm import (decontamination, language_id, mixing, recurrent_lm, secret_scan, simhash, site_quality,
+                           toxicity, vector_dedup, warc)
+from folioflow.session import work_path
 from folioflow.sources.tables import read_table
 
 
@@ -57,3 +59,50 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     return (language_id.predict_language(docs, learn=~held_out)
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels of four fifths of them."""
+    held_out = in_fold(F.col("doc_id"), 5, 0)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return (toxicity.score_toxicity(docs, model)
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                    "spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to WARC archives and read back: size and digest of each payload, and what repeats what."""
+    path = work_path(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    pages = warc.read_archives(spark, path, payloads=False)
+    sizes = pages.where("record_type = 'response'").select(F.col("record_id").alias("of"), F.col("payload_bytes").alias("n"))
+    return (pages.join(sizes, pages["refers_to"] == sizes["of"], "left")
+            .select(F.col("record_id").try_cast("long").alias("page_id"), F.coalesce("payload_bytes", "n").alias("payload_bytes"),
+                    "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"), "complete"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors with their number of near duplicates; the smallest id of each group is kept."""
+    found = vector_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document from its text and its site: the source as host, the language as section.
+
+    Labels of four fifths of the documents teach the text classifier.
+    """
+    held_out = in_fold(F.col("doc_id"), 5, 0)
+    docs = read_table(spark, folder, "documents")
+    model = site_quality.fit_text_quality(docs, read_table(spark, folder, "labels").where(~held_out))
+    return (site_quality.site_quality(docs, model, F.col("source"), F.col("lang"))
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                    "host", "path", "evidence", "host_share", "path_share"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of each document by word counts and by a recurrent model, learned from six sevenths."""
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    scores = recurrent_lm.score_documents(read_table(spark, folder, "documents"), learn=~held_out)
+    return scores.withColumn("held_out", held_out)
