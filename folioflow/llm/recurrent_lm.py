@@ -33,6 +33,7 @@ WINDOW = 32
 _STREAMS = 64
 _END = b""
 _FLUSH = 500_000
+_WINDOW_ROWS = 1 << 13
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -166,14 +167,17 @@ class GatedModel:
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Log10 probability of each sequence of symbols.  The longest come first, so the rows still being read
-        are always the first ones; every window starts from the state that the last one left."""
+        are always the first ones; every window starts from the state that the last one left, and is the
+        longer the fewer rows are left."""
         order = np.argsort([-len(t) for t in texts], kind="stable")
         sizes = np.array([len(texts[i]) for i in order])
         first, flat = np.cumsum(sizes) - sizes, np.concatenate([texts[i] for i in order])
         state, total, last = np.zeros((len(texts), STATE), np.float32), np.zeros(len(texts)), None
-        for begin in range(0, sizes[0], WINDOW):
+        begin = 0
+        while begin < sizes[0]:
+            end = min(sizes[0], begin + 1 + _WINDOW_ROWS // np.searchsorted(-sizes, -begin, "left"))
             states, symbols, rows = [], [], []
-            for t in range(begin, min(begin + WINDOW, sizes[0])):
+            for t in range(begin, end):
                 live = np.searchsorted(-sizes, -t, "left")
                 if last is not None:
                     state[:live] = self.step(last[:live], state[:live])[0]
@@ -183,6 +187,7 @@ class GatedModel:
                 rows.append(np.arange(live))
             found = self.outputs(np.concatenate(states), np.concatenate(symbols))
             total += np.bincount(np.concatenate(rows), found, len(texts))
+            begin = end
         out = np.empty(len(texts))
         out[order] = total / np.log(10)
         return out
@@ -289,23 +294,26 @@ def _read(docs: DataFrame, vocabulary: Vocabulary, model: GatedModel, id_col: st
     rows = docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
     unseen = -np.log10(vocabulary.total + vocabulary.distinct + 1)
-    kinds = [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()),
-             ("rare", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))]
+    names = [id_col, "n_tokens", "n_known", "base_score", "score", "rare"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model = shared.value
         for batch in batches:
-            found, texts = [], []
+            sums, texts, words, times, ends = [], [], [], [], [0]
             for text in batch.column(1):
                 numbers, rare = vocabulary.encode(tokens(text.as_py()))
                 known = numbers[numbers < len(vocabulary.words)]
-                missing = len(numbers) - len(known)
-                found.append((len(numbers), len(known), vocabulary.base[known].sum() + missing * unseen,
-                              vocabulary.within[numbers].sum(), [{"word": w, "times": n} for w, n in rare.items()]))
+                base = vocabulary.base[known].sum() + (len(numbers) - len(known)) * unseen
+                sums.append((len(numbers), len(known), base, vocabulary.within[numbers].sum()))
                 texts.append(vocabulary.symbols[numbers].astype(np.int32))
-            columns = [pa.array(c, kind) for c, (_, kind) in zip(zip(*found), kinds)]
-            columns[3] = pa.array(np.array([f[3] for f in found]) + model.score(texts))
-            yield pa.record_batch([batch.column(0), *columns], [id_col, *(name for name, _ in kinds)])
+                words += rare
+                times += rare.values()
+                ends.append(len(words))
+            n_tokens, n_known, base, within = zip(*sums)
+            rare = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])
+            yield pa.record_batch([batch.column(0), pa.array(n_tokens), pa.array(n_known), pa.array(base),
+                                   pa.array(np.array(within) + model.score(texts)),
+                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)], names)
 
     schema = (f"`{id_col}` {rows.schema[id_col].dataType.simpleString()}, n_tokens long, n_known long, "
               "base_score double, score double, rare array<struct<word: binary, times: long>>")
