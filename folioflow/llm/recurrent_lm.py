@@ -192,15 +192,16 @@ class GatedModel:
         out[order] = total / np.log(10)
         return out
 
-    def train(self, texts: list[np.ndarray], passes: int = 2, rate: float = 0.01) -> None:
-        """Truncated backpropagation through time over parallel streams of the texts, with Adam steps."""
+    def train(self, texts: list[np.ndarray], passes: int = 2, least_steps: int = 300, rate: float = 0.01) -> None:
+        """Truncated backpropagation through time over parallel streams of the texts, with Adam steps; few
+        texts are read more often."""
         flat = np.concatenate([*texts, np.zeros(0, np.int64)])
         starts = np.concatenate([np.arange(len(t)) == 0 for t in texts] + [np.zeros(0, bool)])
         length = len(flat) // _STREAMS
         streams, starts = (x[:length * _STREAMS].reshape(_STREAMS, length) for x in (flat, starts))
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        step = 0
-        for _ in range(passes):
+        step, windows = 0, max(0, -(-(length - 1) // WINDOW))
+        for _ in range(max(passes, -(-least_steps // windows)) if windows else 0):
             state = np.zeros((_STREAMS, STATE), np.float32)
             for begin in range(0, length - 1, WINDOW):
                 slopes, state = self.slopes(streams[:, begin:begin + WINDOW], starts[:, begin:begin + WINDOW], state,
