@@ -56,12 +56,12 @@ def solve_rate(times, flows, lo: float, hi: float) -> float | None:
         return None
     g_lo, g_hi = np.log1p(lo), np.log1p(hi)
     grid = np.unique(np.concatenate([
-        np.linspace(g_lo, g_hi, 2001)[1:-1],
+        np.linspace(g_lo, g_hi, 2001),
         np.linspace(max(g_lo, -0.05), min(g_hi, 0.05), 1001)[1:-1],
         [0.0],
     ]))
     vals = _signed_npv(grid, t, c)
-    exact = grid[vals == 0]
+    exact = grid[(vals == 0) & (grid > g_lo) & (grid < g_hi)]  # a limit brackets roots, but is none
     change = np.nonzero(np.sign(vals[:-1]) * np.sign(vals[1:]) < 0)[0]
     if not len(exact) and not len(change):
         return None

@@ -22,8 +22,6 @@ from folioflow.operators.contribution import best_by, sector_of, with_sector, wo
 from folioflow.operators.positions import daily_positions, position_intervals
 from folioflow.operators.prices import benchmark_daily_returns, distinct_prices, price_day_lookup
 
-MAX_WEIGHT_ROWS = 10_000
-
 
 def _d(x) -> Column:
     return F.lit(str(x)).cast("date")
@@ -157,15 +155,6 @@ def timeseries_attribution(ledger: DataFrame, prices: DataFrame, start: dt.date
 # Sector (Brinson) attribution
 
 
-def _benchmark_weights(sector_weights: DataFrame, benchmark: str) -> list[tuple[str, float]]:
-    """The benchmark's sector weights; the table is a small fixed dimension."""
-    rows = (sector_weights.where(F.col("benchmark") == benchmark).select("sector", "benchmark_weight")
-            .distinct().limit(MAX_WEIGHT_ROWS + 1).collect())
-    if len(rows) > MAX_WEIGHT_ROWS:
-        raise ValueError("sector weight table is larger than a dimension table should be")
-    return sorted((r["sector"], float(r["benchmark_weight"])) for r in rows)
-
-
 def sector_attribution(ledger: DataFrame, prices: DataFrame, sector_map: DataFrame, sector_weights: DataFrame,
                        start: dt.date | str = "2024-01-01", end: dt.date | str = "2024-12-31",
                        benchmark: str = "SPY", intervals: DataFrame | None = None) -> DataFrame:
@@ -184,10 +173,10 @@ def sector_attribution(ledger: DataFrame, prices: DataFrame, sector_map: DataFra
              .select("date", F.col("daily_return").alias("rb")))
     n_days = bench.select(F.count(F.lit(1))).scalar()
     sum_rb = bench.select(F.coalesce(F.sum("rb"), F.lit(0.0))).scalar()
-    weights = _benchmark_weights(sector_weights, benchmark)
-    wtab = port.sparkSession.createDataFrame(weights, "sector string, wb double")
+    wtab = (sector_weights.where(F.col("benchmark") == benchmark)
+            .select("sector", F.col("benchmark_weight").cast("double").alias("wb")).distinct())
     # portfolio rows: matched when the day has a benchmark return and the sector a weight
-    rows = (port.join(F.broadcast(bench), "date", "left").join(F.broadcast(wtab), "sector", "left")
+    rows = (port.join(F.broadcast(bench), "date", "left").join(wtab, "sector", "left")
             .withColumn("_matched", F.col("rb").isNotNull() & F.col("wb").isNotNull()))
     wp, rp, rb, wb = F.col("wp"), F.col("rp"), F.col("rb"), F.col("wb")
     m = F.col("_matched")
@@ -200,17 +189,16 @@ def sector_attribution(ledger: DataFrame, prices: DataFrame, sector_map: DataFra
         F.when(m, wb * rp).otherwise(wp * rp).alias("s_sel"),
         F.when(m, wp * rp - wp * rb - wb * rp).otherwise(wp * rp).alias("s_inter"))
     accounts = port.select("acct_num").distinct()
-    if weights:
-        arr = F.array(*[F.struct(F.lit(sn).alias("sector"), F.lit(w).alias("wb")) for sn, w in weights])
-        base = accounts.select("acct_num", F.explode(arr).alias("_b")).select(
-            "acct_num", F.col("_b.sector").alias("sector"), F.col("_b.wb").alias("wb"))
-        base = base.select(
-            "acct_num", "sector", n_days.cast("long").alias("n"),
-            F.lit(0.0).alias("s_wp"), (n_days * F.col("wb")).cast("double").alias("s_wb"),
-            F.lit(0.0).alias("s_rp"), sum_rb.cast("double").alias("s_rb"),
-            (-F.col("wb") * sum_rb).alias("s_alloc"), (-F.col("wb") * sum_rb).alias("s_sel"),
-            (F.col("wb") * sum_rb).alias("s_inter"))
-        delta = delta.unionByName(base)
+    # every account meets every sector weight of the benchmark
+    every = wtab.select(F.collect_list(F.struct("sector", "wb"))).scalar()
+    base = accounts.select("acct_num", F.explode(every).alias("_b")).select("acct_num", "_b.sector", "_b.wb")
+    base = base.select(
+        "acct_num", "sector", n_days.cast("long").alias("n"),
+        F.lit(0.0).alias("s_wp"), (n_days * F.col("wb")).cast("double").alias("s_wb"),
+        F.lit(0.0).alias("s_rp"), sum_rb.cast("double").alias("s_rb"),
+        (-F.col("wb") * sum_rb).alias("s_alloc"), (-F.col("wb") * sum_rb).alias("s_sel"),
+        (F.col("wb") * sum_rb).alias("s_inter"))
+    delta = delta.unionByName(base)
     agg = (delta.groupBy("acct_num", "sector")
            .agg(*[F.sum(c).alias(c) for c in ["n", "s_wp", "s_wb", "s_rp", "s_rb", "s_alloc", "s_sel", "s_inter"]])
            .where(F.col("n") > 0))

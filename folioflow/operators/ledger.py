@@ -73,7 +73,8 @@ def transaction_by_id(ledger: DataFrame, requested_ids: DataFrame) -> DataFrame:
     """Ledger rows for requested ids; ``found`` is false (and the values NULL) for
     ids the ledger does not hold."""
     req = requested_ids.select(F.col("id").alias("requested_id")).where(F.col("requested_id").isNotNull()).distinct()
-    j = req.join(ledger, req.requested_id == ledger.id, "left")
+    held = ledger.join(req, ledger.id == req.requested_id, "left_semi")  # few rows before the outer join
+    j = req.join(held, req.requested_id == held.id, "left")
     return j.select("requested_id", F.col("id").isNotNull().alias("found"), *LEDGER_COLUMNS)
 
 

@@ -107,6 +107,7 @@ def heavy_hitter_tickers(ledger: DataFrame, support: float = 0.0075) -> DataFram
     """
     kind = F.lower(F.trim("transaction_type"))
     counts = ledger.where(kind.isin("buy", "sell")).groupBy("ticker").agg(F.count(F.lit(1)).alias("trades"))
-    total = counts.select(F.sum("trades")).scalar()
-    return (counts.where(F.col("ticker").isNotNull() & (F.col("trades") >= total * support))
+    total = F.sum("trades").over(Window.partitionBy())  # one row per ticker
+    return (counts.withColumn("_total", total)
+            .where(F.col("ticker").isNotNull() & (F.col("trades") >= F.col("_total") * support))
             .select("ticker", "trades"))

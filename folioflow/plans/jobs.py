@@ -9,6 +9,8 @@ written table read back, which also cuts the lineage of what follows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from folioflow.operators import performance as Q
 from folioflow.operators import positions as P
 from folioflow.operators import prices as X
 from folioflow.operators import risk as R
-from folioflow.plans.storage import has_data, keyed_path, shared_table, work_path, write_by_account, write_table
+from folioflow.plans.storage import (finished_runs, has_data, input_fingerprint, keyed_path, shared_table, work_path,
+                                      write_by_account, write_table)
 from folioflow.sources import exports as EX
 from folioflow.sources import price_history as PH
 from folioflow.sources import uploads as U
@@ -355,8 +358,7 @@ def _changes_snapshot(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
     """Apply the change requests once per input and keep the resulting ledger
     snapshot and the outcome table; a rerun returns the written tables."""
     ledger, changes = _t(spark, root, "ledger"), _t(spark, root, "ledger_changes")
-    last = changes.select(F.max("change_id")).first()[0]
-    base = f"{keyed_path(spark, 'ledger_snapshots', root)}/upto={last}"
+    base = f"{keyed_path(spark, 'ledger_snapshots', root)}/{input_fingerprint(spark, root, ['ledger', 'ledger_changes'])}"
     snap, outcomes = f"{base}/ledger", f"{base}/outcomes"
     if not (has_data(spark, snap) and has_data(spark, outcomes)):
         out, final = L.resolve_changes(ledger, changes)
@@ -413,33 +415,31 @@ def sort_mixed_values(spark: SparkSession, root: str, column: str = "shares") ->
 # Uploads
 
 
-def _upload_tables(spark: SparkSession, root: str) -> tuple[str, str, str]:
-    key = keyed_path(spark, "ledger_uploads", root)
-    return f"{key}/appended", f"{key}/rejects", f"{key}/reports"
-
-
 def ingest_ledger_upload(spark: SparkSession, root: str) -> DataFrame:
-    """Validate uploads and append accepted rows to the ledger appends table,
-    quarantine rejected lines and write per-upload reports.  Uploads already
-    appended or reported are skipped, so a rerun after a stop appends none twice."""
+    """Validate new uploads and append their accepted rows to the ledger appends; rejected lines and a report
+    per upload are written beside them.
+
+    Each run writes to a folder of its own, the reports last.  A run that was stopped before has no complete
+    reports, counts for nothing, and its uploads are taken again; finished uploads are never taken twice.
+    """
     upload, ledger = _t(spark, root, "ledger_upload"), _t(spark, root, "ledger")
-    appended, rejects, reports = _upload_tables(spark, root)
-    ids_schema = "upload_id bigint"
-    done_rows = spark.read.parquet(appended).select("upload_id") if has_data(spark, appended) else \
-        spark.createDataFrame([], ids_schema)
-    done_reports = spark.read.parquet(reports).select("upload_id") if has_data(spark, reports) else \
-        spark.createDataFrame([], ids_schema)
-    pending = upload.join(done_rows.union(done_reports).distinct(), "upload_id", "left_anti")
-    if not pending.isEmpty():
-        prior = spark.read.parquet(appended).select(F.col("new_id").alias("id")) if has_data(spark, appended) else None
-        id_floor = ledger.select("id") if prior is None else ledger.select("id").unionByName(prior)
+    base = keyed_path(spark, "ledger_uploads", root)
+    runs = finished_runs(spark, base, "reports")
+    pending, ids = upload, ledger.select("id")
+    if runs:
+        done = spark.read.parquet(*(f"{run}/reports" for run in runs)).select("upload_id")
+        pending = upload.join(done, "upload_id", "left_anti")
+        ids = ids.union(spark.read.parquet(*(f"{run}/appended" for run in runs)).select("new_id"))
+    if not runs or not pending.isEmpty():
+        run = f"{base}/{uuid.uuid4().hex}"
         # each line is parsed and checked once; the three outputs read the checked lines
         lines = write_table(U.validate_upload_lines(pending).drop("_f"), "ledger_upload_checked")
-        U.ingest_ledger_upload(pending, id_floor, lines).write.mode("append").parquet(appended)
-        U.upload_rejects(pending, lines).write.mode("append").parquet(rejects)
-        U.upload_report(pending, lines).write.mode("append").parquet(reports)
+        U.ingest_ledger_upload(pending, ids, lines).write.parquet(f"{run}/appended")
+        U.upload_rejects(pending, lines).write.parquet(f"{run}/rejects")
+        U.upload_report(pending, lines).write.parquet(f"{run}/reports")
+        runs = [*runs, run]
     mine = upload.select("upload_id").distinct()
-    return spark.read.parquet(appended).join(mine, "upload_id")
+    return spark.read.parquet(*(f"{run}/appended" for run in runs)).join(mine, "upload_id", "left_semi")
 
 
 def upload_report(spark: SparkSession, root: str) -> DataFrame:

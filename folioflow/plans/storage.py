@@ -58,15 +58,16 @@ def code_version() -> str:
 
 
 def dataset_key(root: str) -> str:
-    """Folder key of an input folder and the code writing for it."""
-    return hashlib.sha1(f"{root.rstrip('/')}|{code_version()}".encode()).hexdigest()[:16]
+    """Folder key of an input folder."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
 
 
 def input_fingerprint(spark: SparkSession, root: str, tables: list[str]) -> str:
-    """Key of the current files of some input tables (paths, sizes, times)."""
+    """Key of the current files of some input tables (paths, sizes, times) and of the code that derives
+    tables from them."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [dataset_key(root)]
+    parts = [dataset_key(root), code_version()]
     for t in tables:
         p = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{t}.parquet")
         fs = p.getFileSystem(conf)
@@ -81,25 +82,27 @@ def input_fingerprint(spark: SparkSession, root: str, tables: list[str]) -> str:
 
 
 def keyed_path(spark: SparkSession, name: str, root: str) -> str:
+    """Folder of a table maintained across runs and releases for one input folder."""
     return f"{stable_path(spark, name)}/{dataset_key(root)}"
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    """True when a folder with committed Parquet files exists at ``path``."""
+    """True when a write to ``path`` was committed; files of a stopped write don't count."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return False
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        if files.next().getPath().getName().endswith(".parquet"):
-            return True
-    return False
-
-
-__all__ = ["write_by_account", "write_table", "keyed_path", "has_data", "local_path", "work_path"]
+    p = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return p.getFileSystem(conf).exists(p)
+
+
+def finished_runs(spark: SparkSession, base: str, last: str) -> list[str]:
+    """Run folders under ``base`` in which the table written last is complete."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = [str(st.getPath()) for st in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(run for run in runs if has_data(spark, f"{run}/{last}"))
+
+
+__all__ = ["write_by_account", "write_table", "keyed_path", "has_data", "finished_runs", "local_path", "work_path"]
 
 
 def shared_table(spark: SparkSession, name: str, root: str, inputs: list[str], build, params: str = "",

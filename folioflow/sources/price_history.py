@@ -15,12 +15,15 @@ from folioflow.operators.prices import distinct_prices
 
 DAY_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in
                            ["date", "open", "high", "low", "close", "volume"]])
-BODY_SCHEMA = T.StructType([T.StructField("data", T.ArrayType(DAY_SCHEMA))])
+BODY_SCHEMA = T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
 
 
 def parse_bodies(history: DataFrame) -> DataFrame:
-    """Each fetch with its parsed day array (NULL when the body is unusable)."""
-    return history.withColumn("_doc", F.from_json("body", BODY_SCHEMA, {"mode": "PERMISSIVE"}))
+    """Each fetch with its day records as texts (NULL when the body is unusable).
+
+    Read as the only element of an array, a body followed by further text does not parse."""
+    only = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>", {"mode": "PERMISSIVE"})
+    return history.withColumn("_doc", F.when(F.size(only) == 1, F.from_json(only[0], BODY_SCHEMA)))
 
 
 def quarantined_fetches(history: DataFrame) -> DataFrame:
@@ -30,18 +33,19 @@ def quarantined_fetches(history: DataFrame) -> DataFrame:
 
 
 def _money(c: str):
-    return F.round(F.col(c).try_cast("decimal(38,10)"), 2).cast("decimal(18,2)")
+    return F.col(c).try_cast("decimal(18,2)")
 
 
 def load_price_history_with_time(history: DataFrame) -> DataFrame:
     """Every usable day record of every fetch, typed, with its fetch time."""
     days = (parse_bodies(history).where(F.col("_doc.data").isNotNull())
-            .select("fetch_id", "ticker", "fetched_at", F.explode("_doc.data").alias("_r")))
+            .select("fetch_id", "ticker", "fetched_at", F.explode("_doc.data").alias("_day"))
+            .select("fetch_id", "ticker", "fetched_at", F.from_json("_day", DAY_SCHEMA).alias("_r")))
     typed = days.select(
         "fetch_id", "ticker", "fetched_at",
         F.try_to_date(F.col("_r.date"), "yyyy-MM-dd").alias("date"),
         *[_money(f"_r.{c}").alias(c) for c in ["open", "high", "low", "close"]],
-        F.col("_r.volume").try_cast("decimal(38,10)").cast("long").alias("volume"))
+        F.col("_r.volume").try_cast("decimal(38,10)").try_cast("long").alias("volume"))
     return typed.where(F.col("date").isNotNull() & F.col("close").isNotNull())
 
 
