@@ -8,6 +8,7 @@ the false positives that the filter's filling predicts, decide its language.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
 
@@ -16,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folioflow.llm.batches import row_slices
+
 UNKNOWN = "und"
 CELLS_LOG2 = 20
 HASHES = 3
 LEAST_RATE = 1e-5     # of a language's trigrams; so a language has at most 100,000 characteristic ones
 LEAST_OF_BEST = 0.1   # of the highest rate in any language: keeps out words quoted from other languages
-_GATHER = 1 << 21     # trigrams sorted at a time while counting
+_GATHER = 1 << 19     # trigrams sorted at a time while counting
 
 
 def predict_language(docs: DataFrame, learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -42,7 +45,7 @@ def predict_language(docs: DataFrame, learn: Column | None = None, id_col: str =
     at = [f.name for f in fields].index(text_col)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             found = [_decide(text.as_py(), languages, shared.value, filling) for text in batch.column(at)]
             yield pa.record_batch([*batch.columns, pa.array([f[0] for f in found], pa.string()),
                                    pa.array([f[1] for f in found], pa.float64())],
@@ -56,14 +59,15 @@ def predict_language(docs: DataFrame, learn: Column | None = None, id_col: str =
 def characteristic_trigrams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Trigrams (hashed) that are common in a language, and not far more common in another: (lang, gram)."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[str, list[np.ndarray]] = {}
+        waiting, sizes = defaultdict(list), Counter()
         for batch in batches:
             for lang, text in zip(*batch.columns):
-                held = waiting.setdefault(lang.as_py(), [])
-                held.append(trigrams(text.as_py()))
-                if len(held) > 1000 or len(held[-1]) > _GATHER // 8:
-                    if sum(map(len, held)) > _GATHER:
-                        yield _counts(lang.as_py(), waiting.pop(lang.as_py()))
+                of, grams = lang.as_py(), trigrams(text.as_py())
+                waiting[of].append(grams)
+                sizes[of] += len(grams)
+                if sizes[of] > _GATHER:
+                    yield _counts(of, waiting.pop(of))
+                    del sizes[of]
         for lang, held in waiting.items():
             yield _counts(lang, held)
 

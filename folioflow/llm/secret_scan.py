@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folioflow.llm.batches import row_slices
+
 KINDS = ("assign", "access", "hex")
 MASK = "[secret]"
 LARGEST_LAYER = 1 << 26  # bytes that one compressed token may unpack to; larger ones stay closed
@@ -183,7 +185,7 @@ def _with_secrets(docs: DataFrame, text_col: str, redact: bool, mask: str = MASK
         F.lit("").alias("kind"), F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(0).alias("layer")))).schema
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             columns = batch.columns
             found = [find_secrets(text.as_py() or "") for text in columns[at]]
             if redact:
