@@ -1,7 +1,6 @@
 """Reusable column expressions shared by the operators."""
 
 from folioflow.functions.columns import (
-    blank_to_empty,
     has_ticker,
     is_dividend,
     is_external_flow,
@@ -11,5 +10,5 @@ from folioflow.functions.columns import (
     money_sum,
 )
 
-__all__ = ["blank_to_empty", "has_ticker", "is_dividend", "is_external_flow",
+__all__ = ["has_ticker", "is_dividend", "is_external_flow",
            "is_interest", "nz", "qty_sum", "money_sum"]

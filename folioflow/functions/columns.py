@@ -42,12 +42,6 @@ def has_ticker(c: str | Column = "ticker") -> Column:
     return c.isNotNull() & (F.trim(c) != "")
 
 
-def blank_to_empty(c: str | Column = "ticker") -> Column:
-    """NULL or blank tickers as the empty string."""
-    c = col(c)
-    return F.when(has_ticker(c), c).otherwise(F.lit(""))
-
-
 def is_dividend(c: str | Column = "transaction_type") -> Column:
     """Type mentions 'Div' (case-sensitive), as dividend rows are named."""
     return F.coalesce(col(c).contains("Div"), F.lit(False))

@@ -32,15 +32,16 @@ def _d(x) -> Column:
 
 
 def security_attribution(ledger: DataFrame, prices: DataFrame, start: dt.date | str = "2024-01-01",
-                         end: dt.date | str = "2024-12-31", benchmark: str = "SPY") -> DataFrame:
+                         end: dt.date | str = "2024-12-31", benchmark: str = "SPY",
+                         intervals: DataFrame | None = None) -> DataFrame:
     """Per (acct_num, ticker) on its priced trade days in the period: weight,
     price-range return, average daily return, contribution and excess return."""
     s, e = _d(start), _d(end)
     px = distinct_prices(prices.where(F.col("date").between(s, e)))
     # a position interval starts on every trade day, holding the shares after it;
     # rows after the period cannot change those shares
-    iv = (position_intervals(ledger.where(F.col("transaction_date") <= e))
-          .where(F.col("from_date").between(s, e)))
+    iv = intervals if intervals is not None else position_intervals(ledger.where(F.col("transaction_date") <= e))
+    iv = iv.where(F.col("from_date").between(s, e))
     td = iv.join(px, (iv.ticker == px.ticker) & (iv.from_date == px.date)).select(
         iv.acct_num, iv.ticker, px.date, iv.shares, px.close)
     pw = Window.partitionBy("acct_num", "ticker").orderBy("date")
@@ -55,14 +56,13 @@ def security_attribution(ledger: DataFrame, prices: DataFrame, start: dt.date |
         F.max("mv").alias("final_market_value"),
         F.count(F.lit(1)).alias("trade_days"),
         F.min("date").alias("_first"), F.max("date").alias("_last")))
-    # benchmark range return for each distinct (first, last) span; spans within one
-    # period are bounded by days^2 whatever the number of accounts
-    spans = per.select("_first", "_last").distinct()
-    bench = distinct_prices(prices.where((F.col("ticker") == benchmark) & F.col("date").between(s, e)))
-    span_ret = (spans.join(F.broadcast(bench), bench.date.between(spans._first, spans._last))
-                .groupBy("_first", "_last")
-                .agg((ratio(F.max("close"), F.min("close")) - 1).alias("_bench")))
-    out = per.join(span_ret, ["_first", "_last"], "left")
+    runs = benchmark_runs(px, start, end, benchmark)  # one row per market day
+    first = runs.select(F.col("date").alias("_first"), F.col("day").alias("_i"), "ahead")
+    last = runs.select(F.col("date").alias("_last"), F.col("day").alias("_j"), "behind")
+    out = per.join(F.broadcast(first), "_first").join(F.broadcast(last), "_last")
+    # the two runs of the largest power of two that fits cover the span
+    a, b = (F.col(c)[F.length(F.bin(F.col("_j") - F.col("_i") + 1)) - 1] for c in ("ahead", "behind"))
+    out = out.withColumn("_bench", ratio(F.greatest(a["high"], b["high"]), F.least(a["low"], b["low"])) - 1)
     total_return = F.col("_range") * 100
     contribution = F.col("_w") * F.col("_range") * 10000
     return out.select(
@@ -73,6 +73,27 @@ def security_attribution(ledger: DataFrame, prices: DataFrame, start: dt.date |
         F.when(contribution > 0, "Contributor").otherwise("Detractor").alias("attribution_type"))
 
 
+def benchmark_runs(prices: DataFrame, start: dt.date | str, end: dt.date | str, benchmark: str) -> DataFrame:
+    """Per market day: its number, and the benchmark's highest and lowest close over the
+    1, 2, 4, ... market days from it on (``ahead``) and up to it (``behind``).
+
+    ``prices`` holds the distinct closes of the period.  Any span of days is the
+    union of two such runs, so its range takes two lookups however long it is.
+    """
+    most = (dt.date.fromisoformat(str(end)) - dt.date.fromisoformat(str(start))).days + 1
+    days = prices.groupBy("date").agg(F.max(F.when(F.col("ticker") == benchmark, F.col("close"))).alias("close"))
+    w = Window.orderBy("date")
+
+    def run(begin: int, stop: int) -> Column:
+        frame = w.rowsBetween(begin, stop)
+        return F.struct(F.max("close").over(frame).alias("high"), F.min("close").over(frame).alias("low"))
+
+    lengths = [1 << k for k in range(max(most, 1).bit_length())]
+    return days.select("date", F.row_number().over(w).alias("day"),
+                       F.array(*(run(0, n - 1) for n in lengths)).alias("ahead"),
+                       F.array(*(run(1 - n, 0) for n in lengths)).alias("behind"))
+
+
 def attribution_summary(security: DataFrame, start: dt.date | str = "2024-01-01",
                         end: dt.date | str = "2024-12-31", benchmark: str = "SPY") -> DataFrame:
     """Per account: total, positive and negative contribution, hit rate, best and
@@ -96,11 +117,12 @@ def attribution_summary(security: DataFrame, start: dt.date | str = "2024-01-01"
 
 
 def position_returns(ledger: DataFrame, prices: DataFrame, start: dt.date | str, end: dt.date | str,
-                     intervals: DataFrame | None = None) -> DataFrame:
+                     intervals: DataFrame | None = None, sector_map: DataFrame | None = None) -> DataFrame:
     """Daily positions in [start, end] with the ticker's return from its previous
-    price date (r) and the position's value on that date (prev_mv, 0 if not held).
+    price date (r) and the position's value on that date (prev_mv, 0 if not held),
+    and its ``sector`` if a map is given.
 
-    The previous close and the return ride on the price side of the expansion
+    The previous close, the return and the sector ride on the price side of the expansion
     join.  The shares held on the previous price day are the day's own shares,
     except on an interval's first price day, where they come from the latest
     earlier interval that has price days (0 when it holds nothing) - found per
@@ -119,11 +141,14 @@ def position_returns(ledger: DataFrame, prices: DataFrame, start: dt.date | str,
     cal = distinct_prices(prices).select(
         "ticker", "date", "close", F.lag("close").over(tw).alias("_prev_close"),
         (ratio(F.col("close"), F.lag("close").over(tw)) - 1).alias("r"))
+    if sector_map is not None:
+        cal = with_sector(cal, sector_map)
     dp = daily_positions(ledger, prices, start, end, intervals=iv, carry=["f_date", "_prev_shares"], calendar=cal)
     held_before = F.when(F.col("date") == F.col("f_date"), F.coalesce(F.col("_prev_shares"), F.lit(0))) \
         .otherwise(F.col("shares"))
     prev_mv = F.coalesce((held_before * F.col("_prev_close")).cast("double"), F.lit(0.0))
-    return dp.select("acct_num", "ticker", "date", "market_value", prev_mv.alias("prev_mv"), "r")
+    return dp.select("acct_num", "ticker", "date", "market_value", prev_mv.alias("prev_mv"), "r",
+                     *(["sector"] if sector_map is not None else []))
 
 
 def timeseries_attribution(ledger: DataFrame, prices: DataFrame, start: dt.date | str = "2024-01-01",
@@ -160,7 +185,7 @@ def sector_attribution(ledger: DataFrame, prices: DataFrame, sector_map: DataFra
                        benchmark: str = "SPY", intervals: DataFrame | None = None) -> DataFrame:
     """Brinson allocation, selection and interaction effects per (acct_num, sector)."""
     s, e = _d(start), _d(end)
-    pr = with_sector(position_returns(ledger, prices, start, end, intervals), sector_map)
+    pr = position_returns(ledger, prices, start, end, intervals, sector_map)
     sec = pr.groupBy("acct_num", "date", "sector").agg(
         F.sum("market_value").alias("_mv"),
         F.sum(F.col("prev_mv") * F.col("r")).alias("_num"),

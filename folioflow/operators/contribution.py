@@ -51,15 +51,14 @@ def return_contribution(ledger: DataFrame, prices: DataFrame, start: dt.date | s
     """Per (acct_num, ticker): average weight, price range return, cost basis and
     contribution in dollars, basis points and percent of the account's total."""
     s, e = _d(start), _d(end)
-    h = (daily_positions(ledger, prices, start, end, intervals=intervals)
-         .where((F.col("shares") > 0) & (F.col("ticker") != CASH_TICKER)))
     px = distinct_prices(prices.where(F.col("date").between(s, e)))
     tw = Window.partitionBy("ticker").orderBy("date")
     r = F.coalesce(ratio(F.col("close"), F.lag("close").over(tw)) - 1, F.lit(0.0))
-    rets = px.select("ticker", "date", r.alias("r"))
+    h = (daily_positions(ledger, prices, start, end, intervals=intervals,
+                         calendar=px.select("ticker", "date", "close", r.alias("r")))
+         .where((F.col("shares") > 0) & (F.col("ticker") != CASH_TICKER)))
     pw = Window.partitionBy("acct_num", "ticker").orderBy("date")
-    h = (h.join(rets, ["ticker", "date"])
-         .withColumn("contrib", F.lag("market_value").over(pw).cast("double") * F.col("r")))
+    h = (h.withColumn("contrib", F.lag("market_value").over(pw).cast("double") * F.col("r")))
     day = Window.partitionBy("acct_num", "date")
     hd = h.withColumn("V", F.sum("market_value").over(day)).withColumn("C", F.sum("contrib").over(day))
     per = hd.groupBy("acct_num", "ticker").agg(
@@ -108,17 +107,21 @@ def contribution_by_sector(contrib: DataFrame, sector_map: DataFrame) -> DataFra
         best_by("contribution_bps").alias("best_ticker"))
 
 
-def dividend_adjusted_return(ledger: DataFrame, prices: DataFrame, positions: DataFrame | None = None) -> DataFrame:
+def dividend_adjusted_return(ledger: DataFrame, prices: DataFrame, intervals: DataFrame | None = None) -> DataFrame:
     """Daily price return of each held position with the day's dividends per
-    share added back."""
-    dp = positions if positions is not None else daily_positions(ledger, prices)
+    share added back.
+
+    Every day with ledger rows starts an interval, so dividends join intervals, not days."""
+    iv = intervals if intervals is not None else position_intervals(ledger)
     divs = (ledger.where(has_ticker("ticker") & is_dividend())
-            .groupBy("acct_num", "ticker", F.col("transaction_date").alias("date"))
+            .groupBy("acct_num", "ticker", F.col("transaction_date").alias("from_date"))
             .agg(F.sum(nz("amount")).cast(MONEY_TOTAL).alias("div")))
     tw = Window.partitionBy("ticker").orderBy("date")
-    prev = distinct_prices(prices).select("ticker", "date", F.lag("close").over(tw).alias("prev_close"))
-    out = (dp.join(divs, ["acct_num", "ticker", "date"], "left").join(prev, ["ticker", "date"], "left")
-           .withColumn("div", F.coalesce(F.col("div"), F.lit(0).cast(MONEY_TOTAL))))
+    cal = distinct_prices(prices).select("ticker", "date", "close", F.lag("close").over(tw).alias("prev_close"))
+    out = daily_positions(ledger, prices, intervals=iv.join(divs, ["acct_num", "ticker", "from_date"], "left"),
+                          carry=["from_date", "div"], calendar=cal)
+    today = F.when(F.col("date") == F.col("from_date"), F.col("div"))
+    out = out.withColumn("div", F.coalesce(today, F.lit(0).cast(MONEY_TOTAL)))
     dps = ratio(F.col("div"), F.col("shares"))
     adj = F.try_divide(F.col("close").cast("double") + dps, F.col("prev_close").cast("double")) - 1
     return out.select("acct_num", "ticker", "date", "shares", "close", "div", dps.alias("dps"), "prev_close",

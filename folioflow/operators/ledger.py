@@ -178,8 +178,12 @@ def register_logins(users: DataFrame, logins: DataFrame) -> DataFrame:
 
 
 def duplicate_trades(ledger: DataFrame) -> DataFrame:
-    """Groups of rows equal in all columns but id (NULLs equal)."""
-    g = ledger.groupBy(*LEDGER_COLUMNS).agg(
+    """Groups of rows equal in all columns but id (NULLs equal).
+
+    Rows whose content hash occurs once are left out before ids are gathered."""
+    content = F.xxhash64(*LEDGER_COLUMNS)
+    repeated = ledger.groupBy(content.alias("_content")).count().where("count > 1").select("_content")
+    g = ledger.withColumn("_content", content).join(repeated, "_content", "left_semi").groupBy(*LEDGER_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"),
         F.array_sort(F.collect_list("id")).alias("ids"))
     return g.where(F.col("copies") >= 2).select("first_id", *LEDGER_COLUMNS, "copies", "ids")

@@ -361,8 +361,7 @@ def sum_distinct_market_value(positions: DataFrame) -> DataFrame:
 def daily_cash_balance(ledger: DataFrame) -> DataFrame:
     """Per (acct_num, day with rows): cash by kind and the running balance."""
     amt = nz("amount")
-    day = (ledger.repartition("acct_num")
-           .groupBy("acct_num", F.col("transaction_date").alias("date")).agg(
+    day = (ledger.groupBy("acct_num", F.col("transaction_date").alias("date")).agg(
                F.count(F.lit(1)).alias("rows"),
                money_sum("amount").alias("day_flow"),
                F.sum(F.when(is_external_flow(), amt).otherwise(0)).cast(MONEY_TOTAL).alias("external"),

@@ -32,12 +32,10 @@ def _date(d: dt.date | str | Column | None) -> Column | None:
 def daily_trades(ledger: DataFrame) -> DataFrame:
     """Ledger rows with a ticker, summed per (acct_num, ticker, date).
 
-    The input is hash-partitioned on (acct_num, ticker) once; the day totals and
-    every later per-position window reuse that partitioning without another
-    shuffle.
+    Rows are summed where they are read, and only day totals are shuffled, so a
+    ticker that a large account trades all the time stays small.
     """
-    rows = ledger.where(has_ticker("ticker"))
-    return (rows.repartition("acct_num", "ticker")
+    return (ledger.where(has_ticker("ticker"))
             .groupBy("acct_num", "ticker", F.col("transaction_date").alias("date"))
             .agg(F.sum(nz("shares")).alias("day_shares"),
                  F.sum(nz("amount")).alias("day_amount"),
@@ -109,13 +107,8 @@ def daily_positions(ledger: DataFrame, prices: DataFrame,
                          value("shares", "close").alias("market_value"), *carry, *extra)
 
 
-def account_day_values(positions: DataFrame) -> DataFrame:
-    """Sum of market values per (acct_num, date)."""
-    return positions.groupBy("acct_num", "date").agg(F.sum("market_value").alias("dailyval"))
-
-
 __all__ = ["daily_trades", "position_intervals", "held_shares_on", "daily_positions",
-           "account_day_values", "money_sum"]
+           "money_sum"]
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating the

@@ -63,21 +63,13 @@ def position_intervals(spark: SparkSession, root: str) -> DataFrame:
     return positions_table(spark, root).select("acct_num", "ticker", "from_date", "to_date", "shares")
 
 
-def clustered_positions(spark: SparkSession, root: str) -> DataFrame:
-    """The positions table hash-clustered on (account, ticker): expanding
-    intervals to days costs more for long holdings, and hashing the pairs spreads
-    that work evenly; later per-position windows reuse the clustering."""
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return positions_table(spark, root).repartition(n, "acct_num", "ticker")
-
-
 def daily_positions(spark: SparkSession, root: str) -> DataFrame:
     return P.daily_positions(_t(spark, root, "ledger"), _t(spark, root, "prices"),
-                             intervals=clustered_positions(spark, root))
+                             intervals=positions_table(spark, root))
 
 
 def _ledger_prices(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return _t(spark, root, "ledger"), _t(spark, root, "prices"), clustered_positions(spark, root)
+    return _t(spark, root, "ledger"), _t(spark, root, "prices"), positions_table(spark, root)
 
 
 def current_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -209,7 +201,7 @@ def contribution_by_sector(spark: SparkSession, root: str) -> DataFrame:
 
 def dividend_adjusted_return(spark: SparkSession, root: str) -> DataFrame:
     return C.dividend_adjusted_return(_t(spark, root, "ledger"), _t(spark, root, "prices"),
-                                      positions=daily_positions(spark, root))
+                                      intervals=position_intervals(spark, root))
 
 
 def holding_runs_table(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +233,8 @@ def account_money_weighted_return(spark: SparkSession, root: str) -> DataFrame:
 
 def security_attribution(spark: SparkSession, root: str, start: str = "2024-01-01", end: str = "2024-12-31",
                          benchmark: str = "SPY") -> DataFrame:
-    return A.security_attribution(_t(spark, root, "ledger"), _t(spark, root, "prices"), start, end, benchmark)
+    ledger, prices, iv = _ledger_prices(spark, root)
+    return A.security_attribution(ledger, prices, start, end, benchmark, intervals=iv)
 
 
 def attribution_summary(spark: SparkSession, root: str, start: str = "2024-01-01", end: str = "2024-12-31",

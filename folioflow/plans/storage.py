@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioflow import __version__
-from folioflow.session import local_path, stable_path, work_path, write_table
+from folioflow.session import stable_path, work_path, write_table
 
 def _account_layout(df: DataFrame, buckets: int | None, order: list[str] | None) -> DataFrame:
     """Rows with their account bucket, range-partitioned on (bucket, account,
@@ -102,7 +102,7 @@ def finished_runs(spark: SparkSession, base: str, last: str) -> list[str]:
     return sorted(run for run in runs if has_data(spark, f"{run}/{last}"))
 
 
-__all__ = ["write_by_account", "write_table", "keyed_path", "has_data", "finished_runs", "local_path", "work_path"]
+__all__ = ["write_by_account", "write_table", "keyed_path", "has_data", "finished_runs", "work_path"]
 
 
 def shared_table(spark: SparkSession, name: str, root: str, inputs: list[str], build, params: str = "",

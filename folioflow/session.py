@@ -8,7 +8,6 @@ scratch folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,7 +50,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured
-    if not sc.master.startswith("local"):
+    if sc.master.split("[")[0] != "local":
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     local = tempfile.mkdtemp(prefix="folioflow-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
@@ -92,12 +91,3 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     # the written schema keeps partition columns typed as they were
     out = spark.read.schema(df.schema).parquet(target)
     return out.select(*df.columns)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in local mode."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
