@@ -50,13 +50,13 @@ def inception_date(spark: SparkSession, root: str) -> DataFrame:
     return L.inception_date(_t(spark, root, "ledger"))
 
 
-def positions_table(spark: SparkSession, root: str) -> DataFrame:
+def positions_table(spark: SparkSession, root: str, account: int | None = None) -> DataFrame:
     """The positions table (holding intervals of every account and ticker),
     written partitioned by account once per ledger version and shared by every
     report that needs held shares."""
     return shared_table(spark, "positions", root, ["ledger"],
                         lambda: P.position_intervals(_t(spark, root, "ledger"), with_amounts=True),
-                        by_account=True, order=["ticker", "from_date"])
+                        by_account=True, order=["ticker", "from_date"], account=account)
 
 
 def position_intervals(spark: SparkSession, root: str) -> DataFrame:
@@ -68,8 +68,23 @@ def daily_positions(spark: SparkSession, root: str) -> DataFrame:
                              intervals=positions_table(spark, root))
 
 
-def _ledger_prices(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return _t(spark, root, "ledger"), _t(spark, root, "prices"), positions_table(spark, root)
+def _ledger_prices(spark: SparkSession, root: str,
+                   account: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Ledger, prices and positions, of one account if given."""
+    ledger = _t(spark, root, "ledger")
+    if account is not None:
+        ledger = ledger.where(F.col("acct_num") == account)
+    return ledger, _t(spark, root, "prices"), positions_table(spark, root, account)
+
+
+def _period(spark: SparkSession, root: str, start: str | None, end: str | None) -> tuple[str, str]:
+    """The period with open ends set to the first or last day of the ledger and prices."""
+    if start is None or end is None:
+        days = (_t(spark, root, "ledger").select(F.col("transaction_date").alias("date"))
+                .unionByName(_t(spark, root, "prices").select("date")))
+        first, last = days.agg(F.min("date"), F.max("date")).first()
+        start, end = start or str(first or "1970-01-01"), end or str(last or "1970-01-01")
+    return start, end
 
 
 def current_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -80,8 +95,10 @@ def holdings_as_of(spark: SparkSession, root: str, as_of: str = "2023-06-30") ->
     return Q.holdings_as_of(_t(spark, root, "ledger"), _t(spark, root, "prices"), as_of)
 
 
-def holdings_analysis(spark: SparkSession, root: str, start: str = "2023-01-01", end: str = "2023-12-31") -> DataFrame:
-    ledger, prices, iv = _ledger_prices(spark, root)
+def holdings_analysis(spark: SparkSession, root: str, start: str | None = "2023-01-01", end: str | None = "2023-12-31",
+                      account: int | None = None) -> DataFrame:
+    start, end = _period(spark, root, start, end)
+    ledger, prices, iv = _ledger_prices(spark, root, account)
     return Q.holdings_analysis(ledger, prices, start, end, intervals=iv)
 
 
@@ -105,8 +122,9 @@ def price_gaps(spark: SparkSession, root: str) -> DataFrame:
     return X.price_gaps(_t(spark, root, "prices"))
 
 
-def month_end_holdings(spark: SparkSession, root: str, y0: int = 2023, y1: int = 2024) -> DataFrame:
-    ledger, prices, iv = _ledger_prices(spark, root)
+def month_end_holdings(spark: SparkSession, root: str, y0: int = 2023, y1: int = 2024,
+                       account: int | None = None) -> DataFrame:
+    ledger, prices, iv = _ledger_prices(spark, root, account)
     return Q.month_end_holdings(ledger, prices, y0, y1, intervals=iv)
 
 
@@ -154,8 +172,9 @@ def month_detail(spark: SparkSession, root: str, month: str = "2024-03") -> Data
     return Q.month_detail(_t(spark, root, "ledger"), _t(spark, root, "prices"), month)
 
 
-def monthly_performance(spark: SparkSession, root: str, y0: int = 2023, y1: int = 2024) -> DataFrame:
-    ledger, prices, iv = _ledger_prices(spark, root)
+def monthly_performance(spark: SparkSession, root: str, y0: int = 2023, y1: int = 2024,
+                        account: int | None = None) -> DataFrame:
+    ledger, prices, iv = _ledger_prices(spark, root, account)
     return Q.monthly_performance(ledger, prices, y0, y1, intervals=iv)
 
 
@@ -181,9 +200,10 @@ def dividend_income_by_month(spark: SparkSession, root: str) -> DataFrame:
 # Contribution
 
 
-def return_contribution(spark: SparkSession, root: str, start: str = "2024-01-01",
-                        end: str = "2024-12-31") -> DataFrame:
-    ledger, prices, iv = _ledger_prices(spark, root)
+def return_contribution(spark: SparkSession, root: str, start: str | None = "2024-01-01",
+                        end: str | None = "2024-12-31", account: int | None = None) -> DataFrame:
+    start, end = _period(spark, root, start, end)
+    ledger, prices, iv = _ledger_prices(spark, root, account)
     return C.return_contribution(ledger, prices, start, end, intervals=iv)
 
 
@@ -231,9 +251,11 @@ def account_money_weighted_return(spark: SparkSession, root: str) -> DataFrame:
 # Attribution
 
 
-def security_attribution(spark: SparkSession, root: str, start: str = "2024-01-01", end: str = "2024-12-31",
-                         benchmark: str = "SPY") -> DataFrame:
-    ledger, prices, iv = _ledger_prices(spark, root)
+def security_attribution(spark: SparkSession, root: str, start: str | None = "2024-01-01",
+                         end: str | None = "2024-12-31",
+                         benchmark: str = "SPY", account: int | None = None) -> DataFrame:
+    start, end = _period(spark, root, start, end)
+    ledger, prices, iv = _ledger_prices(spark, root, account)
     return A.security_attribution(ledger, prices, start, end, benchmark, intervals=iv)
 
 
@@ -242,9 +264,11 @@ def attribution_summary(spark: SparkSession, root: str, start: str = "2024-01-01
     return A.attribution_summary(security_attribution(spark, root, start, end, benchmark), start, end, benchmark)
 
 
-def sector_attribution(spark: SparkSession, root: str, start: str = "2024-01-01", end: str = "2024-12-31",
-                       benchmark: str = "SPY") -> DataFrame:
-    ledger, prices, iv = _ledger_prices(spark, root)
+def sector_attribution(spark: SparkSession, root: str, start: str | None = "2024-01-01",
+                       end: str | None = "2024-12-31",
+                       benchmark: str = "SPY", account: int | None = None) -> DataFrame:
+    start, end = _period(spark, root, start, end)
+    ledger, prices, iv = _ledger_prices(spark, root, account)
     return A.sector_attribution(ledger, prices, _t(spark, root, "sector_map"), _t(spark, root, "sector_weights"),
                                 start, end, benchmark, intervals=iv)
 
@@ -253,9 +277,12 @@ def effect_summary(spark: SparkSession, root: str) -> DataFrame:
     return A.effect_summary(sector_attribution(spark, root))
 
 
-def timeseries_attribution(spark: SparkSession, root: str, start: str = "2024-01-01", end: str = "2024-12-31",
-                           benchmark: str = "SPY", selection_share: float = 0.6) -> DataFrame:
-    ledger, prices, iv = _ledger_prices(spark, root)
+def timeseries_attribution(spark: SparkSession, root: str, start: str | None = "2024-01-01",
+                           end: str | None = "2024-12-31",
+                           benchmark: str = "SPY", selection_share: float = 0.6,
+                           account: int | None = None) -> DataFrame:
+    start, end = _period(spark, root, start, end)
+    ledger, prices, iv = _ledger_prices(spark, root, account)
     return A.timeseries_attribution(ledger, prices, start, end, benchmark, selection_share, intervals=iv)
 
 
@@ -351,15 +378,15 @@ def _changes_snapshot(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
     """Apply the change requests once per input and keep the resulting ledger
     snapshot and the outcome table; a rerun returns the written tables."""
     ledger, changes = _t(spark, root, "ledger"), _t(spark, root, "ledger_changes")
-    base = f"{keyed_path(spark, 'ledger_snapshots', root)}/{input_fingerprint(spark, root, ['ledger', 'ledger_changes'])}"
-    snap, outcomes = f"{base}/ledger", f"{base}/outcomes"
-    if not (has_data(spark, snap) and has_data(spark, outcomes)):
+    version = input_fingerprint(spark, root, ["ledger", "ledger_changes"])
+    base = f"{keyed_path(spark, 'ledger_snapshots', root)}/{version}"
+    runs = finished_runs(spark, base, "ledger")
+    run = runs[0] if runs else f"{base}/{uuid.uuid4().hex}"
+    if not runs:  # the ledger is written last, so a run that was stopped before counts for nothing
         out, final = L.resolve_changes(ledger, changes)
-        # the snapshot goes to its own folder; the ledger being read is never overwritten
-        out.write.mode("overwrite").parquet(outcomes)
-        final.write.mode("overwrite").parquet(snap)
-    schema = _t(spark, root, "ledger").schema
-    return spark.read.schema(schema).parquet(snap), spark.read.parquet(outcomes)
+        out.write.parquet(f"{run}/outcomes")
+        final.write.parquet(f"{run}/ledger")
+    return spark.read.schema(ledger.schema).parquet(f"{run}/ledger"), spark.read.parquet(f"{run}/outcomes")
 
 
 def apply_ledger_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ import hashlib
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioflow import __version__
@@ -21,13 +21,17 @@ def _account_layout(df: DataFrame, buckets: int | None, order: list[str] | None)
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = buckets or n
-    bucket = F.pmod(F.xxhash64("acct_num"), F.lit(buckets)).cast("int")
     keys = ["acct_bucket", "acct_num", *(order or [])]
-    return (df.withColumn("acct_bucket", bucket)
+    return (df.withColumn("acct_buckets", F.lit(buckets))
+            .withColumn("acct_bucket", _bucket(F.col("acct_num")))
             .repartitionByRange(n, *keys)
             .sortWithinPartitions(*keys))
 
 
+def _bucket(account: Column) -> Column:
+    return F.pmod(F.xxhash64(account), F.col("acct_buckets")).cast("int")
+
+
 def write_by_account(df: DataFrame, name: str, buckets: int | None = None,
                      order: list[str] | None = None) -> DataFrame:
     """Write ``df`` partitioned by account: rows go to ``buckets`` folders by a
@@ -39,7 +43,7 @@ def write_by_account(df: DataFrame, name: str, buckets: int | None = None,
     spark = df.sparkSession
     path = work_path(spark, name)
     laid = _account_layout(df, buckets, order)
-    laid.write.mode("errorifexists").partitionBy("acct_bucket").parquet(path)
+    laid.write.mode("errorifexists").partitionBy("acct_buckets", "acct_bucket").parquet(path)
     schema = laid.schema
     return spark.read.schema(schema).parquet(path).select(*df.columns)
 
@@ -106,12 +110,14 @@ __all__ = ["write_by_account", "write_table", "keyed_path", "has_data", "finishe
 
 
 def shared_table(spark: SparkSession, name: str, root: str, inputs: list[str], build, params: str = "",
-                 by_account: bool = False, order: list[str] | None = None) -> DataFrame:
+                 by_account: bool = False, order: list[str] | None = None, account: int | None = None) -> DataFrame:
     """A derived table kept once per version of its input tables.
 
     The first job that needs it builds and writes it to a private folder, then
     renames that folder into place (atomic on HDFS-like stores); a job that loses
     the race reads the winner's table.  Later jobs on the same inputs read it.
+    With ``account``, only the folder that holds this account is read (tables
+    written ``by_account``).
     """
     key = input_fingerprint(spark, root, inputs)
     path = f"{stable_path(spark, name)}/{key}{('/' + params) if params else ''}"
@@ -123,7 +129,7 @@ def shared_table(spark: SparkSession, name: str, root: str, inputs: list[str], b
         df = build()
         tmp = f"{path}.tmp-{uuid.uuid4().hex}"
         if by_account:
-            _account_layout(df, None, order).write.partitionBy("acct_bucket").parquet(tmp)
+            _account_layout(df, None, order).write.partitionBy("acct_buckets", "acct_bucket").parquet(tmp)
         else:
             df.write.parquet(tmp)
         fs.mkdirs(target.getParent())
@@ -134,6 +140,9 @@ def shared_table(spark: SparkSession, name: str, root: str, inputs: list[str], b
             fs.delete(tmp_path, True)
         elif not fs.rename(tmp_path, target) and not fs.exists(target):
             raise RuntimeError(f"could not publish {path}")
-    # Parquet keeps the column types; only the bucket folder column is inferred
+    # Parquet keeps the column types; only the bucket folder columns are inferred
     out = spark.read.parquet(path)
-    return out.drop("acct_bucket") if by_account else out
+    if account is not None:
+        own = F.lit(account).cast("long")
+        out = out.where((F.col("acct_num") == own) & (F.col("acct_bucket") == _bucket(own)))
+    return out.drop("acct_buckets", "acct_bucket")
