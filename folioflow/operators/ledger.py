@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioflow.functions.columns import EXTERNAL_FLOW_TYPE, STANDARD_TYPES, has_ticker
 from folioflow.functions.sequence import with_sequence
+from folioflow.session import write_table
 from folioflow.sources.tables import LEDGER_COLUMNS
 
 LEDGER_OUT = ["id"] + LEDGER_COLUMNS
@@ -102,9 +103,13 @@ def _classified_requests(ledger: DataFrame, changes: DataFrame, next_id: int | N
     return req.withColumn("_target", target)
 
 
-def resolve_changes(ledger: DataFrame, changes: DataFrame, next_id: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Return (requests with outcome, final ledger)."""
-    req = _classified_requests(ledger, changes, next_id)
+def _new_values() -> Column:
+    """The values that an insert or update gives a ledger row."""
+    return F.struct(*[(F.upper("ticker") if c == "ticker" else F.col(c)).alias(c) for c in LEDGER_COLUMNS])
+
+
+def _updates_and_deletes(ledger: DataFrame, req: DataFrame) -> DataFrame:
+    """Valid updates and deletes among classified requests, with ``_applied``: their row exists at that time."""
     valid = req.where(~F.col("_invalid") & F.col("_target").isNotNull())
     # when each id comes into existence: ledger rows always existed, inserts at their change
     # only ids that updates and deletes name need an existence check
@@ -120,7 +125,13 @@ def resolve_changes(ledger: DataFrame, changes: DataFrame, next_id: int | None =
                     .agg(F.min("change_id").alias("_deleted_at")))
     acts = acts.join(first_delete, "_target", "left")
     alive = after_birth & (F.col("_deleted_at").isNull() | (F.col("change_id") <= F.col("_deleted_at")))
-    acts = acts.withColumn("_applied", F.coalesce(alive, F.lit(False)))
+    return acts.withColumn("_applied", F.coalesce(alive, F.lit(False)))
+
+
+def resolve_changes(ledger: DataFrame, changes: DataFrame, next_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Return (requests with outcome, final ledger)."""
+    req = _classified_requests(ledger, changes, next_id)
+    acts = _updates_and_deletes(ledger, req)
     outcome_acts = acts.select("change_id", F.when(F.col("_applied"), "applied").otherwise("not_found").alias("outcome"))
     outcomes = (req.join(outcome_acts, "change_id", "left")
                 .select("change_id", "op", "id",
@@ -128,11 +139,12 @@ def resolve_changes(ledger: DataFrame, changes: DataFrame, next_id: int | None =
                         .when(F.col("op") == "I", "applied")
                         .otherwise(F.coalesce(F.col("outcome"), F.lit("not_found"))).alias("outcome"),
                         F.when(~F.col("_invalid") & (F.col("op") == "I"), F.col("new_id")).alias("new_id")))
-    values = F.struct(*[(F.upper("ticker") if c == "ticker" else F.col(c)).alias(c) for c in LEDGER_COLUMNS])
+    values = _new_values()
     last_update = (acts.where(F.col("_applied") & (F.col("op") == "U")).groupBy("_target")
                    .agg(F.max_by(values, F.col("change_id")).alias("_v")))
     deleted = acts.where(F.col("_applied") & (F.col("op") == "D")).select(F.col("_target").alias("id")).distinct()
-    inserted = valid.where(F.col("op") == "I").select(F.col("_target").alias("id"), values.alias("_v"))
+    inserted = (req.where(~F.col("_invalid") & (F.col("op") == "I"))
+                .select(F.col("_target").alias("id"), values.alias("_v")))
     base = (ledger.select("id", F.struct(*LEDGER_COLUMNS).alias("_v")).unionByName(inserted))
     updates = last_update.select(F.col("_target").alias("id"), F.col("_v").alias("_u"))
     final = (base.join(deleted, "id", "left_anti")
@@ -153,6 +165,33 @@ def ledger_change_outcomes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     return resolve_changes(ledger, changes)[0]
 
 
+def ledger_audit_trail(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every ledger row: given rows and valid inserts are version 1, and each applied update
+    makes the next.  ``from_change`` and ``to_change`` are the requests between which a version stood, and
+    ``ended_by`` tells whether an update or a delete ended it (NULL while it stands).
+
+    Only rows that requests name are put in order; all others pass as they are."""
+    req = _classified_requests(ledger, changes)
+    made = req.where(~F.col("_invalid") & (F.col("op") == "I"))
+    events = (_updates_and_deletes(ledger, req).where("_applied").select("_target", "change_id", "op", *LEDGER_COLUMNS)
+              .unionByName(made.select("_target", "change_id", "op", *LEDGER_COLUMNS))
+              .select(F.col("_target").alias("id"), "change_id", "op", _new_values().alias("_v")))
+    events = write_table(events, "ledger_events")
+    named = events.select("id").distinct()
+    given = ledger.select("id", F.lit(None).cast("long").alias("change_id"), F.lit(None).cast("string").alias("op"),
+                          F.struct(*LEDGER_COLUMNS).alias("_v"))
+    order = Window.partitionBy("id").orderBy(F.col("change_id").asc_nulls_first())
+    versions = given.join(named, "id", "left_semi").unionByName(events).select(
+        "id", F.row_number().over(order).alias("version"), F.col("change_id").alias("from_change"),
+        F.lead("change_id").over(order).alias("to_change"), F.lead("op").over(order).alias("ended_by"), "op", "_v")
+    still = given.join(named, "id", "left_anti").select(
+        "id", F.lit(1).alias("version"), F.col("change_id").alias("from_change"),
+        F.col("change_id").alias("to_change"), F.col("op").alias("ended_by"), "op", "_v")
+    return (versions.where(F.coalesce(F.col("op") != "D", F.lit(True))).unionByName(still)
+            .select("id", "version", "from_change", "to_change", "ended_by",
+                    *[F.col(f"_v.{c}").alias(c) for c in LEDGER_COLUMNS]))
+
+
 # ---------------------------------------------------------------------------
 # Users
 

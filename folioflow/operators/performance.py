@@ -61,6 +61,50 @@ def holdings_as_of(ledger: DataFrame, prices: DataFrame, as_of: dt.date | str =
         value("shares", "price").alias("market_value"))
 
 
+def holdings_as_of_largest(ledger: DataFrame, prices: DataFrame, as_of: dt.date | str = "2023-06-30",
+                           intervals: DataFrame | None = None) -> DataFrame:
+    """Long, non-cash holdings up to ``as_of``, each at its largest share count on a priced day (the latest
+    such day).  Positions reduced or sold since then still appear.
+
+    Shares only change between intervals, so each interval needs just its last priced day."""
+    bound = _d(as_of)
+    if intervals is None:
+        intervals = position_intervals(ledger.where(F.col("transaction_date") <= bound))
+    held = intervals.where((F.col("from_date") <= bound) & (F.col("shares") > 0) & (F.col("ticker") != CASH_TICKER))
+    held = held.select("acct_num", "ticker", "shares", "from_date",
+                       F.least(F.coalesce(F.date_sub("to_date", 1), bound), bound).alias("date"))
+    priced = held.join(asof_close(held, prices), ["ticker", "date"]).where(F.col("price_date") >= F.col("from_date"))
+    best = priced.groupBy("acct_num", "ticker").agg(F.max(F.struct("shares", "price_date", "close")).alias("_b"))
+    return best.select("acct_num", "ticker", "_b.shares", "_b.price_date", F.col("_b.close").alias("price"),
+                       value("_b.shares", "_b.close").alias("market_value"))
+
+
+def position_totals(ledger: DataFrame) -> DataFrame:
+    """Rows, shares and cash amount per (acct_num, ticker), blank and NULL tickers included."""
+    return ledger.groupBy("acct_num", "ticker").agg(
+        F.count(F.lit(1)).alias("rows"), qty_sum("shares").alias("shares"), money_sum("amount").alias("amount"))
+
+
+def account_totals(positions: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per account: ledger ``rows``, ``cash``, ``value`` of its positions at the given close per ticker, and how
+    many held tickers are ``unpriced``."""
+    held = has_ticker("ticker") & (F.col("shares") != 0)
+    return (positions.join(closes.select("ticker", "close"), "ticker", "left").groupBy("acct_num").agg(
+        F.sum("rows").alias("rows"), money_sum("amount").alias("cash"),
+        F.sum(F.when(held, nz(value("shares", "close"))).otherwise(0)).cast(VALUE).alias("value"),
+        F.count_if(held & F.col("close").isNull()).alias("unpriced")))
+
+
+def totals_before_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows, cash and holdings value of every account in two ``account_totals``; 0 where it is missing."""
+    both = before.join(after.select("acct_num", *[F.col(c).alias(f"{c}_after") for c in ("rows", "cash", "value")]),
+                       "acct_num", "full")
+    return both.select("acct_num", *[
+        F.coalesce(c, F.lit(0)).cast(t).alias(name)
+        for c, t in (("rows", "long"), ("cash", MONEY_TOTAL), ("value", VALUE))
+        for c, name in ((c, f"{c}_before"), (f"{c}_after", f"{c}_after"))])
+
+
 # ---------------------------------------------------------------------------
 # Daily performance
 
@@ -124,6 +168,16 @@ def daily_performance(ledger: DataFrame, prices: DataFrame, start: dt.date | str
     return with_benchmark(performance_base(ledger, prices, start, end, positions), prices, benchmark)
 
 
+def restated_values(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(acct_num, date) of two daily performance tables whose total value differs or that only one holds."""
+    old, new = (t.select("acct_num", "date", F.col("total_value").alias(f"value_{side}"),
+                         F.col("pct_return").alias(f"return_{side}"), F.lit(True).alias(f"_{side}"))
+                for t, side in ((before, "before"), (after, "after")))
+    same = F.col("_before") & F.col("_after") & F.col("value_before").eqNullSafe(F.col("value_after"))
+    return (old.join(new, ["acct_num", "date"], "full").where(~F.coalesce(same, F.lit(False)))
+            .select("acct_num", "date", "value_before", "value_after", "return_before", "return_after"))
+
+
 # ---------------------------------------------------------------------------
 # Period gain/loss per asset
 
@@ -604,3 +658,10 @@ SELECT s.acct_num, s.ticker, first_date, last_date, days_held, start_shares, sta
             / CAST(start_value AS DOUBLE) * 100 ELSE 0 END AS total_return_pct
 FROM s LEFT JOIN t USING (acct_num, ticker)
 """
+
+HOLDINGS_AS_OF_LARGEST_SQL = f"""
+WITH p AS ({DAILY_POSITIONS_SQL}),
+k AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY acct_num, ticker ORDER BY shares DESC, date DESC) AS n
+      FROM p WHERE date <= DATE '2023-06-30' AND shares > 0 AND ticker <> 'CASHX')
+SELECT acct_num, ticker, shares, date AS price_date, close AS price, market_value FROM k WHERE n = 1
+"""

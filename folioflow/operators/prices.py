@@ -101,17 +101,23 @@ def close_on_or_before(prices: DataFrame, as_of: dt.date | str | Column) -> Data
 
 def trade_price_asof(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     """Every ledger row with its ticker's close on or before, and strictly before,
-    its transaction date."""
+    its transaction date.
+
+    One timeline per ticker holds its price days and its trade days, each once, so
+    a single window finds both."""
     rows = ledger.where(has_ticker("ticker")).select("id", "ticker", "transaction_date")
-    keys = rows.select("ticker", F.col("transaction_date").alias("date"))
-    incl = asof_close(keys, prices, strict=False, prefix="incl_")
-    strict = asof_close(keys, prices, strict=True, prefix="strict_")
-    looked = incl.join(strict, ["ticker", "date"]).withColumnRenamed("date", "transaction_date")
+    day = F.col("transaction_date").alias("date")
+    priced = distinct_prices(prices).select("ticker", "date", F.struct("date", "close").alias("_p"))
+    days = (rows.select("ticker", day, F.lit(None).cast(priced.schema["_p"].dataType).alias("_p")).distinct()
+            .unionByName(priced).groupBy("ticker", "date").agg(F.max("_p").alias("_p")))
+    w = Window.partitionBy("ticker").orderBy("date")
+    looked = days.select("ticker", F.col("date").alias("transaction_date"), *[
+        F.last("_p", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, last)).alias(name)
+        for name, last in (("_incl", Window.currentRow), ("_strict", -1))])
     return (rows.join(looked, ["ticker", "transaction_date"], "left")
-            .select("id", "ticker", "transaction_date", "incl_price_date", "incl_close",
-                    "strict_price_date", "strict_close")
-            .withColumnRenamed("incl_price_date", "incl_date")
-            .withColumnRenamed("strict_price_date", "strict_date"))
+            .select("id", "ticker", "transaction_date", F.col("_incl.date").alias("incl_date"),
+                    F.col("_incl.close").alias("incl_close"), F.col("_strict.date").alias("strict_date"),
+                    F.col("_strict.close").alias("strict_close")))
 
 
 def benchmark_daily_returns(prices: DataFrame, benchmarks: list[str] | None = None) -> DataFrame:

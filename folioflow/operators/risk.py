@@ -13,6 +13,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folioflow.functions.columns import ratio
+from folioflow.operators.performance import CURRENT_POSITIONS_SQL
+from folioflow.operators.prices import distinct_prices
+
 TRADING_DAYS = 252
 # Cut points of the volatility risk band (annualised volatility).
 RISK_BANDS = [(0.10, "low"), (0.20, "moderate"), (0.30, "high")]
@@ -136,6 +140,52 @@ def growth_of_value(perf: DataFrame, amount: float = 10000.0) -> DataFrame:
         (F.lit(amount) * F.product(1 + F.col("bench_return")).over(w)).alias("benchmark_value"))
 
 
+def composite_monthly_return(perf: DataFrame, bench: DataFrame) -> DataFrame:
+    """Per month the return of all accounts together, weighted by their value before the month, the spread of
+    their returns, and the benchmark's return over all its days (``bench``: date, daily_return)."""
+    month = F.date_format("date", "yyyy-MM").alias("month")
+    per = perf.groupBy("acct_num", month).agg(
+        F.count("pct_return").alias("days"), (F.product(1 + F.col("pct_return")) - 1).alias("r"),
+        F.max_by("total_value", "date").alias("last"))
+    base = F.lag("last").over(Window.partitionBy("acct_num").orderBy("month"))
+    taking = per.withColumn("base", base).where((F.col("base") > 0) & (F.col("days") > 0))
+    months = taking.groupBy("month").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("base").cast("decimal(38,5)").alias("assets"),
+        (F.sum(F.col("base").cast("double") * F.col("r")) / F.sum("base").cast("double")).alias("composite_return"),
+        F.stddev_samp("r").alias("dispersion"))
+    bench_months = bench.groupBy(month).agg((F.product(1 + F.col("daily_return")) - 1).alias("bench_return"))
+    return months.join(bench_months, "month", "left")
+
+
+def account_value_at_risk(positions: DataFrame, prices: DataFrame, days: int = 250, level: float = 0.05) -> DataFrame:
+    """What each account's current positions would have gained or lost on each of the latest ``days`` market
+    days: value at risk and expected shortfall at ``level``, and the worst day.
+
+    Each ticker's returns form one array of ``days`` values, so positions meet them in one row per ticker."""
+    recent = prices.select("date").distinct().orderBy(F.col("date").desc()).limit(days)
+    calendar = recent.agg(F.array_sort(F.collect_list("date"))).scalar()
+    by_day = Window.partitionBy("ticker").orderBy("date")
+    moves = distinct_prices(prices).select(
+        "ticker", "date", (ratio(F.col("close"), F.lag("close").over(by_day)) - 1).alias("r"))
+    moves = (moves.join(F.broadcast(recent), "date", "left_semi").groupBy("ticker")
+             .agg(F.map_from_entries(F.collect_list(F.struct("date", "r"))).alias("moves")))
+    returns = moves.withColumn("calendar", calendar).select("ticker", F.transform(
+        "calendar", lambda day: F.coalesce(F.try_element_at("moves", day), F.lit(0.0))).alias("returns"))
+    results = (positions.join(returns, "ticker").select("acct_num", "market_value", F.posexplode("returns"))
+               .groupBy("acct_num", "pos").agg(F.sum("market_value").alias("value"),
+                                               F.sum(F.col("market_value").cast("double") * F.col("col")).alias("result")))
+    worst_first = F.array_sort(F.collect_list(F.struct("result", "pos")))
+    per = results.groupBy("acct_num").agg(F.max("value").alias("value"), worst_first.alias("results"))
+    n = F.size("results")
+    cut = F.floor(F.lit(level) * n).cast("int")
+    tail = F.aggregate(F.slice("results", 1, cut + 1), F.lit(0.0), lambda total, x: total + x["result"])
+    return per.select(
+        "acct_num", F.col("value").cast("decimal(38,2)").alias("value"), n.alias("days"),
+        (-F.get("results", cut)["result"]).alias("value_at_risk"), (-tail / (cut + 1)).alias("expected_shortfall"),
+        F.get(calendar, F.get("results", F.lit(0))["pos"]).alias("worst_day"),
+        F.get("results", F.lit(0))["result"].alias("worst_result"))
+
+
 def account_risk_dashboard(accounts: DataFrame, inception: DataFrame, current: DataFrame, perf: DataFrame,
                            risk_free: float = 0.0) -> DataFrame:
     """One row per account combining inception, current value and the risk
@@ -171,3 +221,22 @@ def monthly_time_weighted_return(perf: DataFrame) -> DataFrame:
         (F.product(F.when(r.isNotNull(), 1 + r)) - 1).alias("twr"),
         (F.product(F.when(r.isNotNull(), 1 + F.col("bench_return"))) - 1).alias("bench_twr"))
     return out.withColumn("active", F.col("twr") - F.col("bench_twr"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+ACCOUNT_VALUE_AT_RISK_SQL = f"""
+WITH px AS (SELECT DISTINCT ticker, date, close FROM prices),
+cal AS (SELECT DISTINCT date FROM px ORDER BY date DESC LIMIT 250),
+ret AS (SELECT ticker, date, CAST(close AS DOUBLE) / NULLIF(CAST(LAG(close) OVER (PARTITION BY ticker ORDER BY date)
+               AS DOUBLE), 0) - 1 AS r FROM px),
+held AS ({CURRENT_POSITIONS_SQL}),
+res AS (SELECT acct_num, cal.date, SUM(market_value) AS value,
+               SUM(CAST(market_value AS DOUBLE) * COALESCE(r, 0)) AS result
+        FROM held CROSS JOIN cal LEFT JOIN ret ON ret.ticker = held.ticker AND ret.date = cal.date GROUP BY ALL),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY acct_num ORDER BY result, date) - 1 AS k,
+                  FLOOR(0.05 * COUNT(*) OVER (PARTITION BY acct_num)) AS cut FROM res)
+SELECT acct_num, MAX(value) AS value, COUNT(*) AS days, -MAX(result) FILTER (WHERE k = cut) AS value_at_risk,
+       -AVG(result) FILTER (WHERE k <= cut) AS expected_shortfall, MAX(date) FILTER (WHERE k = 0) AS worst_day,
+       MIN(result) AS worst_result
+FROM ranked GROUP BY acct_num
+"""

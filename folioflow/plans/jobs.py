@@ -19,6 +19,7 @@ from folioflow.operators import contribution as C
 from folioflow.operators import extract as E
 from folioflow.operators import ledger as L
 from folioflow.operators import loadtest as LT
+from folioflow.operators import lots as LO
 from folioflow.operators import performance as Q
 from folioflow.operators import positions as P
 from folioflow.operators import prices as X
@@ -28,9 +29,11 @@ from folioflow.plans.storage import (finished_runs, has_data, input_fingerprint,
 from folioflow.sources import exports as EX
 from folioflow.sources import price_history as PH
 from folioflow.sources import uploads as U
+from folioflow.sources.json_io import parse_change_requests, write_json_records
 from folioflow.sources.tables import read_table
 
 RISK_START, RISK_END, RISK_BENCHMARK = "2024-01-01", "2024-12-31", "SPY"
+REPORTED_POSITION = ["ticker", "first_date", "last_date", "end_shares", "end_value", "total_return"]
 EXPORT_COLUMNS = ["acct_num", "ticker", "quantity", "close", "market_value"]
 
 
@@ -50,7 +53,7 @@ def inception_date(spark: SparkSession, root: str) -> DataFrame:
     return L.inception_date(_t(spark, root, "ledger"))
 
 
-def positions_table(spark: SparkSession, root: str, account: int | None = None) -> DataFrame:
+def positions_table(spark: SparkSession, root: str, account: int | list[int] | None = None) -> DataFrame:
     """The positions table (holding intervals of every account and ticker),
     written partitioned by account once per ledger version and shared by every
     report that needs held shares."""
@@ -69,11 +72,11 @@ def daily_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ledger_prices(spark: SparkSession, root: str,
-                   account: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Ledger, prices and positions, of one account if given."""
+                   account: int | list[int] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Ledger, prices and positions, of one account or several if given."""
     ledger = _t(spark, root, "ledger")
     if account is not None:
-        ledger = ledger.where(F.col("acct_num") == account)
+        ledger = ledger.where(F.col("acct_num").isin(account))
     return ledger, _t(spark, root, "prices"), positions_table(spark, root, account)
 
 
@@ -95,6 +98,15 @@ def holdings_as_of(spark: SparkSession, root: str, as_of: str = "2023-06-30") ->
     return Q.holdings_as_of(_t(spark, root, "ledger"), _t(spark, root, "prices"), as_of)
 
 
+def holdings_as_of_largest(spark: SparkSession, root: str, as_of: str = "2023-06-30") -> DataFrame:
+    return Q.holdings_as_of_largest(_t(spark, root, "ledger"), _t(spark, root, "prices"), as_of,
+                                    intervals=positions_table(spark, root))
+
+
+def realised_gains(spark: SparkSession, root: str) -> DataFrame:
+    return LO.realised_gains(_t(spark, root, "ledger"))
+
+
 def holdings_analysis(spark: SparkSession, root: str, start: str | None = "2023-01-01", end: str | None = "2023-12-31",
                       account: int | None = None) -> DataFrame:
     start, end = _period(spark, root, start, end)
@@ -351,6 +363,46 @@ def monthly_time_weighted_return(spark: SparkSession, root: str) -> DataFrame:
     return R.monthly_time_weighted_return(_risk_perf(spark, root))
 
 
+def composite_monthly_return(spark: SparkSession, root: str, start: str = "2023-01-01", end: str = "2024-12-31",
+                             benchmark: str = "SPY") -> DataFrame:
+    prices = _t(spark, root, "prices")
+    bench = X.benchmark_daily_returns(prices, [benchmark]).where(F.col("date").between(start, end))
+    perf = Q.with_benchmark(performance_base_table(spark, root, start, end), prices, benchmark)
+    return R.composite_monthly_return(perf, bench)
+
+
+def account_value_at_risk(spark: SparkSession, root: str, days: int = 250, level: float = 0.05) -> DataFrame:
+    return R.account_value_at_risk(current_positions(spark, root), _t(spark, root, "prices"), days, level)
+
+
+def account_period_report(spark: SparkSession, root: str, accounts: list[int] | None = None, start: str | None = None,
+                          end: str | None = "2023-12-31", benchmark: str = "SPY") -> DataFrame:
+    """One record per account: inception, return beside the benchmark's, contribution and every position's
+    result.  The records are also written as JSON, and the positions as a quoted CSV file."""
+    start, end = _period(spark, root, start, end)
+    ledger, prices, iv = _ledger_prices(spark, root, accounts)
+    held = P.daily_positions(ledger, prices, start, end, intervals=iv)
+    perf = Q.daily_performance(ledger, prices, start, end, benchmark, positions=held)
+    contribution = C.contribution_summary(C.return_contribution(ledger, prices, start, end, intervals=iv))
+    results = write_table(Q.holdings_analysis(ledger, prices, start, end, intervals=iv)
+                          .select("acct_num", *REPORTED_POSITION), "period_positions")
+    listed = results.groupBy("acct_num").agg(F.array_sort(F.collect_list(F.struct(*REPORTED_POSITION))).alias("positions"))
+    none = F.array().cast(listed.schema["positions"].dataType)
+    report = (L.inception_date(ledger)
+              .join(R.total_return_vs_benchmark(perf).select("acct_num", "total_return", "bench_return"), "acct_num", "left")
+              .join(contribution.select("acct_num", F.col("total_bps").alias("contribution_bps"), "top_ticker",
+                                        "worst_ticker"), "acct_num", "left")
+              .join(listed, "acct_num", "left")
+              .select("acct_num", "inception_date", "total_return", "bench_return", "contribution_bps", "top_ticker",
+                      "worst_ticker", F.coalesce("positions", none).alias("positions")))
+    report = write_table(report, "period_report")
+    write_json_records(report, work_path(spark, "period_report_json"))
+    columns = ["acct_num", *REPORTED_POSITION]
+    EX.write_quoted_csv(results.select("acct_num", "ticker", EX.csv_line(columns).alias("line")),
+                        work_path(spark, "period_positions_csv"), columns, ["acct_num", "ticker"])
+    return report
+
+
 def account_risk_dashboard(spark: SparkSession, root: str, risk_free: float = 0.0) -> DataFrame:
     """One row per account; the daily performance view feeds six metrics, so it
     is written once for the job instead of being derived in each of them."""
@@ -397,6 +449,60 @@ def ledger_change_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return _changes_snapshot(spark, root)[1]
 
 
+def record_ledger_history(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """The audit trail of ``ledger`` under JSON change requests (change_id, op, body), written as a table;
+    bodies that are not a JSON object are quarantined."""
+    changes, unreadable = parse_change_requests(requests)
+    write_table(unreadable, "ledger_requests_quarantine")
+    return write_table(L.ledger_audit_trail(ledger, changes), "ledger_history")
+
+
+NIGHTLY_INPUTS = ["ledger", "ledger_changes", "ledger_upload", "prices", "price_history"]
+
+
+def refreshed_tables(spark: SparkSession, root: str) -> str:
+    """Folder with the ledger and prices after the nightly load, and all that it refused.
+
+    The load always starts from the given tables and counts once its last table, the ledger, is complete; a
+    run that was stopped before counts for nothing, so no edit or upload is ever applied twice."""
+    base = f"{keyed_path(spark, 'nightly', root)}/{input_fingerprint(spark, root, NIGHTLY_INPUTS)}"
+    runs = finished_runs(spark, base, "ledger")
+    if runs:
+        return runs[0]
+    run = f"{base}/{uuid.uuid4().hex}"
+    ledger, changes, upload, prices, history = (_t(spark, root, t) for t in NIGHTLY_INPUTS)
+    PH.quarantined_fetches(history).write.parquet(f"{run}/price_quarantine")
+    PH.merge_price_history(prices, PH.load_price_history(history)).write.parquet(f"{run}/prices")
+    outcomes, edited = L.resolve_changes(ledger, changes)
+    outcomes = write_table(outcomes, "outcomes", path=f"{run}/outcomes")
+    lines = write_table(U.validate_upload_lines(upload).drop("_f"), "ledger_upload_checked")
+    U.upload_rejects(upload, lines).write.parquet(f"{run}/upload_rejects")
+    taken = ledger.select("id").unionByName(outcomes.select(F.greatest("id", "new_id").alias("id")))
+    appended = U.ingest_ledger_upload(upload, taken, lines).withColumnRenamed("new_id", "id")
+    edited.unionByName(appended.select(edited.columns)).write.parquet(f"{run}/ledger")
+    return run
+
+
+def nightly_ledger_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Load prices, edits and uploads; report every account's rows, cash and holdings value before and after."""
+    run = refreshed_tables(spark, root)
+    sides = [Q.account_totals(Q.position_totals(ledger), X.latest_price_per_ticker(prices)) for ledger, prices in (
+        (_t(spark, root, "ledger"), _t(spark, root, "prices")),
+        (spark.read.parquet(f"{run}/ledger"), spark.read.parquet(f"{run}/prices")))]
+    return Q.totals_before_after(*sides)
+
+
+def restated_daily_values(spark: SparkSession, root: str, start: str = "2024-01-01", end: str = "2024-06-30",
+                          benchmark: str = "SPY") -> DataFrame:
+    """Daily account values that the nightly load changes afterwards.  The daily performance after the load
+    is written as the table that takes the place of the old one."""
+    run = refreshed_tables(spark, root)
+    before = Q.with_benchmark(performance_base_table(spark, root, start, end), _t(spark, root, "prices"), benchmark)
+    after = Q.daily_performance(spark.read.parquet(f"{run}/ledger"), spark.read.parquet(f"{run}/prices"), start, end,
+                                benchmark)
+    return Q.restated_values(before, write_by_account(after, "daily_performance", order=["date"]))
+
+
 def register_logins(spark: SparkSession, root: str) -> DataFrame:
     """Append users for unknown Google accounts to the maintained users table;
     returns every user this job added for the input, so a rerun adds nobody."""

@@ -110,14 +110,15 @@ __all__ = ["write_by_account", "write_table", "keyed_path", "has_data", "finishe
 
 
 def shared_table(spark: SparkSession, name: str, root: str, inputs: list[str], build, params: str = "",
-                 by_account: bool = False, order: list[str] | None = None, account: int | None = None) -> DataFrame:
+                 by_account: bool = False, order: list[str] | None = None,
+                 account: int | list[int] | None = None) -> DataFrame:
     """A derived table kept once per version of its input tables.
 
     The first job that needs it builds and writes it to a private folder, then
     renames that folder into place (atomic on HDFS-like stores); a job that loses
     the race reads the winner's table.  Later jobs on the same inputs read it.
-    With ``account``, only the folder that holds this account is read (tables
-    written ``by_account``).
+    With ``account``, only the folders that hold this account, or these accounts,
+    are read (tables written ``by_account``).
     """
     key = input_fingerprint(spark, root, inputs)
     path = f"{stable_path(spark, name)}/{key}{('/' + params) if params else ''}"
@@ -143,6 +144,9 @@ def shared_table(spark: SparkSession, name: str, root: str, inputs: list[str], b
     # Parquet keeps the column types; only the bucket folder columns are inferred
     out = spark.read.parquet(path)
     if account is not None:
-        own = F.lit(account).cast("long")
-        out = out.where((F.col("acct_num") == own) & (F.col("acct_bucket") == _bucket(own)))
+        own = F.lit(False)
+        for number in [account] if isinstance(account, int) else account:
+            number = F.lit(number).cast("long")
+            own = own | ((F.col("acct_num") == number) & (F.col("acct_bucket") == _bucket(number)))
+        out = out.where(own)
     return out.drop("acct_buckets", "acct_bucket")

@@ -10,6 +10,8 @@ from folioflow.operators import performance as Q
 from folioflow.operators import positions as P
 from folioflow.operators import prices as X
 from folioflow.operators import ledger as L
+from folioflow.operators import lots as LO
+from folioflow.operators import risk as R
 from folioflow.sources import price_history as PH
 from folioflow.sources.tables import read_table
 from tests.oracle import assert_same
@@ -30,6 +32,12 @@ CASES = {
                           ["acct_num", "ticker"]),
     "holdings_as_of": (lambda t: Q.holdings_as_of(t("ledger"), t("prices")), Q.HOLDINGS_AS_OF_SQL,
                        ["acct_num", "ticker"]),
+    "holdings_as_of_largest": (lambda t: Q.holdings_as_of_largest(t("ledger"), t("prices")),
+                               Q.HOLDINGS_AS_OF_LARGEST_SQL, ["acct_num", "ticker"]),
+    "realised_gains": (lambda t: LO.realised_gains(t("ledger")), LO.REALISED_GAINS_SQL, ["buy_id", "sell_id"]),
+    "account_value_at_risk": (
+        lambda t: R.account_value_at_risk(Q.current_positions(t("ledger"), t("prices")), t("prices")),
+        R.ACCOUNT_VALUE_AT_RISK_SQL, ["acct_num"]),
     "daily_performance": (lambda t: Q.daily_performance(t("ledger"), t("prices")), Q.DAILY_PERFORMANCE_SQL,
                           ["acct_num", "date"]),
     "asset_performance": (lambda t: Q.asset_performance(t("ledger"), t("prices")), Q.ASSET_PERFORMANCE_SQL,
@@ -82,7 +90,7 @@ def test_matches_reference_sql(spark, small, name):
 
 # queries whose reference SQL stays quick on the larger table copy with nulls,
 # repeated rows and repeated keys
-ODD = ["position_intervals", "trade_price_asof", "latest_price_per_ticker", "benchmark_daily_returns", "price_gaps",
+ODD = ["position_intervals", "account_value_at_risk", "trade_price_asof", "latest_price_per_ticker", "benchmark_daily_returns", "price_gaps",
        "unpriced_trades", "current_positions", "holdings_as_of", "asset_performance", "contribution_fixed_date",
        "contribution_fixed_date_priced", "daily_cash_balance", "dividend_income_by_month", "classify_sector",
        "ledger_quality_report", "transaction_by_id", "load_price_history", "month_end_holdings"]
