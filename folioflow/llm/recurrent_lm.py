@@ -13,14 +13,16 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folioflow.llm.batches import row_slices
 from folioflow.session import write_table
 
 HEAD_CLASSES = 32
@@ -28,9 +30,12 @@ CLASS_WORDS = 32
 TAIL_CLASSES = 31
 STATE = 16
 LEAST_RATE = 1e-6        # of all tokens, for a word to be looked up: at most a million words
-TRAIN_DOCUMENTS = 2_000
+PASSES = 2               # over all training texts
+SLICES = 4               # of the texts; the weights of all tasks are averaged after each, before they drift apart
+LEAST_STEPS = 40         # of a task in a slice
 WINDOW = 32
 _STREAMS = 64
+_BLOCK = 1 << 20
 _END = b""
 _FLUSH = 500_000
 _WINDOW_ROWS = 1 << 13
@@ -131,6 +136,12 @@ class GatedModel:
         self.weights = {"into": start(symbols, 3 * STATE), "gates": start(STATE, 2 * STATE), "new": start(STATE, STATE),
                         "classes": start(STATE + 1, classes), "words": start(HEAD_CLASSES, STATE + 1, CLASS_WORDS)}
 
+    def fill(self, flat: np.ndarray) -> None:
+        """Take over all weights from one row of numbers."""
+        edges = np.cumsum([w.size for w in self.weights.values()])[:-1]
+        self.weights = {k: part.reshape(w.shape).astype(np.float32)
+                        for (k, w), part in zip(self.weights.items(), np.split(flat, edges))}
+
     def step(self, symbols: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The state after reading a symbol in each row, and the gates (update, reset) and candidate."""
         w, into = self.weights, self.weights["into"][symbols]
@@ -192,27 +203,31 @@ class GatedModel:
         out[order] = total / np.log(10)
         return out
 
-    def train(self, texts: list[np.ndarray], passes: int = 2, least_steps: int = 300, rate: float = 0.01) -> None:
+    def train(self, texts: Iterable[np.ndarray], least_steps: int = LEAST_STEPS, rate: float = 0.01) -> int:
         """Truncated backpropagation through time over parallel streams of the texts, with Adam steps; few
-        texts are read more often."""
-        flat = np.concatenate([*texts, np.zeros(0, np.int64)])
-        starts = np.concatenate([np.arange(len(t)) == 0 for t in texts] + [np.zeros(0, bool)])
-        length = len(flat) // _STREAMS
-        streams, starts = (x[:length * _STREAMS].reshape(_STREAMS, length) for x in (flat, starts))
+        texts are read more often.  Texts are held a block at a time.  Returns the number of symbols."""
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        step, windows = 0, max(0, -(-(length - 1) // WINDOW))
-        for _ in range(max(passes, -(-least_steps // windows)) if windows else 0):
-            state = np.zeros((_STREAMS, STATE), np.float32)
-            for begin in range(0, length - 1, WINDOW):
-                slopes, state = self.slopes(streams[:, begin:begin + WINDOW], starts[:, begin:begin + WINDOW], state,
-                                            streams[:, begin - 1] if begin else None)
-                step += 1
-                for k, g in slopes.items():
-                    g = np.clip(g / (_STREAMS * WINDOW), -1, 1)
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.01 * (g * g - square[k])
-                    self.weights[k] -= (rate * (mean[k] / (1 - 0.9 ** step))
-                                        / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+        step = total = 0
+        for block in _blocks(texts):
+            flat, starts = np.concatenate(block), np.concatenate([np.arange(len(t)) == 0 for t in block])
+            total += len(flat)
+            shape = _STREAMS, -(-len(flat) // _STREAMS)
+            streams, starts = np.resize(flat, shape), np.resize(starts, shape)  # the first symbols fill the last stream
+            again = True
+            while again:
+                state = np.zeros((_STREAMS, STATE), np.float32)
+                for begin in range(0, shape[1], WINDOW):
+                    slopes, state = self.slopes(streams[:, begin:begin + WINDOW], starts[:, begin:begin + WINDOW], state,
+                                                streams[:, begin - 1] if begin else None)
+                    step += 1
+                    for k, g in slopes.items():
+                        g = np.clip(g / (_STREAMS * WINDOW), -1, 1)
+                        mean[k] += 0.1 * (g - mean[k])
+                        square[k] += 0.01 * (g * g - square[k])
+                        self.weights[k] -= (rate * (mean[k] / (1 - 0.9 ** step))
+                                            / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+                again = step < least_steps
+        return total
 
     def slopes(self, symbols: np.ndarray, starts: np.ndarray, state: np.ndarray,
                last: np.ndarray | None) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -232,6 +247,7 @@ class GatedModel:
             last = symbols[:, t]
         _, back = self.outputs(np.concatenate(states), symbols.T.ravel(), slopes)
         back, carried = back.reshape(symbols.shape[1], len(symbols), STATE), 0
+        reads, into = [], []
         for t in range(symbols.shape[1] - 1, -1, -1):
             if trail[t] is None:
                 break
@@ -242,42 +258,46 @@ class GatedModel:
             to_gates = np.hstack([down * (new - before) * update * (1 - update), through * before * reset * (1 - reset)])
             slopes["new"] += (reset * before).T @ to_new
             slopes["gates"] += before.T @ to_gates
-            np.add.at(slopes["into"], read, np.hstack([to_gates, to_new]))
+            reads.append(read)
+            into.append(np.hstack([to_gates, to_new]))
             carried = down * (1 - update) + through * reset + to_gates @ w["gates"].T
+        if reads:
+            reads = np.concatenate(reads)
+            order = np.argsort(reads, kind="stable")
+            symbols, edges = np.unique(reads[order], return_index=True)
+            slopes["into"][symbols] = np.add.reduceat(np.concatenate(into)[order], edges)
         return slopes, state
 
 
+def _blocks(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= _BLOCK:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     x = np.exp(x - x.max(1, keepdims=True))
     return x / x.sum(1, keepdims=True)
 
 
-def score_documents(docs: DataFrame, learn: Column | None = None, train_documents: int = TRAIN_DOCUMENTS,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, learn: Column | None = None, id_col: str = "doc_id",
+                    text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, ``base_score``
     (log10 probability by word counts, each plus one) and ``score`` (by the model).
 
-    Counts come from all documents where ``learn`` holds, the network's weights from at most
-    ``train_documents`` of them, drawn by a hash of the id.  Null and empty texts consist of their end alone.
-    Repeated ids give a row each.  Without training documents every word is unseen.
+    Counts and the network's weights come from all documents where ``learn`` holds.  Null and empty texts
+    consist of their end alone.  Repeated ids give a row each.  Without training documents every word is unseen.
     """
     taught = docs if learn is None else docs.where(learn)
     counts = write_table(word_counts(taught, text_col), "words")
     vocabulary = read_vocabulary(counts)
-    drawn = taught.select(F.col(id_col).alias("_id")).orderBy(F.xxhash64("_id"), "_id").limit(train_documents)
-    texts = (taught.join(F.broadcast(drawn.distinct()), F.col(id_col) == F.col("_id"))
-             .select("_id", F.col(text_col).cast("binary")))
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [vocabulary.symbols[vocabulary.encode(tokens(t.as_py()))[0]] for t in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["_id", "symbols"])
-
-    model = GatedModel()
-    kind = texts.schema["_id"].dataType.simpleString()
-    sample = (texts.mapInArrow(encoded, f"_id {kind}, symbols array<long>")
-              .orderBy(F.xxhash64("_id"), "symbols").toArrow())
-    model.train([np.array(t) for t in sample["symbols"].to_pylist()])
+    model = train_model(taught.select(F.col(text_col).cast("binary")), vocabulary)
     scored = write_table(_read(docs, vocabulary, model, id_col, text_col), "scored")
     rare = scored.select("row", F.explode("rare").alias("rare")).select("row", "rare.word", "rare.times")
     known = counts.where(F.col("n") < LEAST_RATE * vocabulary.total).withColumnRenamed("word", "known")
@@ -290,6 +310,46 @@ def score_documents(docs: DataFrame, learn: Column | None = None, train_document
                     (F.col("base_score") + more_score).alias("base_score"), (F.col("score") + more_score).alias("score")))
 
 
+def train_model(texts: DataFrame, vocabulary: Vocabulary, passes: int = PASSES) -> GatedModel:
+    """A model that has read every text of the only column ``passes`` times.
+
+    Each task reads a slice of its own texts, starting from the weights that the slice before left; the
+    weights of all tasks are then averaged by the number of symbols read.  Small tables are read by fewer
+    tasks, so that each makes enough steps.
+    """
+    words = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches):
+            found = [words.value.symbols[words.value.encode(tokens(t.as_py()))[0]].astype(np.int16)
+                     for t in batch.column(0)]
+            yield pa.record_batch([pa.array(found, pa.list_(pa.int16()))], ["symbols"])
+
+    tasks = max(1, vocabulary.total // (SLICES * LEAST_STEPS * _STREAMS * WINDOW))
+    symbols = write_table(texts.mapInArrow(encoded, "symbols array<short>"), "symbols").coalesce(tasks)
+    model = GatedModel()
+    for turn in range(passes * SLICES):
+        weights = symbols.mapInArrow(_trained(model, turn % SLICES), "place int, weight float, n long")
+        mean = (weights.groupBy("place").agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight"))
+                .toArrow().sort_by("place"))
+        if mean.num_rows:
+            model.fill(mean["weight"].to_numpy())
+    return model
+
+
+def _trained(model: GatedModel, part: int):
+    """Weights after training on every text of a task whose place, divided by ``SLICES``, leaves ``part``."""
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = islice((text for batch in batches for text in batch.column(0)), part, None, SLICES)
+        n = model.train(text.values.to_numpy().astype(np.int64) for text in texts)
+        if n:
+            flat = np.concatenate([w.ravel() for w in model.weights.values()])
+            yield pa.record_batch([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat),
+                                   pa.array(np.full(len(flat), n))], ["place", "weight", "n"])
+
+    return trained
+
+
 def _read(docs: DataFrame, vocabulary: Vocabulary, model: GatedModel, id_col: str, text_col: str) -> DataFrame:
     """Scores without the counts of rare words, which are listed."""
     rows = docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("text"))
