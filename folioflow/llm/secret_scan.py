@@ -96,10 +96,9 @@ def _unwrap(layer: _Layer, tokens: list[tuple[int, int]]) -> Iterator[_Layer]:
         data = _base64(text[start:end])
         if data is None:
             continue
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            opened = _decompress(data)
-            if opened is not None:
-                yield layer.inner(opened, [(start, end)] * len(opened))
+        packed = data[:2] == b"\x1f\x8b" or data[:1] == b"\x78"  # the latter is also the letter x
+        if packed and (opened := _decompress(data)) is not None:
+            yield layer.inner(opened, [(start, end)] * len(opened))
         elif (plain := _printable(data)) is not None:
             ends = list(accumulate(len(c.encode()) for c in plain))
             yield layer.inner(plain, [(start + a * 4 // 3, min(end, start - (-b * 4 // 3)))
