@@ -33,6 +33,7 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _LONG = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")  # holds every access, hex and base64 token
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};")
+_VISIBLE = re.compile(rb"[!-~]{12}")  # every secret has such a run, also when it is encoded
 _SPAN = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("layer", pa.int32())]))
 
 
@@ -96,11 +97,14 @@ def _unwrap(layer: _Layer, tokens: list[tuple[int, int]]) -> Iterator[_Layer]:
         data = _base64(text[start:end])
         if data is None:
             continue
-        packed = data[:2] == b"\x1f\x8b" or data[:1] == b"\x78"  # the latter is also the letter x
-        if packed and (opened := _decompress(data)) is not None:
-            yield layer.inner(opened, [(start, end)] * len(opened))
-        elif (plain := _printable(data)) is not None:
-            ends = list(accumulate(len(c.encode()) for c in plain))
+        for content in _contents(data):
+            if not _VISIBLE.search(content):
+                continue
+            plain = content.decode("utf-8", "surrogateescape")
+            if content is not data:
+                yield layer.inner(plain, [(start, end)] * len(plain))
+                continue
+            ends = list(accumulate(len(c.encode("utf-8", "surrogateescape")) for c in plain))
             yield layer.inner(plain, [(start + a * 4 // 3, min(end, start - (-b * 4 // 3)))
                                       for a, b in zip([0, *ends], ends)])
 
@@ -144,21 +148,40 @@ def _base64(token: str) -> bytes | None:
         return None
 
 
-def _printable(data: bytes) -> str | None:
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c in "\t\r\n" for c in text) else None
-
-
-def _decompress(data: bytes) -> str | None:
-    try:
-        unpacker = zlib.decompressobj(wbits=47)  # gzip or zlib, by its header
-        opened = unpacker.decompress(data, LARGEST_LAYER)
-    except zlib.error:
-        return None
-    return None if unpacker.unconsumed_tail else _printable(opened)
+def _contents(data: bytes) -> Iterator[bytes]:
+    """The data, or what they unpack to if they are compressed, however often."""
+    work, seen = [data], set()
+    while work:
+        data = work.pop()
+        if data in seen:  # data can unpack to themselves
+            continue
+        seen.add(data)
+        members = _members(data)
+        if members:
+            work += [b"".join(members), *(m for m in members[1:] if _packed(m))]
+        else:
+            yield data
+
+
+def _packed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78"  # the latter is also the letter x
+
+
+def _members(data: bytes) -> list[bytes]:
+    """What each of the compressed members in a row unpacks to, and the plain rest; empty for plain data."""
+    members, room = [], LARGEST_LAYER
+    while room > 0 and _packed(data):
+        try:
+            unpacker = zlib.decompressobj(wbits=47)  # gzip or zlib, by its header
+            opened = unpacker.decompress(data, room)
+        except zlib.error:
+            break
+        if unpacker.unconsumed_tail:
+            break
+        members.append(opened)
+        room -= len(opened)
+        data = unpacker.unused_data
+    return [*members, data] if members and data else members
 
 
 def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
