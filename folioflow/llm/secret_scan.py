@@ -31,6 +31,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _LONG = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")  # holds every access, hex and base64 token
+_LINES = re.compile(r"(?:\r?\n[A-Za-z0-9+/_-]++)++")  # further lines of a wrapped base64 token
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};")
 _VISIBLE = re.compile(rb"[!-~]{12}")  # every secret has such a run, also when it is encoded
@@ -93,8 +94,9 @@ def _unwrap(layer: _Layer, tokens: list[tuple[int, int]]) -> Iterator[_Layer]:
         yield _unescape(layer, _URL, _url_characters)
     if ("\\" in text or "&#" in text) and _UNICODE.search(text):
         yield _unescape(layer, _UNICODE, _unicode_characters)
-    for start, end in tokens:
-        data = _base64(text[start:end])
+    for places in _encoded(text, tokens):
+        start, end = places[0], places[-1] + 1
+        data = _base64(text[start:end] if isinstance(places, range) else "".join([text[i] for i in places]))
         if data is None:
             continue
         for content in _contents(data):
@@ -105,10 +107,22 @@ def _unwrap(layer: _Layer, tokens: list[tuple[int, int]]) -> Iterator[_Layer]:
                 yield layer.inner(plain, [(start, end)] * len(plain))
                 continue
             ends = list(accumulate(len(c.encode("utf-8", "surrogateescape")) for c in plain))
-            yield layer.inner(plain, [(start + a * 4 // 3, min(end, start - (-b * 4 // 3)))
+            yield layer.inner(plain, [(places[a * 4 // 3], places[min(len(places), -(-b * 4 // 3)) - 1] + 1)
                                       for a, b in zip([0, *ends], ends)])
 
 
+def _encoded(text: str, tokens: list[tuple[int, int]]) -> Iterator[range | list[int]]:
+    """Where the characters of each base64 token are: of those in one line, and of those wrapped over lines."""
+    joined = 0
+    for start, end in tokens:
+        yield range(start, end)
+        if start >= joined and (more := _LINES.match(text, end)):
+            joined = more.end()
+            places = [i for i in range(start, joined) if text[i] not in "\r\n="]
+            # a single character over is no data: a word below the last line may have been taken for one more
+            yield places[:-1] if len(places) % 4 == 1 else places
+
+
 def _unescape(layer: _Layer, pattern: re.Pattern, decode) -> _Layer:
     """The whole layer with its escapes replaced, so that a finding may reach across them."""
     parts, spans, last = [], [], 0
