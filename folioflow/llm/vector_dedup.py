@@ -104,26 +104,28 @@ def _compare(nodes: DataFrame, least: float, tables: int, hashes: int) -> DataFr
             for length in np.unique(lengths):
                 own = lengths == length
                 vectors = np.array(batch.column(0).filter(pa.array(own)).to_pylist(), np.float64)
-                found[own] = buckets(_unit(vectors), tables, hashes).reshape(len(vectors), -1) * 31 + length
-            yield pa.record_batch([batch.column(1), pa.array(found.tolist(), pa.list_(pa.int64()))], ["node", "buckets"])
+                found[own] = buckets(_unit(vectors), tables, hashes).reshape(len(vectors), -1)
+            yield pa.record_batch([batch.column(1), pa.array(lengths, pa.int64()),
+                                   pa.array(found.tolist(), pa.list_(pa.int64()))], ["node", "length", "buckets"])
 
     # each vector's buckets, then those that hold another vector too, then the vectors that these concern
-    kept = write_table(nodes.select("v", "node").mapInArrow(placed, "node long, buckets array<long>"), "buckets")
-    entries = kept.select("node", F.explode(F.array_distinct("buckets")).alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = write_table(entries.join(sizes, "bucket"), "shared")
+    kept = write_table(nodes.select("v", "node").mapInArrow(placed, "node long, length long, buckets array<long>"), "buckets")
+    entries = kept.select("node", "length", F.explode(F.array_distinct("buckets")).alias("bucket"))
+    sizes = entries.groupBy("length", "bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = write_table(entries.join(sizes, ["length", "bucket"]), "shared")
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), parts).cast("int")
     blocks = (shared.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-              .select("node", "bucket", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
+              .select("node", "length", "bucket", "own", F.least("own", "other").alias("a"),
+                      F.greatest("own", "other").alias("b")))
     full = nodes.join(kept, "node").select("node", "copies", "v", "buckets")
-    groups = (blocks.join(full, "node").groupBy("bucket", "a", "b")
+    groups = (blocks.join(full, "node").groupBy("length", "bucket", "a", "b")
               .agg(F.collect_list(F.struct("node", "copies", "own", "v", "buckets")).alias("items")))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [_links(bucket.as_py(), a.as_py(), b.as_py(), items.values.flatten(), least)
-                   for bucket, a, b, items in zip(*batch.columns)]
+                   for _, bucket, a, b, items in zip(*batch.columns)]
             yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], ["node", "links", "root"])
 
     return groups.mapInArrow(compared, "node long, links long, root long")
@@ -133,8 +135,7 @@ def _links(bucket: int, a: int, b: int, items: list[pa.Array], least: float) ->
     """Links between parts ``a`` and ``b`` of a bucket: the vectors with any, how many, and a common root."""
     node, copies, own = (column.to_numpy() for column in items[:3])
     left, right = np.flatnonzero(own == a), np.flatnonzero(own == b)
-    lengths = items[3].value_lengths().to_numpy()
-    if not len(left) or not len(right) or (lengths != lengths[0]).any():  # lengths differ: a chance collision
+    if not len(left) or not len(right):
         return (np.zeros(0, np.int64),) * 3
     vectors, held = (column.flatten().to_numpy().reshape(len(node), -1) for column in items[3:])
     vectors = _unit(vectors)
