@@ -6,11 +6,13 @@ unless its text says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioflow.llm import (decontamination, language_id, mixing, recurrent_lm, secret_scan, simhash, site_quality,
-                           toxicity, vector_dedup, warc)
+from folioflow.llm import (decontamination, language_id, mixing, phrases, recurrent_lm, secret_scan, simhash,
+                           site_quality, token_counts, toxicity, vector_dedup, warc, word_runs)
 from folioflow.session import work_path
 from folioflow.sources.tables import read_table
 
@@ -106,3 +108,28 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 7, 2)
     scores = recurrent_lm.score_documents(read_table(spark, folder, "documents"), learn=~held_out)
     return scores.withColumn("held_out", held_out)
+
+
+def common_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words per document: their number, the longest, and digests of all and of what is left."""
+    found = word_runs.collapse_runs(docs)
+    longest = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(run.length > best.length, run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run.start, run.length, run.period))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None = None, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of each document, and whether it passes ``limit`` tokens; by default under the byte-level
+    vocabulary of the folder that TOKENIZER_DIR names."""
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = token_counts.token_counts(read_table(spark, folder, "documents"), file)
+    return found.withColumn("over_limit", F.col("n_tokens") > limit)
