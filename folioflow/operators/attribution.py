@@ -239,6 +239,62 @@ def sector_attribution(ledger: DataFrame, prices: DataFrame, sector_map: DataFra
         (alloc + sel + inter).alias("total_bps"))
 
 
+def linking_factor(x: Column, y: Column) -> Column:
+    """Logarithmic weight (ln(1+x) - ln(1+y)) / (x - y) that makes differences of returns add up over time."""
+    return F.when(F.abs(x - y) < 1e-9, 1 / (1 + x)).otherwise((F.log1p(x) - F.log1p(y)) / (x - y))
+
+
+def linked_sector_effects(ledger: DataFrame, prices: DataFrame, sector_map: DataFrame, sector_weights: DataFrame,
+                          start: dt.date | str = "2024-01-01", end: dt.date | str = "2024-12-31",
+                          benchmark: str = "SPY", intervals: DataFrame | None = None) -> DataFrame:
+    """Sector effects per (acct_num, sector) that add up to the account's compounded return over the benchmark's.
+
+    Each day's effects are weighted by its linking factor over that of the whole period.  As in
+    ``sector_attribution``, weighted sectors that an account doesn't hold come from a baseline per account: with
+    nothing held, all three effects of a day are the sector's weight times the benchmark's return, up to the sign.
+    """
+    moved = position_returns(ledger, prices, start, end, intervals, sector_map)
+    sectors = moved.groupBy("acct_num", "date", "sector").agg(
+        F.sum("prev_mv").alias("held"), F.coalesce(F.sum(F.col("prev_mv") * F.col("r")), F.lit(0.0)).alias("gain"))
+    day = Window.partitionBy("acct_num", "date")
+    bench = (benchmark_daily_returns(prices, [benchmark]).where(F.col("date").between(_d(start), _d(end)))
+             .select("date", F.col("daily_return").alias("b")))
+    days = (sectors.withColumns({"total": F.sum("held").over(day), "r": F.sum("gain").over(day),
+                                 "first": F.row_number().over(day.orderBy("sector")) == 1})
+            .where(F.col("total") > 0).withColumn("r", F.col("r") / F.col("total"))
+            .join(F.broadcast(bench), "date").where((F.col("r") > -1) & (F.col("b") > -1))  # one row per calendar day
+            .withColumn("link", linking_factor(F.col("r"), F.col("b"))))
+    weights = (sector_weights.where(F.col("benchmark") == benchmark)
+               .select("sector", F.col("benchmark_weight").cast("double").alias("wb")).distinct())
+    b, link, w, c = F.col("b"), F.col("link"), F.col("held") / F.col("total"), F.col("gain") / F.col("total")
+    q = F.when(F.col("held") != 0, F.col("gain") / F.col("held")).otherwise(0.0)
+    # each day counts once in the account's own sums, with its first sector
+    once = [F.product(F.when(F.col("first"), 1 + x).otherwise(1.0)).alias(name) for x, name in ((F.col("r"), "p"), (b, "q"))]
+    per = days.groupBy("acct_num", "sector").agg(
+        F.sum(link * w * b).alias("wb_sum"), F.sum(link * q).alias("q_sum"), F.sum(link * w * q).alias("wq_sum"),
+        F.sum(link * c).alias("c_sum"), F.sum(F.when(F.col("first"), link * b).otherwise(0.0)).alias("b_sum"), *once)
+    accounts = per.groupBy("acct_num").agg(F.sum("b_sum").alias("b_sum"), *[
+        (F.product(x) - 1).alias(x) for x in ("p", "q")])
+    every = weights.select(F.collect_list(F.struct("sector", "wb"))).scalar()
+    base = (accounts.select("acct_num", "b_sum", F.explode(every).alias("s"))
+            .select("acct_num", "s.sector", (F.col("s.wb") * F.col("b_sum")).alias("_base")))
+    base = base.select("acct_num", "sector", (-F.col("_base")).alias("allocation"), (-F.col("_base")).alias("selection"),
+                       F.col("_base").alias("interaction"))
+    # what holding a sector changes; an unweighted one has its own weight in place of the benchmark's
+    selection = F.when(F.col("wb").isNotNull(), F.col("wb") * F.col("q_sum")).otherwise(F.col("wq_sum") - F.col("wb_sum"))
+    interaction = F.col("c_sum") - F.when(F.col("wb").isNotNull(), F.col("wb_sum") + F.col("wb") * F.col("q_sum")) \
+        .otherwise(F.col("wq_sum"))
+    held = per.join(weights, "sector", "left").select(
+        "acct_num", "sector", F.col("wb_sum").alias("allocation"), selection.alias("selection"),
+        interaction.alias("interaction"))
+    effects = held.unionByName(base).groupBy("acct_num", "sector").agg(
+        *[F.sum(e).alias(e) for e in ("allocation", "selection", "interaction")])
+    scale = 10000 / linking_factor(F.col("p"), F.col("q"))
+    parts = [(F.col(e) * scale).alias(f"{e}_bps") for e in ("allocation", "selection", "interaction")]
+    return (effects.join(accounts, "acct_num").select("acct_num", "sector", *parts)
+            .withColumn("total_bps", F.col("allocation_bps") + F.col("selection_bps") + F.col("interaction_bps")))
+
+
 def effect_summary(sectors: DataFrame) -> DataFrame:
     """Per account totals of the sector effects, hit rates, primary driver,
     largest sector by absolute effect and an outcome class."""
@@ -380,6 +436,28 @@ SELECT acct_num, sector, AVG(wp) * 100 AS avg_portfolio_weight_pct, AVG(wb) * 10
 FROM j GROUP BY ALL
 """
 
+LINKED_SECTOR_EFFECTS_SQL = "WITH " + _POSITION_RETURNS_SQL + """,
+sec AS (SELECT ticker, MAX(sector) AS sector FROM sector_map GROUP BY ticker),
+ps AS (SELECT acct_num, date, COALESCE(sector, 'Other') AS sector, SUM(prev_mv) AS held, COALESCE(SUM(prev_mv * r), 0) AS gain
+       FROM pr LEFT JOIN sec USING (ticker) GROUP BY ALL),
+days AS (SELECT acct_num, date, SUM(held) AS t, SUM(gain) / SUM(held) AS r, ANY_VALUE(rb) AS b
+         FROM ps JOIN bench USING (date) WHERE rb > -1 GROUP BY ALL HAVING SUM(held) > 0 AND SUM(gain) / SUM(held) > -1),
+lk AS (SELECT *, CASE WHEN abs(r - b) < 1e-9 THEN 1 / (1 + r) ELSE (ln(1 + r) - ln(1 + b)) / (r - b) END AS l FROM days),
+tot AS (SELECT acct_num, PRODUCT(1 + r) - 1 AS p, PRODUCT(1 + b) - 1 AS q FROM lk GROUP BY ALL),
+tl AS (SELECT *, CASE WHEN abs(p - q) < 1e-9 THEN 1 / (1 + p) ELSE (ln(1 + p) - ln(1 + q)) / (p - q) END AS tl FROM tot),
+bw AS (SELECT DISTINCT sector, benchmark_weight AS wb FROM sector_weights WHERE benchmark = 'SPY'),
+grid AS (SELECT acct_num, date, sector FROM lk CROSS JOIN bw UNION SELECT acct_num, date, sector FROM ps JOIN lk USING (acct_num, date)),
+cells AS (SELECT g.acct_num, g.sector, lk.l / tl.tl AS k, lk.b, COALESCE(held, 0) / t AS w, COALESCE(gain, 0) / t AS c,
+            CASE WHEN COALESCE(held, 0) = 0 THEN 0 ELSE gain / held END AS qs, wb
+          FROM grid g JOIN lk USING (acct_num, date) JOIN tl USING (acct_num) LEFT JOIN ps USING (acct_num, date, sector)
+          LEFT JOIN bw ON bw.sector = g.sector),
+eff AS (SELECT acct_num, sector, k, c - COALESCE(wb, 0) * b AS total, (w - COALESCE(wb, 0)) * b AS allocation,
+          COALESCE(wb, w) * (qs - b) AS selection FROM cells)
+SELECT acct_num, sector, SUM(k * allocation) * 10000 AS allocation_bps, SUM(k * selection) * 10000 AS selection_bps,
+       SUM(k * (total - allocation - selection)) * 10000 AS interaction_bps, SUM(k * total) * 10000 AS total_bps
+FROM eff GROUP BY ALL
+"""
+
 CLASSIFY_SECTOR_SQL = """
 SELECT t.ticker, COALESCE(s.sector, 'Other') AS sector, s.sector IS NOT NULL AS mapped
 FROM (SELECT DISTINCT ticker FROM ledger WHERE ticker IS NOT NULL AND trim(ticker) <> '') t

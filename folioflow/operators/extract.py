@@ -17,9 +17,10 @@ from folioflow.operators.positions import daily_trades
 WS = r"\p{IsWhite_Space}"
 # A holding in statement text: a 1-5 capital-letter word (ASCII word boundaries)
 # followed by three numbers of digits and commas with an optional decimal part.
-_NUM = r"([0-9,]+(?:\.[0-9]+)?)"
-HOLDING_PATTERN = (r"(?<![A-Za-z0-9_])([A-Z]{1,5})(?![A-Za-z0-9_])"
-                   + WS + "+" + _NUM + WS + "+" + _NUM + WS + "+" + _NUM)
+TICKER_WORD = "[A-Z]{1,5}"
+# The same with a word that may be a misread ticker: letters of either case and digits, at least one a letter.
+READ_WORD = "(?=[0-9]*[A-Za-z])[A-Za-z0-9]{1,6}"
+_NUM = r"[0-9,]+(?:\.[0-9]+)?"
 # A ticker cell of a fragment row: capitals then optional digits.
 TICKER_CELL = r"^[A-Z]{1,5}[0-9]*$"
 # A number cell: optional dollar sign, digits and commas, optional decimals.
@@ -39,15 +40,69 @@ def _number(c: Column) -> Column:
     return F.regexp_replace(c, ",", "").try_cast("double")
 
 
+def _readings(statements: DataFrame, word: str) -> DataFrame:
+    """Every ``word`` followed by three numbers, in text order from 1, as an array of its four parts.
+
+    One search finds the whole matches; their parts hold no white space, so a split takes them apart."""
+    pattern = rf"(?<![A-Za-z0-9_]){word}(?![A-Za-z0-9_])" + 3 * (WS + "+" + _NUM)
+    found = F.regexp_extract_all(F.col("text"), F.lit(pattern), 0)
+    return (statements.select(*[c for c in statements.columns if c != "text"], F.posexplode(found).alias("_pos", "_match"))
+            .select("*", (F.col("_pos") + 1).cast("int").alias("match_no"), F.split("_match", WS + "+").alias("parts"))
+            .drop("_pos", "_match"))
+
+
 def extract_statement_holdings(statements: DataFrame) -> DataFrame:
     """Every ticker-shares-value-cost match of each statement, in text order."""
-    parts = [F.regexp_extract_all(F.col("text"), F.lit(HOLDING_PATTERN), g) for g in (1, 2, 3, 4)]
-    zipped = statements.select("doc_id", "acct_num", F.arrays_zip(*parts).alias("_m"))
-    exploded = zipped.select("doc_id", "acct_num", F.posexplode("_m").alias("_pos", "_h"))
-    return exploded.select(
-        "doc_id", (F.col("_pos") + 1).cast("int").alias("match_no"), "acct_num",
-        F.col("_h.0").alias("ticker"), _number(F.col("_h.1")).alias("shares"),
-        _number(F.col("_h.2")).alias("market_value"), _number(F.col("_h.3")).alias("cost_basis"))
+    parts = F.col("parts")
+    return _readings(statements.select("doc_id", "acct_num", "text"), TICKER_WORD).select(
+        "doc_id", "match_no", "acct_num", parts[0].alias("ticker"), _number(parts[1]).alias("shares"),
+        _number(parts[2]).alias("market_value"), _number(parts[3]).alias("cost_basis"))
+
+
+def _spellings(word: Column) -> Column:
+    """The word, and the word without each of its letters: words one edit apart have one of these in common."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.concat(
+        F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.length(word))))
+    return F.array_distinct(F.concat(F.array(word), F.when(F.length(word) > 0, shorter).otherwise(F.array())))
+
+
+def similar_tickers(words: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Each distinct word with the tickers that equal it or differ by one character, in order.
+
+    Both sides meet on shared spellings, never all with all; what a spelling brings together is then compared."""
+    word, ticker = (side.select(F.col(side.columns[0]).alias(name)).dropna().distinct()
+                    for side, name in ((words, "word"), (tickers, "ticker")))
+    pairs = (word.withColumn("spelling", F.explode(_spellings(F.col("word"))))
+             .join(ticker.withColumn("spelling", F.explode(_spellings(F.col("ticker")))), "spelling")
+             .where(F.levenshtein("word", "ticker") <= 1))
+    return pairs.groupBy("word").agg(F.array_sort(F.collect_set("ticker")).alias("candidates"))
+
+
+def correct_statement_tickers(statements: DataFrame, prices: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Readings of statements whose word is no known ticker though similar ones exist, and the one meant.
+
+    A ticker that only differs by case comes before others, and one that the account held on the statement's
+    date before those that it didn't; several equally good ones leave ``ticker`` empty."""
+    known = prices.select("ticker").distinct()
+    read = _readings(statements.select("doc_id", "acct_num", "statement_date", "text"), READ_WORD)
+    parts = F.col("parts")
+    odd = (read.select("doc_id", F.col("match_no").alias("reading_no"), "acct_num", "statement_date",
+                       parts[0].alias("reading"), _number(parts[1]).alias("shares"))
+           .join(known.withColumnRenamed("ticker", "reading"), "reading", "left_anti")
+           .withColumn("word", F.upper("reading")))
+    odd = odd.join(similar_tickers(odd.select("word"), known), "word")
+    exact = F.filter("candidates", lambda ticker: ticker == F.col("word"))
+    odd = odd.withColumn("_best", F.when(F.size(exact) > 0, exact).otherwise(F.col("candidates")))
+    wanted = odd.select("acct_num", "statement_date", F.explode("_best").alias("ticker")).distinct()
+    day, until = F.col("statement_date"), F.col("to_date")
+    held = (wanted.join(intervals.where(F.col("shares") != 0).drop("shares"), ["acct_num", "ticker"])
+            .where((F.col("from_date") <= day) & (until.isNull() | (day < until)))
+            .groupBy("acct_num", "statement_date").agg(F.collect_set("ticker").alias("_held")))
+    odd = odd.join(held, ["acct_num", "statement_date"], "left")
+    owned = F.array_intersect("_best", F.coalesce("_held", F.array().cast("array<string>")))
+    left = F.when(F.size(owned) > 0, owned).otherwise(F.col("_best"))
+    return odd.select("doc_id", "reading_no", "acct_num", "reading", "shares", "candidates",
+                      F.when(F.size(left) == 1, left[0]).alias("ticker"))
 
 
 def cluster_fragment_rows(fragments: DataFrame) -> DataFrame:

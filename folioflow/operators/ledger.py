@@ -277,21 +277,18 @@ NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def mixed_sort_key(c: str | Column) -> list[Column]:
-    """Sort keys that order numeric texts by value, then other texts case-blind,
-    then NULLs."""
+    """Sort keys that order numeric texts by value, empty and NULL ones as 0, before other texts case-blind."""
     v = F.col(c) if isinstance(c, str) else c
-    numeric = F.coalesce(v.rlike(NUMERIC_TEXT), F.lit(False))
-    kind = F.when(v.isNull(), 2).when(numeric, 0).otherwise(1)
-    return [kind, F.when(numeric, v.try_cast("double")), F.lower(v), v]
+    empty = v.isNull() | (v == "")
+    numeric = F.when(empty, 0.0).when(v.rlike(NUMERIC_TEXT), v.try_cast("double"))
+    return [numeric.isNull(), numeric, F.when(numeric.isNull(), F.lower(v))]
 
 
 def sort_mixed_values(df: DataFrame, column: str, tie_breakers: list[str]) -> DataFrame:
     """Rows ordered by ``column`` (numbers by value before texts case-blind) with
     their 1-based position in that order."""
-    keyed = df.select("*", *[k.alias(f"_k{i}") for i, k in enumerate(mixed_sort_key(column))])
-    order = [f"_k{i}" for i in range(4)] + tie_breakers
-    out = with_sequence(keyed, order, name="position")
-    return out.drop(*[f"_k{i}" for i in range(4)]).orderBy("position")
+    keys = {f"_k{i}": key for i, key in enumerate(mixed_sort_key(column))}
+    return with_sequence(df.withColumns(keys), [*keys, *tie_breakers], name="position").drop(*keys).orderBy("position")
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names).

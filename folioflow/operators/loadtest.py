@@ -75,6 +75,17 @@ def failed_requests(log: DataFrame) -> DataFrame:
             .select("run_id", "user_id", "request_number", "url", "status", "response_time"))
 
 
+def user_sessions(rows: DataFrame, gap: int) -> DataFrame:
+    """Requests (with ``event_time``) grouped into sessions of a (run_id, user_id) without pauses over ``gap`` seconds."""
+    # a session window ends before the gap is over; a pause of exactly the gap still belongs to it
+    window = F.session_window("event_time", f"{gap} seconds 1 microsecond")
+    found = rows.groupBy("run_id", "user_id", window).agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+        F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("success")).alias("failures"),
+        F.sum("response_time").alias("total_time"))
+    return found.drop("session_window")
+
+
 def endpoint_of(url: str | Column = "url") -> Column:
     """Path of a URL without scheme, host and query string."""
     u = F.col(url) if isinstance(url, str) else url

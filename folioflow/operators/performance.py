@@ -95,6 +95,29 @@ def account_totals(positions: DataFrame, closes: DataFrame) -> DataFrame:
         F.count_if(held & F.col("close").isNull()).alias("unpriced")))
 
 
+def benchmark_equivalent_value(ledger: DataFrame, prices: DataFrame, end: dt.date | str = "2024-12-31",
+                               benchmark: str = "SPY") -> DataFrame:
+    """What every account would be worth had each external transfer bought the benchmark instead, next to its
+    actual value.  Transfers before the benchmark's first price buy at that price."""
+    upto = ledger.where(F.col("transaction_date") <= _d(end))
+    days = (upto.where(is_external_flow())
+            .groupBy("acct_num", F.col("transaction_date").alias("date")).agg(money_sum("amount").alias("amount")))
+    fund = distinct_prices(prices.where(F.col("ticker") == benchmark))
+    first = fund.select(F.min_by("close", "date")).scalar()
+    last = fund.where(F.col("date") <= _d(end)).select(F.max_by("close", "date")).scalar()
+    closes = asof_close(days.select(F.lit(benchmark).alias("ticker"), "date"), fund).select("date", "close")
+    bought = days.join(closes, "date").groupBy("acct_num").agg(
+        F.sum("amount").cast(MONEY_TOTAL).alias("transfers"),
+        F.sum(ratio(F.col("amount"), F.coalesce("close", first))).alias("units"))
+    latest = close_on_or_before(prices, _d(end)).select("ticker", F.col("price").alias("close"))
+    actual = account_totals(position_totals(upto), latest).select(
+        "acct_num", (F.col("cash") + F.col("value")).cast(VALUE).alias("actual_value"))
+    value_now = F.coalesce(F.col("units") * last.cast("double"), F.lit(0.0))
+    return (actual.join(bought, "acct_num", "left")
+            .select("acct_num", nz("transfers").cast(MONEY_TOTAL).alias("transfers"), value_now.alias("benchmark_value"),
+                    "actual_value", (F.col("actual_value").cast("double") - value_now).alias("difference")))
+
+
 def totals_before_after(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows, cash and holdings value of every account in two ``account_totals``; 0 where it is missing."""
     both = before.join(after.select("acct_num", *[F.col(c).alias(f"{c}_after") for c in ("rows", "cash", "value")]),

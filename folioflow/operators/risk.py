@@ -13,7 +13,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioflow.functions.columns import ratio
+from folioflow.functions.columns import BENCHMARKS, ratio
+from folioflow.functions.mixes import closest_mix_column
+from folioflow.functions.rates import spread_for_solving
+from folioflow.functions.resampling import ratio_range_column
 from folioflow.operators.performance import CURRENT_POSITIONS_SQL
 from folioflow.operators.prices import distinct_prices
 
@@ -157,11 +160,8 @@ def composite_monthly_return(perf: DataFrame, bench: DataFrame) -> DataFrame:
     return months.join(bench_months, "month", "left")
 
 
-def account_value_at_risk(positions: DataFrame, prices: DataFrame, days: int = 250, level: float = 0.05) -> DataFrame:
-    """What each account's current positions would have gained or lost on each of the latest ``days`` market
-    days: value at risk and expected shortfall at ``level``, and the worst day.
-
-    Each ticker's returns form one array of ``days`` values, so positions meet them in one row per ticker."""
+def recent_returns(prices: DataFrame, days: int) -> tuple[DataFrame, Column]:
+    """Per ticker an array of its returns on the latest ``days`` market days, 0 where it has none; and those days."""
     recent = prices.select("date").distinct().orderBy(F.col("date").desc()).limit(days)
     calendar = recent.agg(F.array_sort(F.collect_list("date"))).scalar()
     by_day = Window.partitionBy("ticker").orderBy("date")
@@ -169,8 +169,16 @@ def account_value_at_risk(positions: DataFrame, prices: DataFrame, days: int = 2
         "ticker", "date", (ratio(F.col("close"), F.lag("close").over(by_day)) - 1).alias("r"))
     moves = (moves.join(F.broadcast(recent), "date", "left_semi").groupBy("ticker")
              .agg(F.map_from_entries(F.collect_list(F.struct("date", "r"))).alias("moves")))
-    returns = moves.withColumn("calendar", calendar).select("ticker", F.transform(
-        "calendar", lambda day: F.coalesce(F.try_element_at("moves", day), F.lit(0.0))).alias("returns"))
+    return moves.withColumn("calendar", calendar).select("ticker", F.transform(
+        "calendar", lambda day: F.coalesce(F.try_element_at("moves", day), F.lit(0.0))).alias("returns")), calendar
+
+
+def account_value_at_risk(positions: DataFrame, prices: DataFrame, days: int = 250, level: float = 0.05) -> DataFrame:
+    """What each account's current positions would have gained or lost on each of the latest ``days`` market
+    days: value at risk and expected shortfall at ``level``, and the worst day.
+
+    Each ticker's returns form one array of ``days`` values, so positions meet them in one row per ticker."""
+    returns, calendar = recent_returns(prices, days)
     results = (positions.join(returns, "ticker").select("acct_num", "market_value", F.posexplode("returns"))
                .groupBy("acct_num", "pos").agg(F.sum("market_value").alias("value"),
                                                F.sum(F.col("market_value").cast("double") * F.col("col")).alias("result")))
@@ -186,6 +194,64 @@ def account_value_at_risk(positions: DataFrame, prices: DataFrame, days: int = 2
         F.get("results", F.lit(0))["result"].alias("worst_result"))
 
 
+def holding_risk_contribution(positions: DataFrame, prices: DataFrame, days: int = 250) -> DataFrame:
+    """How much each current position adds to the volatility of its account, in money.
+
+    A position's contribution is its covariance with the account's result over the account's deviation, so an
+    account's contributions sum to its ``account_risk``.  Both sides keep their deviations from the mean as one
+    array of ``days`` values: no matrix of all pairs of tickers is built, and each position needs one product."""
+    def deviations(values: Column) -> Column:
+        mean = F.aggregate(values, F.lit(0.0), lambda total, x: total + x) / F.size(values)
+        return F.transform(values, lambda x: x - mean)
+
+    def covariance(a: Column | str, b: Column | str) -> Column:
+        products = F.zip_with(a, b, lambda x, y: x * y)
+        return F.when(F.size(a) > 1, F.aggregate(products, F.lit(0.0), lambda total, x: total + x) / (F.size(a) - 1))
+
+    returns, _ = recent_returns(prices, days)
+    moves = (returns.select("ticker", deviations(F.col("returns")).alias("moves"))
+             .withColumn("volatility", F.sqrt(covariance("moves", "moves")) * math.sqrt(TRADING_DAYS)))
+    held = positions.select("acct_num", "ticker", "market_value").join(moves, "ticker")
+    results = (held.select("acct_num", F.col("market_value").cast("double").alias("value"), F.posexplode("moves"))
+               .groupBy("acct_num", "pos").agg(F.sum(F.col("value") * F.col("col")).alias("result"))
+               .groupBy("acct_num").agg(F.array_sort(F.collect_list(F.struct("pos", "result"))).alias("results"))
+               .select("acct_num", F.col("results.result").alias("results"))
+               .withColumn("deviation", F.sqrt(covariance("results", "results"))))
+    share = (F.col("market_value").cast("double") * covariance("moves", "results") / F.nullif("deviation", F.lit(0.0)))
+    risk = F.col("deviation") * math.sqrt(TRADING_DAYS)
+    return held.join(results, "acct_num").select(
+        "acct_num", "ticker", "market_value", "volatility", (share * math.sqrt(TRADING_DAYS)).alias("contribution"),
+        (share / F.nullif("deviation", F.lit(0.0))).alias("share"), risk.alias("account_risk"))
+
+
+def sharpe_interval(perf: DataFrame, risk_free: float = 0.0) -> DataFrame:
+    """The Sharpe ratio of every account with the range that 95 % of resampled periods give it.
+
+    A group holds one account's days, and its result doesn't depend on their order."""
+    excess = F.col("pct_return") - risk_free / TRADING_DAYS
+    days = return_days(perf).groupBy("acct_num").agg(F.collect_list(excess).alias("excess")).where(F.size("excess") > 1)
+    ranges = spread_for_solving(days, ["acct_num"]).select(
+        "acct_num", F.size("excess").cast("long").alias("days"), ratio_range_column(F.col("excess")).alias("found"))
+    return ranges.select("acct_num", "days", *[
+        (F.col("found")[i] * math.sqrt(TRADING_DAYS)).alias(name) for i, name in enumerate(("sharpe", "low", "high"))])
+
+
+def benchmark_mix(perf: DataFrame, funds: DataFrame) -> DataFrame:
+    """The mix of benchmark funds and cash whose daily returns come closest to an account's.
+
+    ``funds`` holds date and daily_return of each benchmark.  Sums of products over the days are all that the
+    solver needs, so an account's days are never gathered."""
+    names = [name.lower() for name in BENCHMARKS]
+    by_day = funds.groupBy("date").pivot("benchmark", BENCHMARKS).agg(F.max("daily_return"))
+    days = return_days(perf).join(F.broadcast(by_day.dropna()), "date")  # one row per calendar day
+    series = [*(F.col(fund) for fund in BENCHMARKS), F.col("pct_return")]
+    sums = days.groupBy("acct_num").agg(F.count(F.lit(1)).alias("days"), F.array(*[
+        F.sum(a * b) for a in series for b in series]).alias("products"))
+    best = sums.select("acct_num", "days", closest_mix_column(F.col("products"), F.col("days")).alias("mix"))
+    return best.select("acct_num", "days", *[F.col("mix")[i].alias(name) for i, name in
+                                             enumerate([*names, "cash", "error"])])
+
+
 def account_risk_dashboard(accounts: DataFrame, inception: DataFrame, current: DataFrame, perf: DataFrame,
                            risk_free: float = 0.0) -> DataFrame:
     """One row per account combining inception, current value and the risk
@@ -224,6 +290,21 @@ def monthly_time_weighted_return(perf: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names).
+HOLDING_RISK_CONTRIBUTION_SQL = f"""
+WITH px AS (SELECT DISTINCT ticker, date, close FROM prices),
+cal AS (SELECT DISTINCT date FROM px ORDER BY date DESC LIMIT 250),
+ret AS (SELECT ticker, date, CAST(close AS DOUBLE) / NULLIF(CAST(LAG(close) OVER (PARTITION BY ticker ORDER BY date)
+               AS DOUBLE), 0) - 1 AS r FROM px),
+held AS ({CURRENT_POSITIONS_SQL}),
+res AS (SELECT acct_num, held.ticker, cal.date, market_value, COALESCE(r, 0) AS r, CAST(market_value AS DOUBLE) * COALESCE(r, 0) AS x
+        FROM held CROSS JOIN cal LEFT JOIN ret ON ret.ticker = held.ticker AND ret.date = cal.date),
+tot AS (SELECT *, SUM(x) OVER (PARTITION BY acct_num, date) AS y FROM res),
+per AS (SELECT acct_num, ticker, market_value, STDDEV_SAMP(r) * sqrt(252) AS volatility, COVAR_SAMP(x, y) AS c, STDDEV_SAMP(y) AS s
+        FROM tot GROUP BY ALL)
+SELECT acct_num, ticker, market_value, volatility, c / NULLIF(s, 0) * sqrt(252) AS contribution,
+       c / NULLIF(s, 0) / NULLIF(s, 0) AS share, s * sqrt(252) AS account_risk FROM per
+"""
+
 ACCOUNT_VALUE_AT_RISK_SQL = f"""
 WITH px AS (SELECT DISTINCT ticker, date, close FROM prices),
 cal AS (SELECT DISTINCT date FROM px ORDER BY date DESC LIMIT 250),

@@ -9,6 +9,7 @@ written table read back, which also cuts the lineage of what follows.
 
 from __future__ import annotations
 
+import calendar
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,13 @@ from folioflow.operators import extract as E
 from folioflow.operators import ledger as L
 from folioflow.operators import loadtest as LT
 from folioflow.operators import lots as LO
+from folioflow.operators import matching as M
 from folioflow.operators import performance as Q
 from folioflow.operators import positions as P
 from folioflow.operators import prices as X
+from folioflow.operators import rebalance as RB
 from folioflow.operators import risk as R
+from folioflow.operators import summaries as S
 from folioflow.plans.storage import (finished_runs, has_data, input_fingerprint, keyed_path, shared_table, work_path,
                                       write_by_account, write_table)
 from folioflow.sources import exports as EX
@@ -289,6 +293,14 @@ def effect_summary(spark: SparkSession, root: str) -> DataFrame:
     return A.effect_summary(sector_attribution(spark, root))
 
 
+def linked_sector_effects(spark: SparkSession, root: str, start: str | None = "2024-01-01",
+                          end: str | None = "2024-12-31", benchmark: str = "SPY", account: int | None = None) -> DataFrame:
+    start, end = _period(spark, root, start, end)
+    ledger, prices, iv = _ledger_prices(spark, root, account)
+    return A.linked_sector_effects(ledger, prices, _t(spark, root, "sector_map"), _t(spark, root, "sector_weights"),
+                                   start, end, benchmark, intervals=iv)
+
+
 def timeseries_attribution(spark: SparkSession, root: str, start: str | None = "2024-01-01",
                            end: str | None = "2024-12-31",
                            benchmark: str = "SPY", selection_share: float = 0.6,
@@ -310,6 +322,11 @@ def sector_composition(spark: SparkSession, root: str) -> DataFrame:
     return A.sector_composition(current_positions(spark, root), _t(spark, root, "sector_map"))
 
 
+def rebalance_to_benchmark(spark: SparkSession, root: str, benchmark: str = "SPY") -> DataFrame:
+    return RB.rebalance_to_benchmark(current_positions(spark, root), _t(spark, root, "ledger"),
+                                     _t(spark, root, "sector_map"), _t(spark, root, "sector_weights"), benchmark)
+
+
 # ---------------------------------------------------------------------------
 # Risk
 
@@ -375,6 +392,22 @@ def account_value_at_risk(spark: SparkSession, root: str, days: int = 250, level
     return R.account_value_at_risk(current_positions(spark, root), _t(spark, root, "prices"), days, level)
 
 
+def holding_risk_contribution(spark: SparkSession, root: str, days: int = 250) -> DataFrame:
+    return R.holding_risk_contribution(current_positions(spark, root), _t(spark, root, "prices"), days)
+
+
+def sharpe_interval(spark: SparkSession, root: str, risk_free: float = 0.0) -> DataFrame:
+    return R.sharpe_interval(_risk_perf(spark, root), risk_free)
+
+
+def benchmark_mix(spark: SparkSession, root: str) -> DataFrame:
+    return R.benchmark_mix(_risk_perf(spark, root), benchmark_daily_returns(spark, root))
+
+
+def benchmark_equivalent_value(spark: SparkSession, root: str, end: str = "2024-12-31", benchmark: str = "SPY") -> DataFrame:
+    return Q.benchmark_equivalent_value(_t(spark, root, "ledger"), _t(spark, root, "prices"), end, benchmark)
+
+
 def account_period_report(spark: SparkSession, root: str, accounts: list[int] | None = None, start: str | None = None,
                           end: str | None = "2023-12-31", benchmark: str = "SPY") -> DataFrame:
     """One record per account: inception, return beside the benchmark's, contribution and every position's
@@ -568,6 +601,32 @@ def ingest_ledger_upload(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(*(f"{run}/appended" for run in runs)).join(mine, "upload_id", "left_semi")
 
 
+def append_unrecorded_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Append only those uploaded lines that repeat neither a ledger row nor a line of an earlier upload.
+
+    Returns every accepted line with the row that it repeats, if any.  As in ``ingest_ledger_upload``, a run
+    counts once its last table, the uploads it took, is complete, so no line is ever appended twice."""
+    upload, ledger = _t(spark, root, "ledger_upload"), _t(spark, root, "ledger")
+    base = keyed_path(spark, "unrecorded_uploads", root)
+    runs = finished_runs(spark, base, "uploads")
+    pending, ids = upload.select("upload_id").distinct(), ledger.select("id")
+    if runs:
+        pending = pending.join(spark.read.parquet(*(f"{run}/uploads" for run in runs)), "upload_id", "left_anti")
+        ids = ids.union(spark.read.parquet(*(f"{run}/appended" for run in runs)).select("new_id"))
+    if not runs or not pending.isEmpty():
+        run = f"{base}/{uuid.uuid4().hex}"
+        checked = write_table(U.validate_upload_lines(upload).drop("_f"), "ledger_upload_checked")
+        accepted = write_table(U.accepted_upload_rows(upload, checked), "ledger_upload_accepted")
+        lines = accepted.join(pending, "upload_id", "left_semi")
+        matched = write_table(M.repeated_lines(lines, ledger, accepted), "lines", path=f"{run}/lines")
+        new = lines.join(matched.where("NOT repeated"), ["upload_id", "line_no"], "left_semi")
+        U.with_new_ids(new, ids).write.parquet(f"{run}/appended")
+        pending.write.parquet(f"{run}/uploads")
+        runs = [*runs, run]
+    return (spark.read.parquet(*(f"{run}/lines" for run in runs))
+            .join(upload.select("upload_id").distinct(), "upload_id", "left_semi"))
+
+
 def upload_report(spark: SparkSession, root: str) -> DataFrame:
     return U.upload_report(_t(spark, root, "ledger_upload"))
 
@@ -603,6 +662,11 @@ def extract_statement_holdings(spark: SparkSession, root: str) -> DataFrame:
     return E.extract_statement_holdings(_t(spark, root, "statements"))
 
 
+def correct_statement_tickers(spark: SparkSession, root: str) -> DataFrame:
+    return E.correct_statement_tickers(_t(spark, root, "statements"), _t(spark, root, "prices"),
+                                       position_intervals(spark, root))
+
+
 def cluster_fragment_rows(spark: SparkSession, root: str) -> DataFrame:
     return E.cluster_fragment_rows(_t(spark, root, "text_fragments"))
 
@@ -647,6 +711,35 @@ def heavy_hitter_tickers(spark: SparkSession, root: str) -> DataFrame:
     return LT.heavy_hitter_tickers(_t(spark, root, "ledger"))
 
 
+def stored_summaries(spark: SparkSession, root: str, table: str, summarise) -> DataFrame:
+    """Daily summaries of a table, kept across its versions.
+
+    A version not seen yet is summarised and stored as one more load; for each day the latest load that holds it
+    counts, so loading a day again replaces its summary and leaves all other days alone."""
+    base = keyed_path(spark, f"{table}_summaries", root)
+    version, runs = input_fingerprint(spark, root, [table]), finished_runs(spark, base, "summaries")
+    if not any(f"/{version}-" in run for run in runs):
+        run = f"{base}/{version}-{uuid.uuid4().hex}"
+        load = summarise(_t(spark, root, table)).withColumn("load", F.lit(len(runs) + 1))
+        load.repartitionByRange("day").sortWithinPartitions("day").write.parquet(f"{run}/summaries")
+        runs = [*runs, run]
+    return S.latest_loads(spark.read.parquet(*(f"{run}/summaries" for run in runs)))
+
+
+def response_times_by_period(spark: SparkSession, root: str, periods: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Response times per endpoint in each period; by default the months of 2024 and the whole year."""
+    months = [(f"2024-{m:02}-01", f"2024-{m:02}-{calendar.monthrange(2024, m)[1]}") for m in range(1, 13)]
+    return S.response_times_by_period(stored_summaries(spark, root, "request_log", S.response_summaries),
+                                      periods or [*months, ("2024-01-01", "2024-12-31")])
+
+
+def traded_tickers_by_period(spark: SparkSession, root: str, periods: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Rows and distinct tickers per account in each period; by default the years 2016 to 2024 and all of them."""
+    years = [(f"{y}-01-01", f"{y}-12-31") for y in range(2016, 2025)]
+    return S.traded_tickers_by_period(stored_summaries(spark, root, "ledger", S.ticker_summaries),
+                                      periods or [*years, ("2016-01-01", "2024-12-31")])
+
+
 # ---------------------------------------------------------------------------
 # Export
 

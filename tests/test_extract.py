@@ -1,6 +1,7 @@
 """Statement text and fragment parsing on hand-built documents (made up for the test)."""
 
 import datetime as dt
+import random
 import re
 from decimal import Decimal as D
 
@@ -110,3 +111,38 @@ def test_reconciliation_statuses(spark):
            for r in E.statement_reconciliation(st, ledger).collect()}
     assert got == {"KZV": (10.0, 10.0, "match"), "QRB": (5.0, 2.0, "mismatch"),
                    "MXL": (3.0, 0.0, "statement_only"), "TDW": (0.0, 4.0, "ledger_only")}
+
+
+def test_misread_tickers(spark):
+    """The statements are made up for the test."""
+    day = lambda d: dt.date(2024, 1, d)
+    statements = spark.createDataFrame([
+        (1, 10, day(5), "kzv 1,000 2.5 3\nKZV 1 2 3\nTOTAL 1 2 3\nK2V 4 5 6 12345 1 2 3 qrb 7 8 9"),
+        (2, 10, day(5), "ABX 1 2 3"),       # two known tickers are one letter away, one of them is held
+        (3, 10, day(20), "ABX 1 2 3"),      # sold by then
+        (4, 11, day(5), "BA 1 2 3 KZVV 1 2 3 KV , 2 3")], "doc_id long, acct_num long, statement_date date, text string")
+    prices = spark.createDataFrame([(t,) for t in ("KZV", "QRB", "ABC", "ABD", "AB", "KZV")], "ticker string")
+    intervals = spark.createDataFrame([(10, "ABC", day(1), day(9), 5), (10, "ABC", day(9), None, 0), (10, "ABD", day(8), None, 5)],
+                                      "acct_num long, ticker string, from_date date, to_date date, shares int")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in E.correct_statement_tickers(statements, prices, intervals).collect()}
+    assert got == {
+        (1, 1): (10, "kzv", 1000.0, ["KZV"], "KZV"), (1, 4): (10, "K2V", 4.0, ["KZV"], "KZV"),
+        (1, 5): (10, "qrb", 7.0, ["QRB"], "QRB"), (2, 1): (10, "ABX", 1.0, ["AB", "ABC", "ABD"], "ABC"),
+        (3, 1): (10, "ABX", 1.0, ["AB", "ABC", "ABD"], "ABD"), (4, 2): (11, "KZVV", 1.0, ["KZV"], "KZV"),
+        (4, 3): (11, "KV", None, ["KZV"], "KZV")}
+
+
+def test_similar_tickers_misses_none(spark):
+    draw = random.Random(2)
+    words = {"".join(draw.choice("AB1") for _ in range(draw.randrange(1, 6))) for _ in range(300)}
+    tickers = {"".join(draw.choice("AB1") for _ in range(draw.randrange(1, 6))) for _ in range(120)}
+
+    def near(a, b):
+        if len(a) > len(b):
+            a, b = b, a
+        i = next((i for i, x in enumerate(a) if x != b[i]), len(a))
+        return a[i + (len(a) == len(b)):] == b[i + 1:]
+
+    want = {w: sorted(t for t in tickers if near(w, t)) for w in words}
+    got = E.similar_tickers(*(spark.createDataFrame([(x,) for x in xs], "x string") for xs in (words, tickers)))
+    assert {r[0]: r[1] for r in got.collect()} == {w: t for w, t in want.items() if t}

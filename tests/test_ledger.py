@@ -128,9 +128,10 @@ def test_duplicates_and_sort_keys(spark, small):
     want = sorted(sorted(int(i) for i in ids) for ids in groups if len(ids) >= 2)
     got = sorted(list(r["ids"]) for r in L.duplicate_trades(ledger).collect())
     assert got == want
-    df = spark.createDataFrame([(1, "10"), (2, "9"), (3, "b"), (4, "A"), (5, "1e1"), (6, None)], "k int, v string")
+    df = spark.createDataFrame([(1, "10"), (2, "9"), (3, "b"), (4, "A"), (5, "1e1"), (6, None), (7, ""), (8, "-1"), (9, "0.0"),
+                                (10, "B"), (11, "1.0"), (12, "1")], "k int, v string")
     out = [r["k"] for r in L.sort_mixed_values(df, "v", ["k"]).collect()]
-    assert out == [2, 1, 5, 4, 3, 6]
+    assert out == [8, 6, 7, 9, 11, 12, 2, 1, 5, 4, 3, 10]
 
 
 def test_filter_rows_by_terms(spark, small):

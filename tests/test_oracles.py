@@ -69,6 +69,12 @@ CASES = {
     "sector_attribution": (lambda t: A.sector_attribution(t("ledger"), t("prices"), t("sector_map"),
                                                           t("sector_weights")),
                            A.SECTOR_ATTRIBUTION_SQL, ["acct_num", "sector"]),
+    "linked_sector_effects": (lambda t: A.linked_sector_effects(t("ledger"), t("prices"), t("sector_map"),
+                                                                t("sector_weights")),
+                              A.LINKED_SECTOR_EFFECTS_SQL, ["acct_num", "sector"]),
+    "holding_risk_contribution": (
+        lambda t: R.holding_risk_contribution(Q.current_positions(t("ledger"), t("prices")), t("prices")),
+        R.HOLDING_RISK_CONTRIBUTION_SQL, ["acct_num", "ticker"]),
     "holdings_analysis": (lambda t: Q.holdings_analysis(t("ledger"), t("prices")), Q.HOLDINGS_ANALYSIS_SQL,
                           ["acct_num", "ticker"]),
     "ledger_quality_report": (lambda t: L.ledger_quality_report(t("ledger"), X.unpriced_trades(t("ledger"), t("prices"))),
@@ -90,7 +96,7 @@ def test_matches_reference_sql(spark, small, name):
 
 # queries whose reference SQL stays quick on the larger table copy with nulls,
 # repeated rows and repeated keys
-ODD = ["position_intervals", "account_value_at_risk", "trade_price_asof", "latest_price_per_ticker", "benchmark_daily_returns", "price_gaps",
+ODD = ["position_intervals", "account_value_at_risk", "holding_risk_contribution", "trade_price_asof", "latest_price_per_ticker", "benchmark_daily_returns", "price_gaps",
        "unpriced_trades", "current_positions", "holdings_as_of", "asset_performance", "contribution_fixed_date",
        "contribution_fixed_date_priced", "daily_cash_balance", "dividend_income_by_month", "classify_sector",
        "ledger_quality_report", "transaction_by_id", "load_price_history", "month_end_holdings"]
