@@ -10,7 +10,9 @@ written table read back, which also cuts the lineage of what follows.
 from __future__ import annotations
 
 import calendar
+import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,20 +170,24 @@ def performance_base_table(spark: SparkSession, root: str, start: str, end: str)
                         params=f"start={start}/end={end}")
 
 
-def performance_table(spark: SparkSession, root: str, start: str, end: str, benchmark: str) -> DataFrame:
+def performance_table(spark: SparkSession, root: str, start: str, end: str, benchmark: str,
+                      account: int | list[int] | None = None) -> DataFrame:
     """Daily performance, written as a table partitioned by account."""
-    perf = Q.daily_performance(_t(spark, root, "ledger"), _t(spark, root, "prices"), start, end, benchmark,
-                               positions=_positions_in(spark, root, start, end))
+    ledger, prices, iv = _ledger_prices(spark, root, account)
+    perf = Q.daily_performance(ledger, prices, start, end, benchmark,
+                               positions=P.daily_positions(ledger, prices, start, end, intervals=iv))
     return write_by_account(perf, "daily_performance", order=["date"])
 
 
 def daily_performance(spark: SparkSession, root: str, start: str = "2024-01-01", end: str = "2024-06-30",
-                      benchmark: str = "SPY") -> DataFrame:
-    return performance_table(spark, root, start, end, benchmark)
+                      benchmark: str = "SPY", account: int | list[int] | None = None) -> DataFrame:
+    return performance_table(spark, root, start, end, benchmark, account)
 
 
-def asset_performance(spark: SparkSession, root: str, beg: str = "2024-01-01", end: str = "2024-03-31") -> DataFrame:
-    return Q.asset_performance(_t(spark, root, "ledger"), _t(spark, root, "prices"), beg, end)
+def asset_performance(spark: SparkSession, root: str, beg: str = "2024-01-01", end: str = "2024-03-31",
+                      account: int | list[int] | None = None) -> DataFrame:
+    ledger, prices, _ = _ledger_prices(spark, root, account)
+    return Q.asset_performance(ledger, prices, beg, end)
 
 
 def month_detail(spark: SparkSession, root: str, month: str = "2024-03") -> DataFrame:
@@ -189,7 +195,7 @@ def month_detail(spark: SparkSession, root: str, month: str = "2024-03") -> Data
 
 
 def monthly_performance(spark: SparkSession, root: str, y0: int = 2023, y1: int = 2024,
-                        account: int | None = None) -> DataFrame:
+                        account: int | list[int] | None = None) -> DataFrame:
     ledger, prices, iv = _ledger_prices(spark, root, account)
     return Q.monthly_performance(ledger, prices, y0, y1, intervals=iv)
 
@@ -217,7 +223,7 @@ def dividend_income_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def return_contribution(spark: SparkSession, root: str, start: str | None = "2024-01-01",
-                        end: str | None = "2024-12-31", account: int | None = None) -> DataFrame:
+                        end: str | None = "2024-12-31", account: int | list[int] | None = None) -> DataFrame:
     start, end = _period(spark, root, start, end)
     ledger, prices, iv = _ledger_prices(spark, root, account)
     return C.return_contribution(ledger, prices, start, end, intervals=iv)
@@ -751,3 +757,32 @@ def export_quoted_csv(spark: SparkSession, root: str) -> DataFrame:
     written = write_table(lines, "export_lines")
     EX.write_quoted_csv(written, work_path(spark, "export_csv"), EXPORT_COLUMNS, ["acct_num", "ticker"])
     return written
+
+
+def months_before(day: dt.date, months: int) -> dt.date:
+    """The same day some months earlier, or the last one of a month that lacks it."""
+    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return dt.date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))
+
+
+def publish_account_reports(spark: SparkSession, root: str, accounts: int | list[int] | None = None,
+                            start: str | None = None, end: str | None = None) -> DataFrame:
+    """The daily, asset, month and contribution reports as one CSV file per report and account; returns their lines.
+
+    Without ``end`` they run to the latest price; without ``start`` they go back a year, the asset report a month
+    and the month report to the start of the year before the last."""
+    last = dt.date.fromisoformat(end) if end else _t(spark, root, "prices").agg(F.max("date")).first()[0]
+    last = last or dt.date(1970, 1, 1)  # no prices, no reports
+    year_back, month_back = (start or str(months_before(last, n)) for n in (12, 1))
+    end, first_year = str(last), int(start[:4]) if start else last.year - 2
+    lines = [
+        EX.account_files(daily_performance(spark, root, year_back, end, account=accounts), "daily_performance", "date"),
+        EX.account_files(asset_performance(spark, root, month_back, end, accounts), "asset_performance", "gain_loss", True),
+        EX.account_files(return_contribution(spark, root, year_back, end, accounts), "return_contribution",
+                         "contribution_bps", True)]
+    if last.year > 1970:
+        lines.append(EX.account_files(monthly_performance(spark, root, first_year, last.year, accounts),
+                                      "monthly_performance", "month"))
+    written = write_table(reduce(DataFrame.unionByName, lines), "account_report_lines")
+    EX.write_account_files(written, work_path(spark, "account_reports"))
+    return written
