@@ -12,8 +12,9 @@ import binascii
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import accumulate
+from dataclasses import dataclass
+from hashlib import blake2b
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,7 +25,9 @@ from folioflow.llm.batches import row_slices
 
 KINDS = ("assign", "access", "hex")
 MASK = "[secret]"
-LARGEST_LAYER = 1 << 26  # bytes that one compressed token may unpack to; larger ones stay closed
+LARGEST_LAYER = 1 << 24  # bytes that a compressed token may unpack to at once; more is read in pieces
+_PIECE = 1 << 20
+_OVERLAP = 1 << 12       # bytes that neighbouring pieces share, so that a secret at their border is read whole
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.IGNORECASE | re.ASCII)
@@ -50,31 +53,49 @@ class Span(NamedTuple):
 @dataclass
 class _Layer:
     text: str
+    depth: int = 0
     starts: list[int] | None = None  # of each character, in the original text; None: the original itself
     ends: list[int] | None = None
-    above: tuple[str, ...] = field(default=())
+    whole: tuple[int, int] | None = None  # where all characters come from, if they were compressed
 
     def place(self, start: int, end: int) -> tuple[int, int]:
-        return (start, end) if self.starts is None else (self.starts[start], self.ends[end - 1])
+        if self.whole or self.starts is None:
+            return self.whole or (start, end)
+        return self.starts[start], self.ends[end - 1]
 
     def inner(self, text: str, spans: list[tuple[int, int]]) -> _Layer:
         """A layer below this one; ``spans`` places its characters in this one."""
+        if self.whole:
+            return _Layer(text, self.depth + 1, whole=self.whole)
         placed = [self.place(*s) for s in spans]
-        return _Layer(text, [p[0] for p in placed], [p[1] for p in placed], (*self.above, self.text))
+        return _Layer(text, self.depth + 1, [p[0] for p in placed], [p[1] for p in placed])
+
+    def key(self) -> tuple:
+        """The text and the stretch it comes from: escapes opened in another order lead to an equal layer."""
+        digest = blake2b(self.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+        return digest, *(self.place(0, len(self.text)) if self.text else ())
 
 
 def find_secrets(text: str) -> list[Span]:
-    """All spans in order of start, kind and end; a span found in several layers counts in the outermost."""
-    work, found = [_Layer(text)], {}
-    while work:
-        layer = work.pop()
+    """All spans in order of start, kind and end; of several layers that show a span, the outermost counts.
+
+    Each layer is opened once, so texts that unwrap to themselves end, and encodings that can be opened in any
+    order cost no more than one order.  Layers are made when their turn comes, never all at once."""
+    found, seen, waiting = {}, set(), [iter([_Layer(text)])]
+    while waiting:
+        layer = next(waiting[-1], None)
+        if layer is None:
+            waiting.pop()
+            continue
+        key = layer.key()
+        if key in seen:
+            continue
+        seen.add(key)
         tokens = [m.span() for m in _LONG.finditer(layer.text)]
         for kind, start, end in _scan(layer.text, tokens):
             start, end = layer.place(start, end)
-            key = (start, kind, end)
-            found[key] = min(found.get(key, len(layer.above)), len(layer.above))
-        # a text that unwraps to one of the layers around it would go on for ever
-        work += [x for x in _unwrap(layer, tokens) if x.text != layer.text and x.text not in layer.above]
+            found[start, kind, end] = min(found.get((start, kind, end), layer.depth), layer.depth)
+        waiting.append(_unwrap(layer, tokens))
     return [Span(*key, found[key]) for key in sorted(found)]
 
 
@@ -104,7 +125,7 @@ def _unwrap(layer: _Layer, tokens: list[tuple[int, int]]) -> Iterator[_Layer]:
                 continue
             plain = content.decode("utf-8", "surrogateescape")
             if content is not data:
-                yield layer.inner(plain, [(start, end)] * len(plain))
+                yield _Layer(plain, layer.depth + 1, whole=layer.place(start, end))
                 continue
             ends = list(accumulate(len(c.encode("utf-8", "surrogateescape")) for c in plain))
             yield layer.inner(plain, [(places[a * 4 // 3], places[min(len(places), -(-b * 4 // 3)) - 1] + 1)
@@ -163,7 +184,7 @@ def _base64(token: str) -> bytes | None:
 
 
 def _contents(data: bytes) -> Iterator[bytes]:
-    """The data, or what they unpack to if they are compressed, however often."""
+    """The data, or what they unpack to if they are compressed, however often; large contents come in pieces."""
     work, seen = [data], set()
     while work:
         data = work.pop()
@@ -171,7 +192,9 @@ def _contents(data: bytes) -> Iterator[bytes]:
             continue
         seen.add(data)
         members = _members(data)
-        if members:
+        if members is None:
+            yield from _pieces(iter([data]))
+        elif members:
             work += [b"".join(members), *(m for m in members[1:] if _packed(m))]
         else:
             yield data
@@ -181,23 +204,61 @@ def _packed(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78"  # the latter is also the letter x
 
 
-def _members(data: bytes) -> list[bytes]:
-    """What each of the compressed members in a row unpacks to, and the plain rest; empty for plain data."""
+def _members(data: bytes) -> list[bytes] | None:
+    """What each of the compressed members in a row unpacks to, and the plain rest; empty for plain data, and
+    None if it is too much to hold."""
     members, room = [], LARGEST_LAYER
-    while room > 0 and _packed(data):
+    while _packed(data):
         try:
             unpacker = zlib.decompressobj(wbits=47)  # gzip or zlib, by its header
             opened = unpacker.decompress(data, room)
         except zlib.error:
             break
-        if unpacker.unconsumed_tail:
-            break
-        members.append(opened)
         room -= len(opened)
+        if unpacker.unconsumed_tail or room <= 0:
+            return None
+        members.append(opened)
         data = unpacker.unused_data
     return [*members, data] if members and data else members
 
 
+def _pieces(stream: Iterator[bytes]) -> Iterator[bytes]:
+    """A stream opened until it is plain, in pieces that overlap."""
+    first = next(stream, b"")
+    stream = chain([first], stream)
+    if _packed(first):
+        try:
+            opens = zlib.decompressobj(wbits=47).decompress(first, 64)
+        except zlib.error:
+            opens = b""
+        if opens:
+            yield from _pieces(_inflated(stream))
+            return
+    last = b""
+    for piece in stream:
+        yield last + piece
+        last = (last + piece)[-_OVERLAP:]
+
+
+def _inflated(stream: Iterator[bytes]) -> Iterator[bytes]:
+    """What the compressed members of a stream unpack to, and whatever follows them as it is."""
+    unpacker = zlib.decompressobj(wbits=47)
+    for data in stream:
+        while data:
+            try:
+                opened = unpacker.decompress(data, _PIECE) if unpacker else data
+            except zlib.error:
+                unpacker, opened = None, data
+            if opened:
+                yield opened
+            if unpacker is None:
+                break
+            data = unpacker.unconsumed_tail
+            if unpacker.eof:
+                data = unpacker.unused_data
+                unpacker = zlib.decompressobj(wbits=47) if _packed(data) or not data else None
+
+
 def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``secrets`` to ``docs``: an array of kind, start, end (code points, end exclusive) and layer.
 
