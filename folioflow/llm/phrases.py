@@ -27,7 +27,7 @@ LONGEST = 4              # words of a phrase
 REPORTED = 2000          # phrases of each language
 COVERED_PERCENT = 80     # of a phrase's occurrences inside one longer phrase: the longer one speaks for it
 _END = "."               # of a piece; no word contains it
-_WORDS_AT_ONCE = 1 << 19
+_WORDS_AT_ONCE = 1 << 18
 _FILTER_BITS = 1 << 27   # at most, 16 MB
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -47,6 +47,7 @@ def phrase_counts(occurrences: DataFrame, size: int, shorter: np.ndarray | None
             edges = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, _WORDS_AT_ONCE)))
             for a, b in zip(edges, [*edges[1:], batch.num_rows]):
                 yield _group_counts(batch.slice(a, b - a), size, None if shared is None else shared.value)
+            pa.default_memory_pool().release_unused()
 
     shared = None if shorter is None else occurrences.sparkSession.sparkContext.broadcast(shorter)
     return (occurrences.mapInArrow(counted, "lang string, phrase string, mark long, n long")

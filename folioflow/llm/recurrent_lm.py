@@ -19,6 +19,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,36 +31,41 @@ CLASS_WORDS = 32
 TAIL_CLASSES = 31
 STATE = 16
 LEAST_RATE = 1e-6        # of all tokens, for a word to be looked up: at most a million words
-PASSES = 2               # over all training texts
+PASSES = 1               # over all training texts
 SLICES = 4               # of the texts; the weights of all tasks are averaged after each, before they drift apart
 LEAST_STEPS = 40         # of a task in a slice
 WINDOW = 32
-_STREAMS = 64
+_STREAMS = 256           # texts read side by side; fewer cost more time a word
 _BLOCK = 1 << 20
-_END = b""
 _FLUSH = 500_000
+_TEXTS_AT_ONCE = 2048
 _WINDOW_ROWS = 1 << 13
 
 
-def tokens(text: bytes | None) -> list[bytes]:
-    """Words split at ASCII white space, A-Z in lower case, and the end of the text."""
-    return [*(text or b"").lower().split(), _END]
+def tokens(texts: pa.Array) -> pa.ListArray:
+    """Words of each text split at ASCII white space, A-Z in lower case, and an empty word for its end."""
+    bare = pc.ascii_trim_whitespace(pc.ascii_lower(texts.fill_null("")))
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(bare, ""), "", pc.binary_join_element_wise(bare, "", " ")))
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(word, n) over all texts; the end of a text is the empty word."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                counts.update(tokens(text.as_py()))
-                if len(counts) > _FLUSH:
-                    yield _counts(counts)
-                    counts.clear()
+        for batch in row_slices(batches, _TEXTS_AT_ONCE):
+            words = tokens(batch.column(0)).flatten().dictionary_encode()
+            for word, n in zip(_words(words), np.bincount(words.indices.to_numpy()).tolist()):
+                counts[word] += n
+            if len(counts) > _FLUSH:
+                yield _counts(counts)
+                counts.clear()
         yield _counts(counts)
 
-    rows = docs.select(F.col(text_col).cast("binary"))
-    return rows.mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(text_col).mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _words(encoded: pa.DictionaryArray) -> list[bytes]:
+    return encoded.dictionary.cast(pa.binary()).to_pylist()
 
 
 def _counts(counts: Counter) -> pa.RecordBatch:
@@ -94,13 +100,11 @@ class Vocabulary:
         own[self.head:] -= np.log10(self.tail_sizes[self.symbols[self.head:len(own)] - self.head_size])
         self.within = np.concatenate([own, -np.log10(self.tail_sizes)])
 
-    def encode(self, words: list[bytes]) -> tuple[np.ndarray, Counter]:
-        """Numbers of the words, a rare one's by its tail class, and the rare words' counts."""
-        get, rare, first = self.numbers.get, Counter(), len(self.words)
-        numbers = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
-        for i in np.flatnonzero(numbers < 0):
-            rare[words[i]] += 1
-            numbers[i] = first + _tail_class(words[i])
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the words, a rare one's by its tail class, and which are rare."""
+        numbers = np.fromiter((self.numbers.get(w, -1) for w in words), np.int64, len(words))
+        rare = numbers < 0
+        numbers[rare] = [len(self.words) + _tail_class(words[i]) for i in np.flatnonzero(rare)]
         return numbers, rare
 
 
@@ -297,9 +301,13 @@ def score_documents(docs: DataFrame, learn: Column | None = None, id_col: str =
     taught = docs if learn is None else docs.where(learn)
     counts = write_table(word_counts(taught, text_col), "words")
     vocabulary = read_vocabulary(counts)
-    model = train_model(taught.select(F.col(text_col).cast("binary")), vocabulary)
-    scored = write_table(_read(docs, vocabulary, model, id_col, text_col), "scored")
-    rare = scored.select("row", F.explode("rare").alias("rare")).select("row", "rare.word", "rare.times")
+    rows = docs.select(F.col(id_col), F.coalesce(F.lit(True) if learn is None else learn, F.lit(False)).alias("learn"),
+                       F.col(text_col).alias("text"))
+    # each text is split and looked up once; the network learns and scores from the symbols
+    encoded = write_table(encode_documents(rows, vocabulary).withColumn("row", F.monotonically_increasing_id()), "encoded")
+    model = train_model(encoded.where("learn").select("symbols"), vocabulary.total)
+    scored = _with_scores(encoded.drop("rare", "learn"), model)
+    rare = encoded.select("row", F.explode("rare").alias("rare")).select("row", "rare.word", "rare.times")
     known = counts.where(F.col("n") < LEAST_RATE * vocabulary.total).withColumnRenamed("word", "known")
     more = (rare.join(known, rare["word"] == known["known"]).groupBy(F.col("row").alias("of"))
             .agg(F.sum("times").alias("times"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more")))
@@ -310,23 +318,49 @@ def score_documents(docs: DataFrame, learn: Column | None = None, id_col: str =
                     (F.col("base_score") + more_score).alias("base_score"), (F.col("score") + more_score).alias("score")))
 
 
-def train_model(texts: DataFrame, vocabulary: Vocabulary, passes: int = PASSES) -> GatedModel:
-    """A model that has read every text of the only column ``passes`` times.
+def encode_documents(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The columns before ``text``, the symbols of each text, what its words add to both scores, and the counts of
+    its rare words, which are still to be looked up."""
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    unseen = -np.log10(vocabulary.total + vocabulary.distinct + 1)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_words = shared.value
+        for batch in row_slices(batches, _TEXTS_AT_ONCE):
+            split = tokens(batch.column(batch.num_columns - 1))
+            sizes, flat = pc.list_value_length(split).to_numpy(), split.flatten().dictionary_encode()
+            words, codes = _words(flat), flat.indices.to_numpy()
+            of = np.repeat(np.arange(len(sizes)), sizes)
+            numbers, rare = known_words.encode(words)
+            base = np.full(len(words), unseen)
+            base[~rare] = known_words.base[numbers[~rare]]
+            sums = [np.bincount(of, each[codes], len(sizes)) for each in (~rare, base, known_words.within[numbers])]
+            found, times = np.unique((of * len(words) + codes)[rare[codes]], return_counts=True)
+            lists = pa.StructArray.from_arrays([pa.array([words[i] for i in found % len(words)], pa.binary()),
+                                                pa.array(times)], ["word", "times"])
+            yield pa.record_batch(
+                [*batch.columns[:-1], pa.array(sizes.astype(np.int64)), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:]),
+                 pa.ListArray.from_arrays(_edges(sizes), pa.array(known_words.symbols[numbers].astype(np.int16)[codes])),
+                 pa.ListArray.from_arrays(_edges(np.bincount(found // len(words), minlength=len(sizes))), lists)],
+                [*batch.schema.names[:-1], "n_tokens", "n_known", "base_score", "score", "symbols", "rare"])
+
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes[:-1])
+    return rows.mapInArrow(encoded, f"{schema}, n_tokens long, n_known long, base_score double, score double, "
+                                    "symbols array<short>, rare array<struct<word: binary, times: long>>")
+
+
+def _edges(sizes: np.ndarray) -> pa.Array:
+    return pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+
+
+def train_model(symbols: DataFrame, total: int, passes: int = PASSES) -> GatedModel:
+    """A model that has read every text of the only column, ``total`` symbols in all, ``passes`` times.
 
     Each task reads a slice of its own texts, starting from the weights that the slice before left; the
     weights of all tasks are then averaged by the number of symbols read.  Small tables are read by fewer
     tasks, so that each makes enough steps.
     """
-    words = texts.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches):
-            found = [words.value.symbols[words.value.encode(tokens(t.as_py()))[0]].astype(np.int16)
-                     for t in batch.column(0)]
-            yield pa.record_batch([pa.array(found, pa.list_(pa.int16()))], ["symbols"])
-
-    tasks = max(1, vocabulary.total // (SLICES * LEAST_STEPS * _STREAMS * WINDOW))
-    symbols = write_table(texts.mapInArrow(encoded, "symbols array<short>"), "symbols").coalesce(tasks)
+    symbols = symbols.coalesce(max(1, total // (SLICES * LEAST_STEPS * _STREAMS * WINDOW)))
     model = GatedModel()
     for turn in range(passes * SLICES):
         weights = symbols.mapInArrow(_trained(model, turn % SLICES), "place int, weight float, n long")
@@ -350,32 +384,15 @@ def _trained(model: GatedModel, part: int):
     return trained
 
 
-def _read(docs: DataFrame, vocabulary: Vocabulary, model: GatedModel, id_col: str, text_col: str) -> DataFrame:
-    """Scores without the counts of rare words, which are listed."""
-    rows = docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
-    unseen = -np.log10(vocabulary.total + vocabulary.distinct + 1)
-    names = [id_col, "n_tokens", "n_known", "base_score", "score", "rare"]
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, model = shared.value
-        for batch in batches:
-            sums, texts, words, times, ends = [], [], [], [], [0]
-            for text in batch.column(1):
-                numbers, rare = vocabulary.encode(tokens(text.as_py()))
-                known = numbers[numbers < len(vocabulary.words)]
-                base = vocabulary.base[known].sum() + (len(numbers) - len(known)) * unseen
-                sums.append((len(numbers), len(known), base, vocabulary.within[numbers].sum()))
-                texts.append(vocabulary.symbols[numbers].astype(np.int32))
-                words += rare
-                times += rare.values()
-                ends.append(len(words))
-            n_tokens, n_known, base, within = zip(*sums)
-            rare = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])
-            yield pa.record_batch([batch.column(0), pa.array(n_tokens), pa.array(n_known), pa.array(base),
-                                   pa.array(np.array(within) + model.score(texts)),
-                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)], names)
-
-    schema = (f"`{id_col}` {rows.schema[id_col].dataType.simpleString()}, n_tokens long, n_known long, "
-              "base_score double, score double, rare array<struct<word: binary, times: long>>")
-    return rows.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id())
+def _with_scores(encoded: DataFrame, model: GatedModel) -> DataFrame:
+    """Add the model's part to ``score``; the symbols are dropped."""
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    rows = encoded.select(*(c for c in encoded.columns if c not in ("score", "symbols")), "score", "symbols")
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches, _TEXTS_AT_ONCE):
+            *own, score, symbols = batch.columns
+            found = shared.value.score([text.values.to_numpy().astype(np.int32) for text in symbols])
+            yield pa.record_batch([*own, pa.array(score.to_numpy() + found)], batch.schema.names[:-1])
+
+    return rows.mapInArrow(scored, rows.drop("symbols").schema)
