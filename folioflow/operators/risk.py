@@ -112,10 +112,9 @@ def beta_to_benchmark(perf_by_benchmark: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days"),
         F.covar_samp("pct_return", "bench_return").alias("_cov"),
         F.var_samp("bench_return").alias("_vb"),
-        F.var_samp("pct_return").alias("_vp"),
-        F.corr("pct_return", "bench_return").alias("_corr"))
+        F.var_samp("pct_return").alias("_vp"))
     beta = F.when(F.col("_vb") != 0, F.col("_cov") / F.col("_vb"))
-    corr = F.when((F.col("_vb") != 0) & (F.col("_vp") != 0), F.col("_corr"))
+    corr = ratio(F.col("_cov"), F.sqrt("_vb") * F.sqrt("_vp"))  # NULL if either never moves
     return out.where(F.col("days") >= 2).select("acct_num", "benchmark", "days", beta.alias("beta"),
                                                 corr.alias("correlation"))
 

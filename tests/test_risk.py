@@ -61,5 +61,8 @@ def test_accounts_and_dashboard(spark, small):
 
 
 def test_month_detail_is_the_asset_report_of_that_month(spark, small):
-    month = {tuple(r) for r in jobs.month_detail(spark, small, "2024-02").collect()}
-    assert month and month == {tuple(r) for r in jobs.asset_performance(spark, small, "2024-02-01", "2024-02-29").collect()}
+    month = jobs.month_detail(spark, small, "2024-02")
+    assert {r["month"] for r in month.collect()} == {"2024-02"}
+    columns = [c for c in month.columns if c != "month"]
+    report = jobs.asset_performance(spark, small, "2024-02-01", "2024-02-29").select(columns)
+    assert sorted(map(str, month.select(columns).collect())) == sorted(map(str, report.collect()))
