@@ -21,7 +21,8 @@ from folioflow.session import write_table
 TABLES = 8
 HASHES = 3
 PROBES = 2
-BLOCK = 512
+BLOCK = 8192
+_SLICE = 1 << 19  # pairs of vectors compared at a time
 _SEED = 11
 
 
@@ -139,12 +140,26 @@ def _links(bucket: int, a: int, b: int, items: list[pa.Array], least: float) ->
         return (np.zeros(0, np.int64),) * 3
     vectors, held = (column.flatten().to_numpy().reshape(len(node), -1) for column in items[3:])
     vectors = _unit(vectors)
-    i, j = np.nonzero(vectors[left] @ vectors[right].T >= least)
-    i, j = left[i], right[j]
-    if a == b:
-        i, j = i[i < j], j[i < j]
     place = int(np.flatnonzero(held[0] == bucket)[0]) // (1 + PROBES)
-    for table in range(place + 1):  # drop the pairs that meet in an earlier bucket
+    links, rank = np.zeros(len(node), np.int64), np.argsort(np.argsort(node))
+    root = np.arange(len(node))
+    step = max(1, _SLICE // len(right))
+    for start in range(0, len(left), step):
+        rows = left[start:start + step]
+        i, j = np.nonzero(vectors[rows] @ vectors[right].T >= least)
+        i, j = rows[i], right[j]
+        if a == b:
+            i, j = i[i < j], j[i < j]
+        i, j = _first_met(i, j, held, bucket, place)
+        links += (np.bincount(i, copies[j], len(node)) + np.bincount(j, copies[i], len(node))).astype(np.int64)
+        root = _joined(root, rank[i], rank[j])
+    found = links > 0
+    return node[found], links[found], np.sort(node)[root[rank[found]]]
+
+
+def _first_met(i: np.ndarray, j: np.ndarray, held: np.ndarray, bucket: int, place: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that share no bucket before this one, which is of table ``place``."""
+    for table in range(place + 1):
         columns = range(table * (1 + PROBES), (table + 1) * (1 + PROBES))
         before = np.zeros(len(i), bool)
         for x in columns:
@@ -152,14 +167,19 @@ def _links(bucket: int, a: int, b: int, items: list[pa.Array], least: float) ->
             for y in columns:
                 before |= (mine == held[j, y]) & ((table < place) | (mine < bucket))
         i, j = i[~before], j[~before]
-    links = (np.bincount(i, copies[j], len(node)) + np.bincount(j, copies[i], len(node))).astype(np.int64)
-    by_rank, root, settled = np.sort(node), np.argsort(np.argsort(node)), False
-    while not settled:
-        before = root.copy()
-        np.minimum.at(root, i, root[j])
-        np.minimum.at(root, j, root[i])
-        settled = (root == before).all()
-    return node[links > 0], links[links > 0], by_rank[root[links > 0]]
+    return i, j
+
+
+def _joined(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Each member's smallest connected member after links ``i``-``j`` join the groups that ``root`` describes."""
+    while (apart := root[i] != root[j]).any():
+        i, j = i[apart], j[apart]
+        a, b = root[i], root[j]
+        root = root.copy()
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
