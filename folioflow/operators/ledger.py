@@ -129,9 +129,11 @@ def _updates_and_deletes(ledger: DataFrame, req: DataFrame) -> DataFrame:
 
 
 def resolve_changes(ledger: DataFrame, changes: DataFrame, next_id: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Return (requests with outcome, final ledger)."""
-    req = _classified_requests(ledger, changes, next_id)
-    acts = _updates_and_deletes(ledger, req)
+    """Return (requests with outcome, final ledger).
+
+    Requests and what becomes of them are worked out once and written; both results read them."""
+    req = write_table(_classified_requests(ledger, changes, next_id), "ledger_requests")
+    acts = write_table(_updates_and_deletes(ledger, req), "ledger_actions")
     outcome_acts = acts.select("change_id", F.when(F.col("_applied"), "applied").otherwise("not_found").alias("outcome"))
     outcomes = (req.join(outcome_acts, "change_id", "left")
                 .select("change_id", "op", "id",

@@ -384,7 +384,7 @@ def holdings_analysis(ledger: DataFrame, prices: DataFrame, start: dt.date | str
          .where((F.col("shares") > 0) & (F.col("ticker") != CASH_TICKER)))
     held = h.groupBy("acct_num", "ticker").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-        F.count_distinct("date").alias("days_held"),
+        F.count("date").alias("days_held"),
         F.min_by("shares", "date").alias("start_shares"), F.min_by("close", "date").alias("start_price"),
         F.min_by("market_value", "date").alias("start_value"),
         F.max_by("shares", "date").alias("end_shares"), F.max_by("close", "date").alias("end_price"),

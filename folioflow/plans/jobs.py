@@ -510,14 +510,16 @@ def refreshed_tables(spark: SparkSession, root: str) -> str:
         return runs[0]
     run = f"{base}/{uuid.uuid4().hex}"
     ledger, changes, upload, prices, history = (_t(spark, root, t) for t in NIGHTLY_INPUTS)
-    PH.quarantined_fetches(history).write.parquet(f"{run}/price_quarantine")
-    PH.merge_price_history(prices, PH.load_price_history(history)).write.parquet(f"{run}/prices")
+    records = write_table(PH.price_records(history), "price_records")
+    PH.quarantined_fetches(history, records).write.parquet(f"{run}/price_quarantine")
+    PH.merge_price_history(prices, PH.load_price_history(history, records)).write.parquet(f"{run}/prices")
     outcomes, edited = L.resolve_changes(ledger, changes)
     outcomes = write_table(outcomes, "outcomes", path=f"{run}/outcomes")
-    lines = write_table(U.validate_upload_lines(upload).drop("_f"), "ledger_upload_checked")
-    U.upload_rejects(upload, lines).write.parquet(f"{run}/upload_rejects")
+    lines = write_table(U.validate_upload_lines(upload), "ledger_upload_checked")
+    files = write_table(U.upload_outcomes(lines, upload), "ledger_upload_outcomes")
+    U.upload_rejects(upload, lines, files).write.parquet(f"{run}/upload_rejects")
     taken = ledger.select("id").unionByName(outcomes.select(F.greatest("id", "new_id").alias("id")))
-    appended = U.ingest_ledger_upload(upload, taken, lines).withColumnRenamed("new_id", "id")
+    appended = U.ingest_ledger_upload(upload, taken, lines, files).withColumnRenamed("new_id", "id")
     edited.unionByName(appended.select(edited.columns)).write.parquet(f"{run}/ledger")
     return run
 
@@ -597,11 +599,12 @@ def ingest_ledger_upload(spark: SparkSession, root: str) -> DataFrame:
         ids = ids.union(spark.read.parquet(*(f"{run}/appended" for run in runs)).select("new_id"))
     if not runs or not pending.isEmpty():
         run = f"{base}/{uuid.uuid4().hex}"
-        # each line is parsed and checked once; the three outputs read the checked lines
-        lines = write_table(U.validate_upload_lines(pending).drop("_f"), "ledger_upload_checked")
-        U.ingest_ledger_upload(pending, ids, lines).write.parquet(f"{run}/appended")
-        U.upload_rejects(pending, lines).write.parquet(f"{run}/rejects")
-        U.upload_report(pending, lines).write.parquet(f"{run}/reports")
+        # each line and file is checked once; the three outputs read the checked lines and the files' outcomes
+        lines = write_table(U.validate_upload_lines(pending), "ledger_upload_checked")
+        files = write_table(U.upload_outcomes(lines, pending), "ledger_upload_outcomes")
+        U.ingest_ledger_upload(pending, ids, lines, files).write.parquet(f"{run}/appended")
+        U.upload_rejects(pending, lines, files).write.parquet(f"{run}/rejects")
+        U.upload_report(pending, lines, files).write.parquet(f"{run}/reports")
         runs = [*runs, run]
     mine = upload.select("upload_id").distinct()
     return spark.read.parquet(*(f"{run}/appended" for run in runs)).join(mine, "upload_id", "left_semi")
@@ -621,7 +624,7 @@ def append_unrecorded_uploads(spark: SparkSession, root: str) -> DataFrame:
         ids = ids.union(spark.read.parquet(*(f"{run}/appended" for run in runs)).select("new_id"))
     if not runs or not pending.isEmpty():
         run = f"{base}/{uuid.uuid4().hex}"
-        checked = write_table(U.validate_upload_lines(upload).drop("_f"), "ledger_upload_checked")
+        checked = write_table(U.validate_upload_lines(upload), "ledger_upload_checked")
         accepted = write_table(U.accepted_upload_rows(upload, checked), "ledger_upload_accepted")
         lines = accepted.join(pending, "upload_id", "left_semi")
         matched = write_table(M.repeated_lines(lines, ledger, accepted), "lines", path=f"{run}/lines")
@@ -648,8 +651,9 @@ def upload_rejects(spark: SparkSession, root: str) -> DataFrame:
 def load_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Typed daily history; unusable bodies are written to a quarantine table."""
     history = _t(spark, root, "price_history")
-    write_table(PH.quarantined_fetches(history), "price_history_quarantine")
-    return write_table(PH.load_price_history(history), "price_history_daily")
+    records = write_table(PH.price_records(history), "price_records")
+    write_table(PH.quarantined_fetches(history, records), "price_history_quarantine")
+    return write_table(PH.load_price_history(history, records), "price_history_daily")
 
 
 def merge_price_history(spark: SparkSession, root: str) -> DataFrame:

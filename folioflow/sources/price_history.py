@@ -15,43 +15,46 @@ from folioflow.operators.prices import distinct_prices
 
 DAY_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in
                            ["date", "open", "high", "low", "close", "volume"]])
-BODY_SCHEMA = T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
-
-
-def parse_bodies(history: DataFrame) -> DataFrame:
-    """Each fetch with its day records as texts (NULL when the body is unusable).
-
-    Read as the only element of an array, a body followed by further text does not parse."""
-    only = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>", {"mode": "PERMISSIVE"})
-    return history.withColumn("_doc", F.when(F.size(only) == 1, F.from_json(only[0], BODY_SCHEMA)))
-
-
-def quarantined_fetches(history: DataFrame) -> DataFrame:
-    """Fetches whose body does not parse or has no data array."""
-    return (parse_bodies(history).where(F.col("_doc").isNull() | F.col("_doc.data").isNull())
-            .select("fetch_id", "ticker", "fetched_at", "body"))
 
 
 def _money(c: str):
     return F.col(c).try_cast("decimal(18,2)")
 
 
-def load_price_history_with_time(history: DataFrame) -> DataFrame:
-    """Every usable day record of every fetch, typed, with its fetch time."""
-    days = (parse_bodies(history).where(F.col("_doc.data").isNotNull())
-            .select("fetch_id", "ticker", "fetched_at", F.explode("_doc.data").alias("_day"))
-            .select("fetch_id", "ticker", "fetched_at", F.from_json("_day", DAY_SCHEMA).alias("_r")))
-    typed = days.select(
-        "fetch_id", "ticker", "fetched_at",
+def price_records(history: DataFrame) -> DataFrame:
+    """Every day record of every fetch, typed (NULL where a value is no date or number), and one ``unusable`` row
+    with the ``body`` for each fetch whose body does not parse or has no data array.
+
+    Write these rows where several results need them, so that each body is parsed once.  Read as the only
+    element of an array, a body followed by further text does not parse."""
+    read = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<struct<data: array<string>>>")
+    days = (history.withColumn("_read", read)
+            .withColumn("_days", F.when(F.size("_read") == 1, F.col("_read")[0]["data"]))
+            .select("fetch_id", "ticker", "fetched_at", F.col("_days").isNull().alias("unusable"),
+                    F.when(F.col("_days").isNull(), F.col("body")).alias("body"), F.explode_outer("_days").alias("_day"))
+            .withColumn("_r", F.from_json("_day", DAY_SCHEMA)))
+    return days.select(
+        "fetch_id", "ticker", "fetched_at", "unusable", "body",
         F.try_to_date(F.col("_r.date"), "yyyy-MM-dd").alias("date"),
         *[_money(f"_r.{c}").alias(c) for c in ["open", "high", "low", "close"]],
         F.col("_r.volume").try_cast("decimal(38,10)").try_cast("long").alias("volume"))
-    return typed.where(F.col("date").isNotNull() & F.col("close").isNotNull())
 
 
-def load_price_history(history: DataFrame) -> DataFrame:
+def quarantined_fetches(history: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Fetches whose body does not parse or has no data array."""
+    records = records if records is not None else price_records(history)
+    return records.where("unusable").select("fetch_id", "ticker", "fetched_at", "body")
+
+
+def load_price_history_with_time(history: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Every usable day record of every fetch, typed, with its fetch time."""
+    records = records if records is not None else price_records(history)
+    return records.where("NOT unusable AND date IS NOT NULL AND close IS NOT NULL").drop("unusable", "body")
+
+
+def load_price_history(history: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Typed daily rows, the latest fetch winning per (ticker, date)."""
-    return newest_records(load_price_history_with_time(history))
+    return newest_records(load_price_history_with_time(history, records))
 
 
 def newest_records(typed: DataFrame) -> DataFrame:

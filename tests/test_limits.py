@@ -29,8 +29,8 @@ def test_wide_headers_and_oversized_numbers(spark):
 
 def test_price_bodies_with_odd_parts(spark):
     day = '{"date":"2024-01-02","close":1.5,"volume":%s}'
-    bodies = ['{"data":[%s]} tail' % (day % 1), '{"data":[%s, 7]}' % (day % 2), '{"data":[%s]}' % (day % "1e20")]
+    bodies = ['{"data":[%s]} tail' % (day % 1), '{"data":[%s, 7]}' % (day % 2), '{"data":[%s]}' % (day % "1e20"), None]
     history = spark.createDataFrame([(i, f"T{i}", dt.datetime(2024, 1, 3), b) for i, b in enumerate(bodies)],
                                     "fetch_id long, ticker string, fetched_at timestamp, body string")
-    assert [r["fetch_id"] for r in PH.quarantined_fetches(history).collect()] == [0]
+    assert [r["fetch_id"] for r in PH.quarantined_fetches(history).collect()] == [0, 3]
     assert {r["ticker"]: r["volume"] for r in PH.load_price_history(history).collect()} == {"T1": 2, "T2": None}
