@@ -46,10 +46,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Benchmark passages of ten words or more, or whole shorter items, found in each document."""
+    """Benchmark passages of ten words or more, or whole shorter items, found in each document, with all items that
+    hold one of them."""
     found = decontamination.benchmark_matches(read_table(spark, folder, "documents"),
                                               read_table(spark, folder, "benchmark"))
-    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m.item_id)))
+    items = F.array_sort("items")
     return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))

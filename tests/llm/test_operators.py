@@ -14,8 +14,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from folioflow.llm import (decontamination, language_id, mixing, recurrent_lm, secret_scan, simhash, site_quality,
-                           toxicity, vector_dedup, warc)
+from folioflow.llm import (decontamination, language_id, mixing, queries, recurrent_lm, secret_scan, simhash,
+                           site_quality, toxicity, vector_dedup, warc)
 from folioflow.llm.graph import connected_components
 from pyspark.sql import functions as F
 
@@ -206,6 +206,16 @@ def test_longest_matches_from_left_to_right(spark):
     assert (row["n_hit"], row["items"]) == (32, ["a", "b", "c"])
 
 
+def test_items_that_share_a_passage_all_count(spark, tmp_path):
+    shared = " ".join(f"s{i}" for i in range(12))
+    items = [("b", shared), ("a", f"own {shared}"), ("c", shared), ("d", "other words")]
+    documents(spark, [(1, f"x {shared} y"), (2, "nothing")]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = {r["doc_id"]: r for r in queries.contaminated_documents(spark, str(tmp_path)).collect()}
+    assert (got[1]["n_hit"], got[1]["n_items"], got[1]["items_sha256"]) == (12, 3, hashlib.sha256(b"a,b,c").hexdigest())
+    assert (got[2]["n_items"], got[2]["items_sha256"]) == (0, hashlib.sha256(b"").hexdigest())
+
+
 def test_repeated_items_cost_little_more_than_one():
     items = decontamination._Items([(str(i), [b"yes"]) for i in range(5000)] + [("long", [b"yes"] * 3000)], 10)
     text = items.numbered([b"yes"] * 20000)
