@@ -130,7 +130,7 @@ def position_returns(ledger: DataFrame, prices: DataFrame, start: dt.date | str,
     """
     e = _d(end)
     iv = intervals if intervals is not None else position_intervals(ledger.where(F.col("transaction_date") <= e))
-    iv = iv.select("acct_num", "ticker", "from_date", "to_date", "shares")
+    iv = held = iv.select("acct_num", "ticker", "from_date", "to_date", "shares")
     first = price_day_lookup(iv.select("ticker", F.col("from_date").alias("k")), prices, "k", True, False, "f_")
     iv = iv.join(first.withColumnRenamed("k", "from_date").select("ticker", "from_date", "f_date"),
                  ["ticker", "from_date"], "left")
@@ -138,17 +138,17 @@ def position_returns(ledger: DataFrame, prices: DataFrame, start: dt.date | str,
     w = Window.partitionBy("acct_num", "ticker").orderBy("from_date").rowsBetween(Window.unboundedPreceding, -1)
     iv = iv.withColumn("_prev_shares", F.last(F.when(priced, F.col("shares")), ignorenulls=True).over(w))
     tw = Window.partitionBy("ticker").orderBy("date")
-    cal = distinct_prices(prices).select(
-        "ticker", "date", "close", F.lag("close").over(tw).alias("_prev_close"),
-        (ratio(F.col("close"), F.lag("close").over(tw)) - 1).alias("r"))
+    cal = distinct_prices(prices).select("ticker", "date", "close", F.lag("close").over(tw).alias("_prev_close"))
     if sector_map is not None:
         cal = with_sector(cal, sector_map)
-    dp = daily_positions(ledger, prices, start, end, intervals=iv, carry=["f_date", "_prev_shares"], calendar=cal)
+    labels = ["sector"] if sector_map is not None else []
+    dp = daily_positions(ledger, prices, start, end, intervals=iv, carry=["f_date", "_prev_shares"], calendar=cal,
+                         by_account=True, labels=labels, sized=held)
     held_before = F.when(F.col("date") == F.col("f_date"), F.coalesce(F.col("_prev_shares"), F.lit(0))) \
         .otherwise(F.col("shares"))
     prev_mv = F.coalesce((held_before * F.col("_prev_close")).cast("double"), F.lit(0.0))
-    return dp.select("acct_num", "ticker", "date", "market_value", prev_mv.alias("prev_mv"), "r",
-                     *(["sector"] if sector_map is not None else []))
+    r = ratio(F.col("close"), F.col("_prev_close")) - 1
+    return dp.select("acct_num", "ticker", "date", "market_value", prev_mv.alias("prev_mv"), r.alias("r"), *labels)
 
 
 def timeseries_attribution(ledger: DataFrame, prices: DataFrame, start: dt.date | str = "2024-01-01",
@@ -213,19 +213,20 @@ def sector_attribution(ledger: DataFrame, prices: DataFrame, sector_map: DataFra
         F.when(m, wp * rb).otherwise(0.0).alias("s_alloc"),
         F.when(m, wb * rp).otherwise(wp * rp).alias("s_sel"),
         F.when(m, wp * rp - wp * rb - wb * rp).otherwise(wp * rp).alias("s_inter"))
-    accounts = port.select("acct_num").distinct()
+    sums = ["n", "s_wp", "s_wb", "s_rp", "s_rb", "s_alloc", "s_sel", "s_inter"]
     # every account meets every sector weight of the benchmark
     every = wtab.select(F.collect_list(F.struct("sector", "wb"))).scalar()
-    base = accounts.select("acct_num", F.explode(every).alias("_b")).select("acct_num", "_b.sector", "_b.wb")
-    base = base.select(
-        "acct_num", "sector", n_days.cast("long").alias("n"),
-        F.lit(0.0).alias("s_wp"), (n_days * F.col("wb")).cast("double").alias("s_wb"),
-        F.lit(0.0).alias("s_rp"), sum_rb.cast("double").alias("s_rb"),
-        (-F.col("wb") * sum_rb).alias("s_alloc"), (-F.col("wb") * sum_rb).alias("s_sel"),
-        (F.col("wb") * sum_rb).alias("s_inter"))
-    delta = delta.unionByName(base)
-    agg = (delta.groupBy("acct_num", "sector")
-           .agg(*[F.sum(c).alias(c) for c in ["n", "s_wp", "s_wb", "s_rp", "s_rb", "s_alloc", "s_sel", "s_inter"]])
+    none = F.lit(0.0)
+
+    def baseline(b: Column) -> Column:
+        held, total = (b["wb"] * x.cast("double") for x in (n_days, sum_rb))
+        values = [n_days.cast("long"), none, held, none, sum_rb.cast("double"), -total, -total, total]
+        return F.struct(b["sector"].alias("sector"), *[v.alias(c) for v, c in zip(values, sums)])
+
+    own = (delta.groupBy("acct_num", "sector").agg(*[F.sum(c).alias(c) for c in sums])
+           .groupBy("acct_num").agg(F.collect_list(F.struct("sector", *sums)).alias("own")))
+    agg = (own.select("acct_num", F.explode(F.concat("own", F.transform(every, baseline))).alias("_s"))
+           .groupBy("acct_num", "_s.sector").agg(*[F.sum(f"_s.{c}").alias(c) for c in sums])
            .where(F.col("n") > 0))
     n = F.col("n")
     alloc, sel, inter = F.col("s_alloc") * 10000, F.col("s_sel") * 10000, F.col("s_inter") * 10000

@@ -12,6 +12,7 @@ from folioflow.operators import attribution as A
 from folioflow.operators import contribution as C
 from folioflow.operators import performance as Q
 from folioflow.operators import positions as P
+from folioflow.sources.tables import read_table
 
 LEDGER = ("id long, acct_num long, transaction_date date, ticker string, transaction_type string, "
           "shares decimal(18,3), price decimal(18,2), amount decimal(18,2)")
@@ -37,6 +38,28 @@ def test_ledger_is_summed_before_its_first_shuffle(stored, report):
     assert any("partial_sum" in line for line in lines[first_shuffle:])
 
 
+def returned_by_sector(ledger, prices):
+    mapped = ledger.select("ticker", F.lit("Energy").alias("sector"))
+    return A.position_returns(ledger, prices, "2024-01-01", "2024-12-31", sector_map=mapped).groupBy(
+        "acct_num", "date", "sector").count()
+
+
+@pytest.mark.parametrize("report", [
+    lambda ledger, prices: Q.sum_distinct_market_value(P.daily_positions(ledger, prices, by_account=True)),
+    C.return_contribution, Q.holdings_analysis, Q.performance_base, A.timeseries_attribution, returned_by_sector])
+def test_position_days_are_never_shuffled(stored, report):
+    later = plan(report(*stored)).split("posexplode")[0]  # plans print later steps first
+    steps = re.findall(r"Exchange|HashAggregate|Window(?=[ (]\[)", later)
+    assert len(steps) >= 2 and "Exchange" not in steps[-2:]  # days are summed or ordered where they arise
+
+
+def test_days_by_account_equal_the_plain_join(spark, small):
+    ledger, prices = read_table(spark, small, "ledger"), read_table(spark, small, "prices")
+    for period in ((None, None), ("2023-02-10", "2024-05-20")):
+        plain, moved = (P.daily_positions(ledger, prices, *period, by_account=b) for b in (False, True))
+        assert plain.count() == moved.count() > 0 and plain.exceptAll(moved).isEmpty()
+
+
 def test_security_attribution_has_no_nested_loop(stored):
     steps = plan(A.security_attribution(*stored))
     assert "Join" in steps and not re.search("NestedLoop|Cartesian", steps)
