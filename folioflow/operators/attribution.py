@@ -214,19 +214,20 @@ def sector_attribution(ledger: DataFrame, prices: DataFrame, sector_map: DataFra
         F.when(m, wb * rp).otherwise(wp * rp).alias("s_sel"),
         F.when(m, wp * rp - wp * rb - wb * rp).otherwise(wp * rp).alias("s_inter"))
     sums = ["n", "s_wp", "s_wb", "s_rp", "s_rb", "s_alloc", "s_sel", "s_inter"]
-    # every account meets every sector weight of the benchmark
-    every = wtab.select(F.collect_list(F.struct("sector", "wb"))).scalar()
-    none = F.lit(0.0)
-
-    def baseline(b: Column) -> Column:
-        held, total = (b["wb"] * x.cast("double") for x in (n_days, sum_rb))
-        values = [n_days.cast("long"), none, held, none, sum_rb.cast("double"), -total, -total, total]
-        return F.struct(b["sector"].alias("sector"), *[v.alias(c) for v, c in zip(values, sums)])
-
-    own = (delta.groupBy("acct_num", "sector").agg(*[F.sum(c).alias(c) for c in sums])
-           .groupBy("acct_num").agg(F.collect_list(F.struct("sector", *sums)).alias("own")))
-    agg = (own.select("acct_num", F.explode(F.concat("own", F.transform(every, baseline))).alias("_s"))
-           .groupBy("acct_num", "_s.sector").agg(*[F.sum(f"_s.{c}").alias(c) for c in sums])
+    # every account meets every sector weight of the benchmark; its baseline goes beside the account's own sums
+    none = [F.lit(0).cast("long").alias("n"), *[F.lit(0.0).alias(c) for c in sums[1:]]]
+    every = wtab.select(F.collect_list(F.struct("sector", F.lit(True).alias("base"), "wb", *none))).scalar()
+    own = F.struct("sector", F.lit(False).alias("base"), F.lit(None).cast("double").alias("wb"), *sums)
+    total = F.col("_s.wb") * sum_rb
+    baseline = {"n": n_days, "s_wb": F.col("_s.wb") * n_days, "s_rb": sum_rb, "s_alloc": -total, "s_sel": -total,
+                "s_inter": total}
+    agg = (delta.groupBy("acct_num", "sector").agg(*[F.sum(c).alias(c) for c in sums])
+           .groupBy("acct_num").agg(F.collect_list(own).alias("own"))
+           .select("acct_num", F.explode(F.concat("own", every)).alias("_s"))
+           .select("acct_num", "_s.sector", *[
+               F.when(F.col("_s.base"), baseline[c]).otherwise(F.col(f"_s.{c}")).alias(c) if c in baseline
+               else F.col(f"_s.{c}").alias(c) for c in sums])
+           .groupBy("acct_num", "sector").agg(*[F.sum(c).alias(c) for c in sums])
            .where(F.col("n") > 0))
     n = F.col("n")
     alloc, sel, inter = F.col("s_alloc") * 10000, F.col("s_sel") * 10000, F.col("s_inter") * 10000
