@@ -138,7 +138,7 @@ def position_returns(ledger: DataFrame, prices: DataFrame, start: dt.date | str,
     w = Window.partitionBy("acct_num", "ticker").orderBy("from_date").rowsBetween(Window.unboundedPreceding, -1)
     iv = iv.withColumn("_prev_shares", F.last(F.when(priced, F.col("shares")), ignorenulls=True).over(w))
     tw = Window.partitionBy("ticker").orderBy("date")
-    cal = distinct_prices(prices).select("ticker", "date", "close", F.lag("close").over(tw).alias("_prev_close"))
+    cal = distinct_prices(prices).select("ticker", "date", "close", F.lag("close").over(tw).alias("prev_close"))
     if sector_map is not None:
         cal = with_sector(cal, sector_map)
     labels = ["sector"] if sector_map is not None else []
@@ -146,8 +146,8 @@ def position_returns(ledger: DataFrame, prices: DataFrame, start: dt.date | str,
                          by_account=True, labels=labels, sized=held)
     held_before = F.when(F.col("date") == F.col("f_date"), F.coalesce(F.col("_prev_shares"), F.lit(0))) \
         .otherwise(F.col("shares"))
-    prev_mv = F.coalesce((held_before * F.col("_prev_close")).cast("double"), F.lit(0.0))
-    r = ratio(F.col("close"), F.col("_prev_close")) - 1
+    prev_mv = F.coalesce((held_before * F.col("prev_close")).cast("double"), F.lit(0.0))
+    r = ratio(F.col("close"), F.col("prev_close")) - 1
     return dp.select("acct_num", "ticker", "date", "market_value", prev_mv.alias("prev_mv"), r.alias("r"), *labels)
 
 

@@ -46,28 +46,51 @@ def worst_by(value: str, label: str = "ticker") -> Column:
     return F.min_by(label, F.when(F.col(value).isNotNull(), F.struct(F.col(value), F.col(label))))
 
 
-def return_contribution(ledger: DataFrame, prices: DataFrame, start: dt.date | str = "2024-01-01",
-                        end: dt.date | str = "2024-12-31", intervals: DataFrame | None = None) -> DataFrame:
-    """Per (acct_num, ticker): average weight, price range return, cost basis and
-    contribution in dollars, basis points and percent of the account's total."""
-    s, e = _d(start), _d(end)
-    px = distinct_prices(prices.where(F.col("date").between(s, e)))
+def period_positions(ledger: DataFrame, prices: DataFrame, start: dt.date | str, end: dt.date | str,
+                     intervals: DataFrame | None = None) -> DataFrame:
+    """Daily positions partitioned by account, with the ticker's close of its price day before in the period."""
+    px = distinct_prices(prices.where(F.col("date").between(_d(start), _d(end))))
     tw = Window.partitionBy("ticker").orderBy("date")
     cal = px.select("ticker", "date", "close", F.lag("close").over(tw).alias("prev_close"))
-    h = (daily_positions(ledger, prices, start, end, intervals=intervals, calendar=cal, by_account=True)
-         .where((F.col("shares") > 0) & (F.col("ticker") != CASH_TICKER)))
-    pw = Window.partitionBy("acct_num", "ticker").orderBy("date")
-    r = F.coalesce(ratio(F.col("close"), F.col("prev_close")) - 1, F.lit(0.0))
-    h = h.withColumn("contrib", F.lag("market_value").over(pw).cast("double") * r)
+    return daily_positions(ledger, prices, start, end, intervals=intervals, calendar=cal, by_account=True)
+
+
+def is_invested() -> Column:
+    """Long holding other than the cash sweep."""
+    return (F.col("shares") > 0) & (F.col("ticker") != CASH_TICKER)
+
+
+def contributing_days(invested: DataFrame) -> DataFrame:
+    """Days of ``period_positions`` with their contribution to the day's result (``contrib``) and the account's
+    value (``V``) and result (``C``) of the day.  Rows without shares and value count for nothing."""
+    earlier = Window.partitionBy("acct_num", "ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    counts = F.col("market_value").isNotNull()
+    r = F.when(counts, F.coalesce(ratio(F.col("close"), F.col("prev_close")) - 1, F.lit(0.0)))
+    h = invested.withColumn("contrib", F.last("market_value", ignorenulls=True).over(earlier).cast("double") * r)
     day = Window.partitionBy("acct_num", "date")
-    hd = h.withColumn("V", F.sum("market_value").over(day)).withColumn("C", F.sum("contrib").over(day))
-    per = hd.groupBy("acct_num", "ticker").agg(
-        F.avg(ratio(F.col("market_value"), F.col("V")) * 100).alias("weight"),
-        ((ratio(F.max("close"), F.min("close")) - 1) * 100).alias("total_return"),
-        F.max("market_value").alias("market_value"),
-        F.sum("contrib").alias("contribution_dollar"),
-        F.avg(F.col("V").cast("double")).alias("_mean_v"),
-        F.sum("C").alias("_sum_c"))
+    return h.withColumns({name: F.when(counts, F.sum(c).over(day)) for name, c in (("V", "market_value"), ("C", "contrib"))})
+
+
+def contribution_sums() -> list[Column]:
+    """What ``return_contribution`` needs to know of the contributing days of a position."""
+    return [F.avg(ratio(F.col("market_value"), F.col("V")) * 100).alias("weight"),
+            ((ratio(F.max("close"), F.min("close")) - 1) * 100).alias("total_return"),
+            F.max("market_value").alias("market_value"),
+            F.sum("contrib").alias("contribution_dollar"),
+            F.avg(F.col("V").cast("double")).alias("_mean_v"),
+            F.sum("C").alias("_sum_c")]
+
+
+def return_contribution(ledger: DataFrame, prices: DataFrame, start: dt.date | str = "2024-01-01",
+                        end: dt.date | str = "2024-12-31", intervals: DataFrame | None = None,
+                        sums: DataFrame | None = None) -> DataFrame:
+    """Per (acct_num, ticker): average weight, price range return, cost basis and
+    contribution in dollars, basis points and percent of the account's total.
+    ``sums`` may hold the ``contribution_sums`` of every position."""
+    s, e = _d(start), _d(end)
+    per = sums if sums is not None else contributing_days(
+        period_positions(ledger, prices, start, end, intervals).where(is_invested())).groupBy(
+        "acct_num", "ticker").agg(*contribution_sums())
     cost = (ledger.where(F.col("transaction_date").between(s, e) & (F.col("shares") > 0))
             .groupBy("acct_num", "ticker")
             .agg(F.sum(F.col("shares") * F.col("price")).cast(VALUE).alias("cost_basis")))

@@ -53,6 +53,11 @@ def test_position_days_are_never_shuffled(stored, report):
     assert len(steps) >= 2 and "Exchange" not in steps[-2:]  # days are summed or ordered where they arise
 
 
+@pytest.mark.parametrize("report", [C.return_contribution, Q.performance_base, A.timeseries_attribution])
+def test_tasks_that_attach_closes_are_not_sized_by_the_holdings_alone(stored, report):
+    assert re.search(r"hashpartitioning\(ticker#\d+, quarter#\d+, \d+\), REPARTITION_BY_NUM", plan(report(*stored)))
+
+
 def test_days_by_account_equal_the_plain_join(spark, small):
     ledger, prices = read_table(spark, small, "ledger"), read_table(spark, small, "prices")
     for period in ((None, None), ("2023-02-10", "2024-05-20")):
