@@ -12,6 +12,7 @@ from folioflow.operators import attribution as A
 from folioflow.operators import contribution as C
 from folioflow.operators import performance as Q
 from folioflow.operators import positions as P
+from folioflow.plans import jobs
 from folioflow.sources.tables import read_table
 
 LEDGER = ("id long, acct_num long, transaction_date date, ticker string, transaction_type string, "
@@ -58,6 +59,22 @@ def test_tasks_that_attach_closes_are_not_sized_by_the_holdings_alone(stored, re
     assert re.search(r"hashpartitioning\(ticker#\d+, quarter#\d+, \d+\), REPARTITION_BY_NUM", plan(report(*stored)))
 
 
+def test_period_report_moves_its_holdings_once(spark, small, monkeypatch):
+    made, real = [], P.daily_positions
+    for module in (P, Q, C):
+        monkeypatch.setattr(module, "daily_positions", lambda *a, **k: made.append(1) or real(*a, **k))
+    written, write = {}, jobs.write_table
+    monkeypatch.setattr(jobs, "write_table", lambda df, name, *a, **k: written.setdefault(name, df) and write(df, name, *a, **k))
+    assert jobs.account_period_report(spark, small).count() > 0
+    assert len(made) == 1
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # plans show reused shuffles before they run
+    try:
+        totals = plan(written["period_totals"].select("*"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert totals.count("posexplode") == 2 and re.search(r"ReusedExchange \[.*_closes", totals)
+
+
 def test_days_by_account_equal_the_plain_join(spark, small):
     ledger, prices = read_table(spark, small, "ledger"), read_table(spark, small, "prices")
     for period in ((None, None), ("2023-02-10", "2024-05-20")):
