@@ -14,12 +14,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioflow.functions.columns import CASH_TICKER, MONEY_TOTAL, VALUE, has_ticker, is_dividend, nz, ratio
+from folioflow.functions.columns import CASH_TICKER, MONEY_TOTAL, VALUE, has_ticker, is_dividend, nz, ratio, value
 from folioflow.functions.rates import irr_column, spread_for_solving
 from folioflow.operators.positions import DAILY_POSITIONS_SQL as _DP_SQL
-from folioflow.operators.positions import daily_positions, position_intervals
+from folioflow.operators.positions import (
+    daily_positions, days_before, each_day, position_intervals, quarterly_holdings,
+)
 from folioflow.operators.prices import distinct_prices, latest_price_per_ticker, price_day_lookup
 
+DAYS_IN_QUARTER = 92
+
 
 def _d(x) -> Column:
     return F.lit(str(x)).cast("date")
@@ -46,13 +50,18 @@ def worst_by(value: str, label: str = "ticker") -> Column:
     return F.min_by(label, F.when(F.col(value).isNotNull(), F.struct(F.col(value), F.col(label))))
 
 
+def period_calendar(prices: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """The closes of a period, each with the ticker's close of its price day before in the period."""
+    px = distinct_prices(prices.where(F.col("date").between(_d(start), _d(end))))
+    tw = Window.partitionBy("ticker").orderBy("date")
+    return px.select("ticker", "date", "close", F.lag("close").over(tw).alias("prev_close"))
+
+
 def period_positions(ledger: DataFrame, prices: DataFrame, start: dt.date | str, end: dt.date | str,
                      intervals: DataFrame | None = None) -> DataFrame:
     """Daily positions partitioned by account, with the ticker's close of its price day before in the period."""
-    px = distinct_prices(prices.where(F.col("date").between(_d(start), _d(end))))
-    tw = Window.partitionBy("ticker").orderBy("date")
-    cal = px.select("ticker", "date", "close", F.lag("close").over(tw).alias("prev_close"))
-    return daily_positions(ledger, prices, start, end, intervals=intervals, calendar=cal, by_account=True)
+    return daily_positions(ledger, prices, start, end, intervals=intervals,
+                           calendar=period_calendar(prices, start, end), by_account=True)
 
 
 def is_invested() -> Column:
@@ -71,6 +80,39 @@ def contributing_days(invested: DataFrame) -> DataFrame:
     return h.withColumns({name: F.when(counts, F.sum(c).over(day)) for name, c in (("V", "market_value"), ("C", "contrib"))})
 
 
+def contributions_of(holdings: DataFrame) -> DataFrame:
+    """``contributing_days`` of the invested ``quarterly_holdings`` of accounts.
+
+    Only holdings are sorted, never their days.  The day before a holding's first is found per holding, and an
+    account's totals meet its holdings as one row."""
+    upto = days_before(F.date_add("hi", 1))
+    held = (holdings.withColumn("shares", F.when(is_invested(), F.col("shares")))
+            .withColumns({"_first": days_before(F.col("lo")), "_shares": F.col("shares").cast("double"),
+                          "_last_value": value("shares", F.get("_closes", upto)).cast("double")})
+            .where(F.col("shares").isNotNull() & (F.col("_first") < upto)))
+    earlier = Window.partitionBy("acct_num", "ticker").orderBy("lo", "quarter").rowsBetween(Window.unboundedPreceding, -1)
+    held = held.withColumn("_value_before", F.last("_last_value").over(earlier))
+    before = F.when(F.col("_day") == F.col("_first"), F.col("_value_before")).otherwise(
+        F.col("_shares") * F.col("prev_close").cast("double"))
+    r = F.coalesce(ratio(F.col("close"), F.col("prev_close")) - 1, F.lit(0.0))
+
+    def days(rows: DataFrame) -> DataFrame:
+        return each_day(rows).withColumn("contrib", before * r)
+
+    of_quarter = F.map_from_entries(F.collect_list(F.struct("_in_quarter", F.struct("V", "C"))))
+    by_day = F.transform(F.sequence(F.lit(0), F.lit(DAYS_IN_QUARTER - 1)), lambda d: F.try_element_at("_of", d.cast("byte")))
+    totals = (days(held).groupBy("acct_num", "quarter", "_in_quarter")
+              .agg(F.sum(F.col("_shares") * F.col("close").cast("double")).alias("V"), F.sum("contrib").alias("C"))
+              .groupBy("acct_num", "quarter").agg(of_quarter.alias("_of"))
+              .select("acct_num", F.struct("quarter", by_day.alias("days")).alias("_q"))
+              .groupBy("acct_num").agg(F.map_from_entries(F.collect_list("_q")).alias("_totals")))
+    own = F.get("_own", F.col("_in_quarter").cast("int"))
+    return (days(held.join(totals.hint("shuffle_hash"), "acct_num")
+                 .withColumn("_own", F.try_element_at("_totals", F.col("quarter"))).drop("_totals"))
+            .select("acct_num", "ticker", "date", "shares", "close", "market_value", "contrib", own["V"].alias("V"),
+                    own["C"].alias("C")))
+
+
 def contribution_sums() -> list[Column]:
     """What ``return_contribution`` needs to know of the contributing days of a position."""
     return [F.avg(ratio(F.col("market_value"), F.col("V")) * 100).alias("weight"),
@@ -88,13 +130,14 @@ def return_contribution(ledger: DataFrame, prices: DataFrame, start: dt.date | s
     contribution in dollars, basis points and percent of the account's total.
     ``sums`` may hold the ``contribution_sums`` of every position."""
     s, e = _d(start), _d(end)
-    per = sums if sums is not None else contributing_days(
-        period_positions(ledger, prices, start, end, intervals).where(is_invested())).groupBy(
-        "acct_num", "ticker").agg(*contribution_sums())
+    per = sums if sums is not None else contributions_of(
+        quarterly_holdings(ledger, prices, start, end, intervals=intervals, calendar=period_calendar(prices, start, end),
+                           by_account=True)).groupBy("acct_num", "ticker").agg(*contribution_sums())
     cost = (ledger.where(F.col("transaction_date").between(s, e) & (F.col("shares") > 0))
             .groupBy("acct_num", "ticker")
             .agg(F.sum(F.col("shares") * F.col("price")).cast(VALUE).alias("cost_basis")))
-    out = per.join(cost, ["acct_num", "ticker"], "left")
+    # moved as one row per position, once its days are summed
+    out = per.repartition("acct_num", "ticker").join(cost, ["acct_num", "ticker"], "left")
     bps = F.try_divide(F.col("contribution_dollar"), F.col("_mean_v")) * 10000
     pct = F.when(F.col("_sum_c") != 0, F.try_divide(F.col("contribution_dollar"), F.col("_sum_c")) * 100)
     return out.select("acct_num", "ticker", "weight", "total_return", "market_value", "cost_basis",

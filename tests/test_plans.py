@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,31 @@ def test_period_report_moves_its_holdings_once(spark, small, monkeypatch):
     assert totals.count("posexplode") == 2 and re.search(r"ReusedExchange \[.*_closes", totals)
 
 
+def test_contributions_sort_holdings_not_days(stored):
+    later, *earlier = plan(C.return_contribution(*stored)).split("posexplode")  # plans print later steps first
+    assert not re.search("Sort|Window", later) and "Window" in "".join(earlier)
+
+
+def test_contributions_follow_a_position_over_gaps_and_quarters(spark):
+    days = ["2024-03-27", "2024-03-28", "2024-04-01", "2024-04-02", "2024-04-03"]
+    prices = spark.createDataFrame([("X", dt.date.fromisoformat(d), D(p)) for d, p in zip(days, (10, 20, 30, 60, 90))]
+                                   + [("Y", dt.date.fromisoformat(d), D(5)) for d in days], PRICES)
+    trades = [("2024-03-27", "X", 1), ("2024-03-30", "X", 1), ("2024-04-02", "X", -2), ("2024-04-03", "X", 1),
+              ("2024-03-27", "Y", 2)]
+    ledger = spark.createDataFrame([(i, 1, dt.date.fromisoformat(d), t, "Buy", D(n), D(1), D(0))
+                                    for i, (d, t, n) in enumerate(trades)], LEDGER)
+    x, y = C.return_contribution(ledger, prices).orderBy("ticker").collect()
+    # 10 doubles; 20 grow by half; after a day without shares, 60 held last grow by half
+    assert (x.contribution_dollar, y.contribution_dollar) == (10 + 10 + 30, 0)
+    assert x.market_value == 90 and x.total_return == 800 and x.contribution_percent == 100
+    assert x.weight == pytest.approx(100 * (10 / 20 + 20 / 30 + 60 / 70 + 90 / 100) / 4)
+
+
+def test_holdings_of_a_quarter_share_one_copy_of_its_closes(stored):
+    moved = plan(P.daily_positions(*stored, by_account=True))
+    assert re.search(r"explode\(_held#\d+\)[^\n]*\n[^\n]*Exchange hashpartitioning\(acct_num", moved)
+
+
 def test_days_by_account_equal_the_plain_join(spark, small):
     ledger, prices = read_table(spark, small, "ledger"), read_table(spark, small, "prices")
     for period in ((None, None), ("2023-02-10", "2024-05-20")):
