@@ -101,6 +101,15 @@ def test_holdings_of_a_quarter_share_one_copy_of_its_closes(stored):
     assert re.search(r"explode\(_held#\d+\)[^\n]*\n[^\n]*Exchange hashpartitioning\(acct_num", moved)
 
 
+@pytest.mark.parametrize("report, keys", [
+    (Q.performance_base, r"acct_num#\d+L?"),
+])
+def test_tasks_that_order_rows_are_not_sized_by_the_bytes_moved(stored, report, keys):
+    # the last shuffle before the rows are ordered; plans print later steps first
+    last = re.search(r"Window \[.*?Exchange (.*?\), \w+)", plan(report(*stored)), re.S).group(1)
+    assert re.fullmatch(rf"hashpartitioning\({keys}, \d+\), REPARTITION_BY_NUM", last)
+
+
 def test_days_by_account_equal_the_plain_join(spark, small):
     ledger, prices = read_table(spark, small, "ledger"), read_table(spark, small, "prices")
     for period in ((None, None), ("2023-02-10", "2024-05-20")):
