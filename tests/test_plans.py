@@ -103,6 +103,7 @@ def test_holdings_of_a_quarter_share_one_copy_of_its_closes(stored):
 
 @pytest.mark.parametrize("report, keys", [
     (Q.performance_base, r"acct_num#\d+L?"),
+    (Q.daily_performance, r"acct_num#\d+L?"),
 ])
 def test_tasks_that_order_rows_are_not_sized_by_the_bytes_moved(stored, report, keys):
     # the last shuffle before the rows are ordered; plans print later steps first
