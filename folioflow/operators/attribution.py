@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from folioflow.functions.columns import VALUE, has_ticker, ratio
 from folioflow.operators.contribution import best_by, sector_of, with_sector, worst_by
-from folioflow.operators.positions import daily_positions, position_intervals
+from folioflow.operators.positions import daily_positions, position_intervals, spread_by
 from folioflow.operators.prices import benchmark_daily_returns, distinct_prices, price_day_lookup
 
 
@@ -136,7 +136,7 @@ def position_returns(ledger: DataFrame, prices: DataFrame, start: dt.date | str,
                  ["ticker", "from_date"], "left")
     priced = F.col("f_date").isNotNull() & (F.col("to_date").isNull() | (F.col("f_date") < F.col("to_date")))
     w = Window.partitionBy("acct_num", "ticker").orderBy("from_date").rowsBetween(Window.unboundedPreceding, -1)
-    iv = iv.withColumn("_prev_shares", F.last(F.when(priced, F.col("shares")), ignorenulls=True).over(w))
+    iv = spread_by(iv, "acct_num", "ticker").withColumn("_prev_shares", F.last(F.when(priced, F.col("shares")), ignorenulls=True).over(w))
     tw = Window.partitionBy("ticker").orderBy("date")
     cal = distinct_prices(prices).select("ticker", "date", "close", F.lag("close").over(tw).alias("prev_close"))
     if sector_map is not None:

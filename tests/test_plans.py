@@ -101,9 +101,14 @@ def test_holdings_of_a_quarter_share_one_copy_of_its_closes(stored):
     assert re.search(r"explode\(_held#\d+\)[^\n]*\n[^\n]*Exchange hashpartitioning\(acct_num", moved)
 
 
+def holdings_with_returns(ledger, prices):
+    return A.position_returns(ledger, prices, "2024-01-01", "2024-12-31")
+
+
 @pytest.mark.parametrize("report, keys", [
     (Q.performance_base, r"acct_num#\d+L?"),
     (Q.daily_performance, r"acct_num#\d+L?"),
+    (holdings_with_returns, r"acct_num#\d+L?, ticker#\d+"),
 ])
 def test_tasks_that_order_rows_are_not_sized_by_the_bytes_moved(stored, report, keys):
     # the last shuffle before the rows are ordered; plans print later steps first
