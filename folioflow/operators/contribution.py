@@ -92,23 +92,24 @@ def contributions_of(holdings: DataFrame) -> DataFrame:
             .where(F.col("shares").isNotNull() & (F.col("_first") < upto)))
     earlier = Window.partitionBy("acct_num", "ticker").orderBy("lo", "quarter").rowsBetween(Window.unboundedPreceding, -1)
     held = held.withColumn("_value_before", F.last("_last_value").over(earlier))
-    before = F.when(F.col("_day") == F.col("_first"), F.col("_value_before")).otherwise(
-        F.col("_shares") * F.col("prev_close").cast("double"))
     r = F.coalesce(ratio(F.col("close"), F.col("prev_close")) - 1, F.lit(0.0))
 
-    def days(rows: DataFrame) -> DataFrame:
+    def days(rows: DataFrame, day_before: Column) -> DataFrame:
+        before = F.when(F.col("_day") == F.col("_first"), F.col("_value_before")).otherwise(day_before)
         return each_day(rows).withColumn("contrib", before * r)
 
     of_quarter = F.map_from_entries(F.collect_list(F.struct("_in_quarter", F.struct("V", "C"))))
     by_day = F.transform(F.sequence(F.lit(0), F.lit(DAYS_IN_QUARTER - 1)), lambda d: F.try_element_at("_of", d.cast("byte")))
-    totals = (days(held).groupBy("acct_num", "quarter", "_in_quarter")
+    # exact values take several times longer, so only the position's own are
+    totals = (days(held, F.col("_shares") * F.col("prev_close").cast("double")).groupBy("acct_num", "quarter", "_in_quarter")
               .agg(F.sum(F.col("_shares") * F.col("close").cast("double")).alias("V"), F.sum("contrib").alias("C"))
               .groupBy("acct_num", "quarter").agg(of_quarter.alias("_of"))
               .select("acct_num", F.struct("quarter", by_day.alias("days")).alias("_q"))
               .groupBy("acct_num").agg(F.map_from_entries(F.collect_list("_q")).alias("_totals")))
     own = F.get("_own", F.col("_in_quarter").cast("int"))
     return (days(held.join(totals.hint("shuffle_hash"), "acct_num")
-                 .withColumn("_own", F.try_element_at("_totals", F.col("quarter"))).drop("_totals"))
+                 .withColumn("_own", F.try_element_at("_totals", F.col("quarter"))).drop("_totals"),
+                 value("shares", "prev_close").cast("double"))
             .select("acct_num", "ticker", "date", "shares", "close", "market_value", "contrib", own["V"].alias("V"),
                     own["C"].alias("C")))
 

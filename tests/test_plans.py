@@ -102,7 +102,9 @@ def test_holdings_of_a_quarter_share_one_copy_of_its_closes(stored):
 
 
 def holdings_with_returns(ledger, prices):
-    return A.position_returns(ledger, prices, "2024-01-01", "2024-12-31")
+    day = F.col("transaction_date")
+    stored = ledger.select("acct_num", "ticker", day.alias("from_date"), day.alias("to_date"), "shares")
+    return A.position_returns(ledger, prices, "2024-01-01", "2024-12-31", intervals=stored)
 
 
 @pytest.mark.parametrize("report, keys", [
