@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from folioflow.functions.columns import VALUE, has_ticker, ratio
 from folioflow.operators.contribution import best_by, sector_of, with_sector, worst_by
-from folioflow.operators.positions import daily_positions, position_intervals, spread_by
+from folioflow.operators.positions import daily_positions, position_intervals, spread_by, where_held
 from folioflow.operators.prices import benchmark_daily_returns, distinct_prices, price_day_lookup
 
 
@@ -117,10 +117,11 @@ def attribution_summary(security: DataFrame, start: dt.date | str = "2024-01-01"
 
 
 def position_returns(ledger: DataFrame, prices: DataFrame, start: dt.date | str, end: dt.date | str,
-                     intervals: DataFrame | None = None, sector_map: DataFrame | None = None) -> DataFrame:
+                     intervals: DataFrame | None = None, sector_map: DataFrame | None = None,
+                     by_group: bool = False) -> DataFrame:
     """Daily positions in [start, end] with the ticker's return from its previous
     price date (r) and the position's value on that date (prev_mv, 0 if not held),
-    and its ``sector`` if a map is given.
+    and its ``sector`` if a map is given.  They are partitioned by account, or ``by_group`` as ``daily_positions`` are.
 
     The previous close, the return and the sector ride on the price side of the expansion
     join.  The shares held on the previous price day are the day's own shares,
@@ -143,12 +144,12 @@ def position_returns(ledger: DataFrame, prices: DataFrame, start: dt.date | str,
         cal = with_sector(cal, sector_map)
     labels = ["sector"] if sector_map is not None else []
     dp = daily_positions(ledger, prices, start, end, intervals=iv, carry=["f_date", "_prev_shares"], calendar=cal,
-                         by_account=True, labels=labels, sized=held)
+                         by_account=not by_group, labels=labels, sized=held, by_group=by_group)
     held_before = F.when(F.col("date") == F.col("f_date"), F.coalesce(F.col("_prev_shares"), F.lit(0))) \
         .otherwise(F.col("shares"))
     prev_mv = F.coalesce((held_before * F.col("prev_close")).cast("double"), F.lit(0.0))
     r = ratio(F.col("close"), F.col("prev_close")) - 1
-    return dp.select("acct_num", "ticker", "date", "market_value", prev_mv.alias("prev_mv"), r.alias("r"), *labels)
+    return dp.select(*where_held(dp, "acct_num"), "ticker", "date", "market_value", prev_mv.alias("prev_mv"), r.alias("r"), *labels)
 
 
 def timeseries_attribution(ledger: DataFrame, prices: DataFrame, start: dt.date | str = "2024-01-01",
@@ -157,8 +158,8 @@ def timeseries_attribution(ledger: DataFrame, prices: DataFrame, start: dt.date
     """Per (acct_num, date): portfolio vs benchmark return in bps, split into
     selection and allocation with running totals."""
     s, e = _d(start), _d(end)
-    pr = position_returns(ledger, prices, start, end, intervals)
-    port = pr.groupBy("acct_num", "date").agg(
+    pr = position_returns(ledger, prices, start, end, intervals, by_group=True)
+    port = pr.groupBy(*where_held(pr, "acct_num", "date")).agg(
         F.try_divide(F.sum(F.col("prev_mv") * F.col("r")), F.sum("prev_mv")).alias("_rp"),
         F.sum("prev_mv").alias("_den"))
     port = port.select("acct_num", "date", F.when(F.col("_den") != 0, F.col("_rp")).alias("_rp"))
@@ -185,13 +186,13 @@ def sector_attribution(ledger: DataFrame, prices: DataFrame, sector_map: DataFra
                        benchmark: str = "SPY", intervals: DataFrame | None = None) -> DataFrame:
     """Brinson allocation, selection and interaction effects per (acct_num, sector)."""
     s, e = _d(start), _d(end)
-    pr = position_returns(ledger, prices, start, end, intervals, sector_map)
-    sec = pr.groupBy("acct_num", "date", "sector").agg(
+    pr = position_returns(ledger, prices, start, end, intervals, sector_map, by_group=True)
+    sec = pr.groupBy(*where_held(pr, "acct_num", "date", "sector")).agg(
         F.sum("market_value").alias("_mv"),
         F.sum(F.col("prev_mv") * F.col("r")).alias("_num"),
         F.sum("prev_mv").alias("_den"))
-    port = sec.withColumn("_T", F.sum("_mv").over(Window.partitionBy("acct_num", "date"))).select(
-        "acct_num", "date", "sector",
+    port = sec.withColumn("_T", F.sum("_mv").over(Window.partitionBy(*where_held(sec, "acct_num", "date")))).select(
+        *where_held(sec, "acct_num", "date", "sector"),
         F.coalesce(ratio(F.col("_mv"), F.col("_T")), F.lit(0.0)).alias("wp"),
         F.when(F.col("_den") != 0, F.try_divide(F.col("_num"), F.col("_den"))).otherwise(F.lit(0.0)).alias("rp"))
     bench = (benchmark_daily_returns(prices, [benchmark]).where(F.col("date").between(s, e))
@@ -207,7 +208,7 @@ def sector_attribution(ledger: DataFrame, prices: DataFrame, sector_map: DataFra
     m = F.col("_matched")
     # correction of each portfolio row relative to an all-benchmark baseline
     delta = rows.select(
-        "acct_num", "sector",
+        *where_held(rows, "acct_num", "sector"),
         F.when(m, 0).otherwise(1).cast("long").alias("n"),
         wp.alias("s_wp"), F.lit(0.0).alias("s_wb"), rp.alias("s_rp"), F.lit(0.0).alias("s_rb"),
         F.when(m, wp * rb).otherwise(0.0).alias("s_alloc"),
@@ -221,8 +222,8 @@ def sector_attribution(ledger: DataFrame, prices: DataFrame, sector_map: DataFra
     total = F.col("_s.wb") * sum_rb
     baseline = {"n": n_days, "s_wb": F.col("_s.wb") * n_days, "s_rb": sum_rb, "s_alloc": -total, "s_sel": -total,
                 "s_inter": total}
-    agg = (delta.groupBy("acct_num", "sector").agg(*[F.sum(c).alias(c) for c in sums])
-           .groupBy("acct_num").agg(F.collect_list(own).alias("own"))
+    agg = (delta.groupBy(*where_held(delta, "acct_num", "sector")).agg(*[F.sum(c).alias(c) for c in sums])
+           .groupBy(*where_held(delta, "acct_num")).agg(F.collect_list(own).alias("own"))
            .select("acct_num", F.explode(F.concat("own", every)).alias("_s"))
            .select("acct_num", "_s.sector", *[
                F.when(F.col("_s.base"), baseline[c]).otherwise(F.col(f"_s.{c}")).alias(c) if c in baseline
@@ -255,10 +256,10 @@ def linked_sector_effects(ledger: DataFrame, prices: DataFrame, sector_map: Data
     ``sector_attribution``, weighted sectors that an account doesn't hold come from a baseline per account: with
     nothing held, all three effects of a day are the sector's weight times the benchmark's return, up to the sign.
     """
-    moved = position_returns(ledger, prices, start, end, intervals, sector_map)
-    sectors = moved.groupBy("acct_num", "date", "sector").agg(
+    moved = position_returns(ledger, prices, start, end, intervals, sector_map, by_group=True)
+    sectors = moved.groupBy(*where_held(moved, "acct_num", "date", "sector")).agg(
         F.sum("prev_mv").alias("held"), F.coalesce(F.sum(F.col("prev_mv") * F.col("r")), F.lit(0.0)).alias("gain"))
-    day = Window.partitionBy("acct_num", "date")
+    day = Window.partitionBy(*where_held(sectors, "acct_num", "date"))
     bench = (benchmark_daily_returns(prices, [benchmark]).where(F.col("date").between(_d(start), _d(end)))
              .select("date", F.col("daily_return").alias("b")))
     days = (sectors.withColumns({"total": F.sum("held").over(day), "r": F.sum("gain").over(day),
@@ -272,7 +273,7 @@ def linked_sector_effects(ledger: DataFrame, prices: DataFrame, sector_map: Data
     q = F.when(F.col("held") != 0, F.col("gain") / F.col("held")).otherwise(0.0)
     # each day counts once in the account's own sums, with its first sector
     once = [F.product(F.when(F.col("first"), 1 + x).otherwise(1.0)).alias(name) for x, name in ((F.col("r"), "p"), (b, "q"))]
-    per = days.groupBy("acct_num", "sector").agg(
+    per = days.groupBy(*where_held(days, "acct_num", "sector")).agg(
         F.sum(link * w * b).alias("wb_sum"), F.sum(link * q).alias("q_sum"), F.sum(link * w * q).alias("wq_sum"),
         F.sum(link * c).alias("c_sum"), F.sum(F.when(F.col("first"), link * b).otherwise(0.0)).alias("b_sum"), *once)
     accounts = per.groupBy("acct_num").agg(F.sum("b_sum").alias("b_sum"), *[

@@ -101,6 +101,20 @@ def test_holdings_of_a_quarter_share_one_copy_of_its_closes(stored):
     assert re.search(r"explode\(_held#\d+\)[^\n]*\n[^\n]*Exchange hashpartitioning\(acct_num", moved)
 
 
+def attributed_by_sector(ledger, prices):
+    mapped = ledger.select("ticker", F.lit("Energy").alias("sector"))
+    weights = ledger.select(F.lit("SPY").alias("benchmark"), F.lit("Energy").alias("sector"), F.lit(1).alias("benchmark_weight"))
+    return A.sector_attribution(ledger, prices, mapped, weights)
+
+
+@pytest.mark.parametrize("report", [
+    attributed_by_sector,
+])
+def test_accounts_of_a_group_share_one_copy_of_the_closes(stored, report):
+    moved = re.search(r"explode\(_held#\d+\)[^\n]*\n[^\n]*Exchange ([^\n]*)", plan(report(*stored))).group(1)
+    assert "account_group" in moved and "acct_num" not in moved
+
+
 def holdings_with_returns(ledger, prices):
     day = F.col("transaction_date")
     stored = ledger.select("acct_num", "ticker", day.alias("from_date"), day.alias("to_date"), "shares")
@@ -125,6 +139,14 @@ def test_days_by_account_equal_the_plain_join(spark, small):
         assert plain.count() == moved.count() > 0 and plain.exceptAll(moved).isEmpty()
 
 
+def test_days_by_account_group_equal_the_plain_join(spark, small):
+    ledger, prices = read_table(spark, small, "ledger"), read_table(spark, small, "prices")
+    plain, moved = (P.daily_positions(ledger, prices, "2023-02-10", "2024-05-20", by_group=b) for b in (False, True))
+    assert plain.count() == moved.count() > 0 and plain.exceptAll(moved.drop("account_group")).isEmpty()
+    places = moved.select("acct_num", F.spark_partition_id().alias("place")).distinct()
+    assert places.groupBy("acct_num").count().where("count > 1").isEmpty()
+
+
 def test_security_attribution_has_no_nested_loop(stored):
     steps = plan(A.security_attribution(*stored))
     assert "Join" in steps and not re.search("NestedLoop|Cartesian", steps)
