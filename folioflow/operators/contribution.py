@@ -18,7 +18,7 @@ from folioflow.functions.columns import CASH_TICKER, MONEY_TOTAL, VALUE, has_tic
 from folioflow.functions.rates import irr_column, spread_for_solving
 from folioflow.operators.positions import DAILY_POSITIONS_SQL as _DP_SQL
 from folioflow.operators.positions import (
-    daily_positions, days_before, each_day, position_intervals, quarterly_holdings,
+    daily_positions, days_before, each_day, position_intervals, quarterly_holdings, where_held,
 )
 from folioflow.operators.prices import distinct_prices, latest_price_per_ticker, price_day_lookup
 
@@ -83,14 +83,14 @@ def contributing_days(invested: DataFrame) -> DataFrame:
 def contributions_of(holdings: DataFrame) -> DataFrame:
     """``contributing_days`` of the invested ``quarterly_holdings`` of accounts.
 
-    Only holdings are sorted, never their days.  The day before a holding's first is found per holding, and an
-    account's totals meet its holdings as one row."""
+    Only holdings are sorted, never their days.  The day before a holding's first is found per holding, and the
+    totals of a group of accounts meet its holdings as one row."""
     upto = days_before(F.date_add("hi", 1))
     held = (holdings.withColumn("shares", F.when(is_invested(), F.col("shares")))
             .withColumns({"_first": days_before(F.col("lo")), "_shares": F.col("shares").cast("double"),
                           "_last_value": value("shares", F.get("_closes", upto)).cast("double")})
-            .where(F.col("shares").isNotNull() & (F.col("_first") < upto)))
-    earlier = Window.partitionBy("acct_num", "ticker").orderBy("lo", "quarter").rowsBetween(Window.unboundedPreceding, -1)
+            .where(F.col("acct_num").isNotNull() & F.col("shares").isNotNull() & (F.col("_first") < upto)))
+    earlier = Window.partitionBy("account_group", "acct_num", "ticker").orderBy("lo", "quarter").rowsBetween(Window.unboundedPreceding, -1)
     held = held.withColumn("_value_before", F.last("_last_value").over(earlier))
     r = F.coalesce(ratio(F.col("close"), F.col("prev_close")) - 1, F.lit(0.0))
 
@@ -101,16 +101,17 @@ def contributions_of(holdings: DataFrame) -> DataFrame:
     of_quarter = F.map_from_entries(F.collect_list(F.struct("_in_quarter", F.struct("V", "C"))))
     by_day = F.transform(F.sequence(F.lit(0), F.lit(DAYS_IN_QUARTER - 1)), lambda d: F.try_element_at("_of", d.cast("byte")))
     # exact values take several times longer, so only the position's own are
-    totals = (days(held, F.col("_shares") * F.col("prev_close").cast("double")).groupBy("acct_num", "quarter", "_in_quarter")
+    totals = (days(held, F.col("_shares") * F.col("prev_close").cast("double"))
+              .groupBy("account_group", "acct_num", "quarter", "_in_quarter")
               .agg(F.sum(F.col("_shares") * F.col("close").cast("double")).alias("V"), F.sum("contrib").alias("C"))
-              .groupBy("acct_num", "quarter").agg(of_quarter.alias("_of"))
-              .select("acct_num", F.struct("quarter", by_day.alias("days")).alias("_q"))
-              .groupBy("acct_num").agg(F.map_from_entries(F.collect_list("_q")).alias("_totals")))
+              .groupBy("account_group", "acct_num", "quarter").agg(of_quarter.alias("_of"))
+              .select("account_group", F.struct(F.struct("acct_num", "quarter"), by_day.alias("days")).alias("_q"))
+              .groupBy("account_group").agg(F.map_from_entries(F.collect_list("_q")).alias("_totals")))
     own = F.get("_own", F.col("_in_quarter").cast("int"))
-    return (days(held.join(totals.hint("shuffle_hash"), "acct_num")
-                 .withColumn("_own", F.try_element_at("_totals", F.col("quarter"))).drop("_totals"),
+    return (days(held.join(totals.hint("shuffle_hash"), "account_group")
+                 .withColumn("_own", F.try_element_at("_totals", F.struct("acct_num", "quarter"))).drop("_totals"),
                  value("shares", "prev_close").cast("double"))
-            .select("acct_num", "ticker", "date", "shares", "close", "market_value", "contrib", own["V"].alias("V"),
+            .select("account_group", "acct_num", "ticker", "date", "shares", "close", "market_value", "contrib", own["V"].alias("V"),
                     own["C"].alias("C")))
 
 
@@ -133,7 +134,7 @@ def return_contribution(ledger: DataFrame, prices: DataFrame, start: dt.date | s
     s, e = _d(start), _d(end)
     per = sums if sums is not None else contributions_of(
         quarterly_holdings(ledger, prices, start, end, intervals=intervals, calendar=period_calendar(prices, start, end),
-                           by_account=True)).groupBy("acct_num", "ticker").agg(*contribution_sums())
+                           by_group=True)).groupBy("account_group", "acct_num", "ticker").agg(*contribution_sums())
     cost = (ledger.where(F.col("transaction_date").between(s, e) & (F.col("shares") > 0))
             .groupBy("acct_num", "ticker")
             .agg(F.sum(F.col("shares") * F.col("price")).cast(VALUE).alias("cost_basis")))

@@ -110,6 +110,7 @@ def attributed_by_sector(ledger, prices):
 @pytest.mark.parametrize("report", [
     attributed_by_sector,
     Q.performance_base,
+    lambda ledger, prices: C.positive_contribution_share(C.return_contribution(ledger, prices)),
 ])
 def test_accounts_of_a_group_share_one_copy_of_the_closes(stored, report):
     moved = re.search(r"explode\(_held#\d+\)[^\n]*\n[^\n]*Exchange ([^\n]*)", plan(report(*stored))).group(1)
