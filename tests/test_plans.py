@@ -112,6 +112,7 @@ def attributed_by_sector(ledger, prices):
     Q.performance_base,
     lambda ledger, prices: C.positive_contribution_share(C.return_contribution(ledger, prices)),
     lambda ledger, prices: C.contribution_by_sector(C.return_contribution(ledger, prices), ledger.select("ticker", F.lit("Energy").alias("sector"))),
+    lambda ledger, prices: C.contribution_summary(C.return_contribution(ledger, prices)),
 ])
 def test_accounts_of_a_group_share_one_copy_of_the_closes(stored, report):
     moved = re.search(r"explode\(_held#\d+\)[^\n]*\n[^\n]*Exchange ([^\n]*)", plan(report(*stored))).group(1)
