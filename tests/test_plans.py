@@ -13,6 +13,7 @@ from folioflow.operators import attribution as A
 from folioflow.operators import contribution as C
 from folioflow.operators import performance as Q
 from folioflow.operators import positions as P
+from folioflow.operators import risk as R
 from folioflow.plans import jobs
 from folioflow.sources.tables import read_table
 
@@ -113,6 +114,7 @@ def attributed_by_sector(ledger, prices):
     lambda ledger, prices: C.positive_contribution_share(C.return_contribution(ledger, prices)),
     lambda ledger, prices: C.contribution_by_sector(C.return_contribution(ledger, prices), ledger.select("ticker", F.lit("Energy").alias("sector"))),
     lambda ledger, prices: C.contribution_summary(C.return_contribution(ledger, prices)),
+    lambda ledger, prices: R.total_return_vs_benchmark(Q.daily_performance(ledger, prices)),
 ])
 def test_accounts_of_a_group_share_one_copy_of_the_closes(stored, report):
     moved = re.search(r"explode\(_held#\d+\)[^\n]*\n[^\n]*Exchange ([^\n]*)", plan(report(*stored))).group(1)
